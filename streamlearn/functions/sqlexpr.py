@@ -60,3 +60,47 @@ def finite_vector(array_col: str, size: int, allow_negative: bool = True) -> str
         bad += " OR x < 0D"
     return f"coalesce({a} IS NOT NULL AND size({a}) = {int(size)} AND NOT exists({a}, x -> {bad}), false)"
 
+
+def expand_sparse(sparse_col: str, size: int) -> str:
+    """Dense form of a sparse (size, indices, values) struct: values at indices, 0 elsewhere."""
+    sp = quote_ident(sparse_col)
+    return (f"transform(sequence(0, {int(size) - 1}), i -> CASE WHEN array_contains({sp}.indices, i) "
+            f"THEN get({sp}.`values`, CAST(array_position({sp}.indices, i) - 1 AS INT)) ELSE 0D END)")
+
+
+def row_vector(features_col: str, sparse_col: str, size: int) -> str:
+    """The dense vector if present, else the sparse one expanded."""
+    f = quote_ident(features_col)
+    return f"CASE WHEN {f} IS NOT NULL THEN {f} ELSE {expand_sparse(sparse_col, size)} END"
+
+
+def sparse_well_formed(sparse_col: str, size: int) -> str:
+    sp = quote_ident(sparse_col)
+    return (f"({sp}.size = {int(size)} AND {sp}.indices IS NOT NULL AND {sp}.`values` IS NOT NULL "
+            f"AND size({sp}.indices) = size({sp}.`values`) "
+            f"AND forall({sp}.indices, i -> i IS NOT NULL AND i >= 0 AND i < {int(size)}) "
+            f"AND size(array_distinct({sp}.indices)) = size({sp}.indices))")
+
+
+def reject_reason(label_col: str, features_col: str, sparse_col: str, size: int,
+                  allow_negative: bool = False) -> str:
+    """First failing check of a training row (NULL when usable), as SQL text."""
+    lab, f, sp = quote_ident(label_col), quote_ident(features_col), quote_ident(sparse_col)
+    vec = row_vector(features_col, sparse_col, size)
+    cases = [
+        f"WHEN {lab} IS NULL THEN 'null_label'",
+        f"WHEN {f} IS NULL AND {sp} IS NULL THEN 'no_vector'",
+        f"WHEN (CASE WHEN {f} IS NOT NULL THEN size({f}) <> {int(size)} "
+        f"ELSE NOT {sparse_well_formed(sparse_col, size)} END) THEN 'bad_length'",
+        f"WHEN exists({vec}, x -> x IS NULL OR isnan(x) OR abs(x) = CAST('Infinity' AS DOUBLE)) "
+        f"THEN 'bad_value'",
+    ]
+    if not allow_negative:
+        cases.append(f"WHEN exists({vec}, x -> x < 0D) THEN 'negative'")
+    return "CASE " + " ".join(cases) + " END"
+
+
+def clear_negative_zero(array_sql: str) -> str:
+    """Rewrite -0.0 as 0.0 in an array expression."""
+    return f"transform({array_sql}, x -> x + 0D)"
+

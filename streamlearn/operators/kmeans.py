@@ -233,8 +233,20 @@ def step(centers: Centers, batch: DataFrame, features_col: str = "features") ->
     return step_many([centers], batch, features_col=features_col)[0]
 
 
+def step_with_max(centers: Centers, batch: DataFrame, batch_of: Column,
+                  features_col: str = "features") -> tuple[Centers, int | None]:
+    """One step, also returning the largest ``batch_of`` among the points used."""
+    models, extra = _step(([centers]), batch, features_col, batch_of)
+    return models[0], extra
+
+
 def step_many(models: Sequence[Centers], batch: DataFrame,
               features_col: str = "features") -> list[Centers]:
+    return _step(models, batch, features_col, None)[0]
+
+
+def _step(models: Sequence[Centers], batch: DataFrame, features_col: str,
+          batch_of: Column | None) -> tuple[list[Centers], int | None]:
     """Step several models over one batch in a single pass.
 
     Each row is assigned under every model; the (model, cluster) pairs are
@@ -246,32 +258,37 @@ def step_many(models: Sequence[Centers], batch: DataFrame,
     dim = models[0].dim
     if any(m.dim != dim for m in models):
         raise ValueError("models stepped together must share one dimension")
-    pts = (batch.select(F.col(features_col).alias("_x"))
+    tag = batch_of if batch_of is not None else F.lit(None).cast("int")
+    pts = (batch.select(F.col(features_col).alias("_x"), tag.alias("_b"))
            .where(F.expr(finite_vector("_x", dim))))
     if any(not _fits_literals(m) for m in models):
         if len(models) > 1:
             raise ValueError("stepping several large models at once is not supported; "
                              "step them one by one")
         tagged = (_assign_vectorised(pts, models[0], "_x", "_cluster", "_d")
-                  .select("_x", F.lit(0).alias("_model"), "_cluster"))
+                  .select("_x", "_b", F.lit(0).alias("_model"), "_cluster"))
     else:
-        dists = pts.selectExpr("_x", *[
+        dists = pts.selectExpr("_x", "_b", *[
             "array(" + ", ".join(squared_distance("_x", c) for c in m.centers) + f") AS _d{s}"
             for s, m in enumerate(models)])
         nearest_of = [f"CAST(array_position(_d{s}, array_min(_d{s})) - 1 AS INT)" for s in range(len(models))]
         if len(models) == 1:
-            tagged = dists.selectExpr("_x", "0 AS _model", f"{nearest_of[0]} AS _cluster")
+            tagged = dists.selectExpr("_x", "_b", "0 AS _model", f"{nearest_of[0]} AS _cluster")
         else:
-            tagged = dists.selectExpr("_x", "inline(array(" + ", ".join(
+            tagged = dists.selectExpr("_x", "_b", "inline(array(" + ", ".join(
                 f"named_struct('_model', {s}, '_cluster', {e})" for s, e in enumerate(nearest_of)) + "))")
-    sums = cluster_sums(tagged, dim, features_col="_x", cluster_col="_cluster",
-                        group_cols=["_model"]).collect()
+    x = quote_ident("_x")
+    sums = (tagged.groupBy("_model", "_cluster")
+            .agg(F.count(F.lit(1)).alias("n_rows"), F.max("_b").alias("_b"),
+                 F.expr("array(" + ", ".join(f"sum(get({x}, {j}))" for j in range(dim)) + ")").alias("sums"))
+            .withColumnRenamed("_cluster", "cluster").collect())
     counts: list[dict[int, int]] = [dict() for _ in models]
     totals: list[dict[int, list[float]]] = [dict() for _ in models]
     for r in sums:
         counts[r["_model"]][r["cluster"]] = r["n_rows"]
         totals[r["_model"]][r["cluster"]] = list(r["sums"])
-    return [m.updated(counts[s], totals[s]) for s, m in enumerate(models)]
+    seen = [r["_b"] for r in sums if r["_b"] is not None]
+    return [m.updated(counts[s], totals[s]) for s, m in enumerate(models)], (max(seen) if seen else None)
 
 
 # ------------------------------------------------------------ start sets

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.vectors import clear_negative_zero, row_vector, vector_reject_reason
+from ..functions import sqlexpr
 
 REASON = "reason"
 
@@ -15,8 +15,8 @@ def with_reject_reason(df: DataFrame, size: int, *, label_col: str = "label",
                        sparse_col: str = "sparse_features",
                        allow_negative: bool = False) -> DataFrame:
     """Add ``reason``: the first failing check of each row, NULL for usable rows."""
-    return df.withColumn(REASON, vector_reject_reason(
-        label_col, features_col, sparse_col, size, allow_negative=allow_negative))
+    return df.withColumn(REASON, F.expr(sqlexpr.reject_reason(
+        label_col, features_col, sparse_col, size, allow_negative=allow_negative)))
 
 
 def labeled_points(df: DataFrame, size: int, *, keep: tuple[str, ...] = ("row_id", "batch_seq"),
@@ -34,7 +34,8 @@ def labeled_points(df: DataFrame, size: int, *, keep: tuple[str, ...] = ("row_id
     return (checked.where(F.col(REASON).isNull())
             .select(*keep,
                     F.col(label_col).cast("double").alias("label"),
-                    clear_negative_zero(row_vector(features_col, sparse_col, size)).alias(out_col)))
+                    F.expr(sqlexpr.clear_negative_zero(
+                        sqlexpr.row_vector(features_col, sparse_col, size))).alias(out_col)))
 
 
 def labeled_point_rejects(df: DataFrame, size: int, *,

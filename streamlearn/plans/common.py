@@ -72,3 +72,35 @@ def persist_if_small(df: DataFrame, limit: int = MAX_PERSIST_BYTES) -> tuple[Dat
         return df.persist(StorageLevel.MEMORY_AND_DISK), True
     return df, False
 
+
+
+# Reference SQL (DuckDB) shared by the jobs' own reference queries: the
+# training rows with their vector and first failing check.  ``{negative}``
+# is the check for negative counts, or nothing where values are categories.
+_TRAINING_CHECKS_SQL = """
+WITH v AS (
+  SELECT *,
+    CASE WHEN features IS NOT NULL THEN features
+         ELSE list_transform(range(12), lambda i:
+              CASE WHEN list_position(sparse_features.indices, i::INTEGER) IS NOT NULL
+                   THEN sparse_features."values"[list_position(sparse_features.indices, i::INTEGER)]
+                   ELSE 0.0 END) END AS vec
+  FROM labeled_counts),
+chk AS (
+  SELECT *, CASE
+    WHEN label IS NULL THEN 'null_label'
+    WHEN features IS NULL AND sparse_features IS NULL THEN 'no_vector'
+    WHEN (features IS NOT NULL AND len(features) <> 12)
+      OR (features IS NULL AND NOT coalesce(sparse_features.size = 12
+          AND sparse_features.indices IS NOT NULL AND sparse_features."values" IS NOT NULL
+          AND len(sparse_features.indices) = len(sparse_features."values")
+          AND len(list_filter(sparse_features.indices, lambda i: i IS NULL OR i < 0 OR i >= 12)) = 0
+          AND len(list_distinct(sparse_features.indices)) = len(sparse_features.indices), false))
+      THEN 'bad_length'
+    WHEN len(list_filter(vec, lambda x: x IS NULL OR isnan(x) OR isinf(x))) > 0 THEN 'bad_value'
+    {negative}
+  END AS reason FROM v)
+"""
+TRAINING_CHECKS_SQL = _TRAINING_CHECKS_SQL.format(
+    negative="WHEN len(list_filter(vec, lambda x: x < 0)) > 0 THEN 'negative'")
+TOKEN_CHECKS_SQL = _TRAINING_CHECKS_SQL.format(negative="")

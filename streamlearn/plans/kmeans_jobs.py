@@ -231,3 +231,144 @@ def kmeans_multi_start_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     # One row per start set: ranking runs over a handful of rows.
     rank = Window.partitionBy(F.lit(0)).orderBy("final_cost", "set_name")
     return out.withColumn("rank", F.row_number().over(rank).cast("int"))
+
+
+# ------------------------------------------------------------------ streams
+
+def _prepare_points(batch: DataFrame) -> DataFrame:
+    return batch.where(km.point_qualifies("features", POINT_DIM))
+
+
+def _reject_points(batch: DataFrame) -> DataFrame:
+    return batch.where(~km.point_qualifies("features", POINT_DIM))
+
+
+def _stream_trainer(spark: SparkSession, root: str):
+    from ..streaming.trainers import KMeansTrainer
+    return KMeansTrainer(spark, root, _prepare_points, rejects=_reject_points)
+
+
+def kmeans_stream_train_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Centres after every micro-batch of the point stream, from the warm start."""
+    from ..sources.landing import read_batch_stream
+    from ..sources.tables import POINTS
+    from .stream_jobs import landed
+    run = fresh_dir(spark, "kmeans-stream")
+    src = landed(spark, tables_dir, "points", run)
+    trainer = _stream_trainer(spark, f"{run}/model")
+    trainer.initialize(warm_start(spark, tables_dir))
+    trainer.run(read_batch_stream(spark, src, POINTS), f"{run}/checkpoint")
+    hist = trainer.store.history().where(F.col("batch_seq").isNotNull())
+    return hist.select(F.col("batch_seq").cast("int"), "cluster", "center", "weight")
+
+
+def kmeans_predict_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Assign the point stream to the clusters of the model committed after batch 47."""
+    from ..sources.tables import POINTS
+    from ..streaming.sinks import run_to_end
+    from .stream_jobs import landed
+    store = trained_store(spark, tables_dir, until=SNAPSHOT_BATCH)
+    m = store.as_of_batch(SNAPSHOT_BATCH)
+    if m is None:
+        raise RuntimeError(f"no clustering state committed for batch {SNAPSHOT_BATCH}")
+    model = km.Centers.from_df(store.read(m.version))
+    run = fresh_dir(spark, "kmeans-predict")
+    src = landed(spark, tables_dir, "points", run)
+    stream = spark.readStream.schema(POINTS).parquet(src)
+    scored = km.predict(_prepare_points(stream), model).select("point_id", "prediction")
+    q = (scored.writeStream.format("parquet").option("path", f"{run}/out")
+         .option("checkpointLocation", f"{run}/checkpoint").trigger(availableNow=True).start())
+    run_to_end(q)
+    # Every delivery of a point carries the same vector, hence the same cluster.
+    return spark.read.schema(scored.schema).parquet(f"{run}/out").distinct()
+
+
+def kmeans_live_reads_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Read the model repeatedly while the point stream trains it.
+
+    Each read takes the newest committed version and checks that it is whole:
+    k centres of the point dimension, and total weight equal to the start's
+    plus the qualifying deliveries of the batches it covers.  One row per read.
+    """
+    import time
+
+    from ..sources.landing import read_batch_stream
+    from ..sources.tables import POINTS
+    from .stream_jobs import landed
+    run = fresh_dir(spark, "kmeans-live")
+    src = landed(spark, tables_dir, "points", run)
+    start = warm_start(spark, tables_dir)
+    per_batch = {r[0]: r[1] for r in qualifying_points(spark, tables_dir)
+                 .groupBy("batch_seq").count().collect()}
+    trainer = _stream_trainer(spark, f"{run}/model")
+    trainer.initialize(start)
+    queries = trainer.start(read_batch_stream(spark, src, POINTS), f"{run}/checkpoint")
+    reads = []
+    try:
+        while True:
+            active = any(q.isActive for q in queries)
+            m = trainer.store.latest()
+            state = trainer.store.read(m.version).collect()
+            expected = sum(start.weights) + sum(n for b, n in per_batch.items()
+                           if m.batch is not None and b <= m.batch)
+            weight = sum(r["weight"] for r in state)
+            whole = (len(state) == start.k and all(len(r["center"]) == POINT_DIM for r in state)
+                     and abs(weight - expected) <= 1e-6 * max(1.0, expected))
+            reads.append((len(reads) + 1, m.version, m.batch, len(state), float(weight), whole))
+            if not active:
+                break
+            time.sleep(0.5)
+    finally:
+        for q in queries:
+            q.awaitTermination()
+        trainer.store.release()
+    return spark.createDataFrame(reads, "read_no int, version int, batch_seq int, k int, "
+                                        "total_weight double, whole boolean")
+
+
+# ------------------------------------------------------ reference SQL (DuckDB)
+
+def _sq_distance_sql(point: str, center: str, dim: int) -> str:
+    return " + ".join(f"({point}[{j}] - {center}[{j}]) * ({point}[{j}] - {center}[{j}])"
+                      for j in range(1, dim + 1))
+
+
+_QUALIFYING_POINTS_SQL = f"""
+SELECT * FROM points WHERE features IS NOT NULL AND len(features) = {POINT_DIM}
+  AND len(list_filter(features, lambda x: x IS NULL OR isnan(x) OR isinf(x))) = 0
+"""
+
+_ASSIGNED_SQL = f"""
+WITH c AS (SELECT cluster, center, weight FROM center_sets WHERE set_name = '{WARM_START}'),
+p AS (SELECT *, row_number() OVER () AS rid FROM ({_QUALIFYING_POINTS_SQL})),
+d AS (SELECT p.*, c.cluster, {_sq_distance_sql("p.features", "c.center", POINT_DIM)} AS sq
+      FROM p CROSS JOIN c),
+a AS (SELECT * EXCLUDE (rn) FROM (
+        SELECT *, row_number() OVER (PARTITION BY rid ORDER BY sq, cluster) AS rn
+        FROM d) WHERE rn = 1)
+"""
+
+KMEANS_INIT_CENTERS_SQL = """
+WITH s AS (
+  SELECT set_name, count(*) AS k, count(DISTINCT cluster) AS dc, min(cluster) AS mn, max(cluster) AS mx,
+         min(len(center)) AS dmin, max(len(center)) AS dmax,
+         bool_or(len(list_filter(center, lambda x: x IS NULL OR isnan(x) OR isinf(x))) > 0) AS bad,
+         bool_or(weight IS NULL OR isnan(weight) OR isinf(weight) OR weight < 0) AS neg
+  FROM center_sets GROUP BY set_name),
+r AS (SELECT *, CASE WHEN NOT (dc = k AND mn = 0 AND mx = k - 1) THEN 'cluster_gap'
+                     WHEN dmin <> dmax OR dmin = 0 THEN 'dim_mismatch'
+                     WHEN bad THEN 'bad_value' WHEN neg THEN 'negative_weight' END AS reason FROM s)
+SELECT set_name, k::INTEGER AS k, CASE WHEN dmin = dmax THEN dmin::INTEGER END AS dim,
+       reason IS NULL AS valid, reason FROM r
+"""
+
+KMEANS_NEAREST_SQL = _ASSIGNED_SQL + """
+SELECT DISTINCT point_id, cluster::INTEGER AS cluster, sq AS sq_distance FROM a
+"""
+
+KMEANS_CLUSTER_STATS_SQL = _ASSIGNED_SQL + """,
+tok AS (SELECT cluster, generate_subscripts(features, 1) AS pos, unnest(features) AS x FROM a WHERE batch_seq = 0)
+SELECT cluster::INTEGER AS cluster, pos::INTEGER AS pos, count(*) AS n_rows, sum(x) AS feature_sum
+FROM tok GROUP BY cluster, pos
+"""
+

@@ -14,8 +14,8 @@ from ..operators import naive_bayes as nb
 from ..operators.estimators import StreamingNaiveBayes, StreamingNaiveBayesModel
 from ..operators.labeled import drop_redeliveries
 from ..session import fresh_dir
-from .common import (NUM_FEATURES, scoring_rows, training_rejects, training_rows,
-                     usable_points, write_then_read)
+from .common import (NUM_FEATURES, TRAINING_CHECKS_SQL, scoring_rows, training_rejects,
+                     training_rows, usable_points, write_then_read)
 
 # Largest per-batch model table (batches x classes x features) shipped to
 # every task for scoring rows by the model of their own batch.
@@ -220,3 +220,48 @@ def nb_prequential_accuracy_job(spark: SparkSession, tables_dir: str) -> DataFra
                  F.sum((F.col("predicted_label") == F.col("label")).cast("long")).alias("n_correct"))
             .select(F.col("batch_seq").cast("int"), "n_rows", "n_correct",
                     (F.col("n_correct") / F.col("n_rows")).alias("accuracy")))
+
+
+# ------------------------------------------------------ reference SQL (DuckDB)
+
+LABELED_POINTS_SQL = TRAINING_CHECKS_SQL + """
+SELECT row_id, batch_seq, label, list_transform(vec, lambda x: x + 0.0) AS features_dense
+FROM chk WHERE reason IS NULL
+"""
+
+LABELED_POINTS_REJECTS_SQL = TRAINING_CHECKS_SQL + """
+SELECT row_id, batch_seq, arrived_at, reason FROM chk WHERE reason IS NOT NULL
+"""
+
+DROP_REDELIVERIES_SQL = """
+SELECT * EXCLUDE (rn) FROM (
+  SELECT *, row_number() OVER (PARTITION BY row_id ORDER BY batch_seq, arrived_at) AS rn
+  FROM labeled_counts) WHERE rn = 1
+"""
+
+CLASS_STATS_SQL = TRAINING_CHECKS_SQL + """,
+tok AS (SELECT label, generate_subscripts(vec, 1) AS pos, unnest(vec) AS x FROM chk WHERE reason IS NULL)
+SELECT label, pos::INTEGER AS pos, count(*) AS n_rows, sum(x) AS feature_sum FROM tok GROUP BY label, pos
+"""
+
+MODEL_SQL = CLASS_STATS_SQL.replace(
+    "SELECT label, pos::INTEGER AS pos, count(*) AS n_rows, sum(x) AS feature_sum FROM tok GROUP BY label, pos",
+    """, stats AS (SELECT label, pos::INTEGER AS pos, count(*) AS n_rows, sum(x) AS feature_sum
+               FROM tok GROUP BY label, pos),
+per AS (SELECT label, max(n_rows) AS n, sum(feature_sum) AS total FROM stats GROUP BY label),
+totals AS (SELECT sum(n) AS big_n, count(*) AS c FROM per)
+SELECT (dense_rank() OVER (ORDER BY p.label) - 1)::INTEGER AS class_idx, p.label,
+       ln(p.n + 1.0) - ln(g.big_n + g.c * 1.0) AS log_prior,
+       list(ln(s.feature_sum + 1.0) - ln(p.total + 12 * 1.0) ORDER BY s.pos) AS log_theta
+FROM per p, totals g, stats s WHERE s.label = p.label
+GROUP BY p.label, p.n, p.total, g.big_n, g.c""")
+
+MODEL_SHAPE_SQL = """
+SELECT count(*)::INTEGER AS num_classes, 12 AS num_features, 1.0::DOUBLE AS smoothing
+FROM (""" + MODEL_SQL + ")"
+
+LABEL_ARRIVALS_SQL = TRAINING_CHECKS_SQL + """
+SELECT label, min(batch_seq)::INTEGER AS first_batch, count(*) AS n_rows,
+       (dense_rank() OVER (ORDER BY label) - 1)::INTEGER AS final_class_idx
+FROM chk WHERE reason IS NULL GROUP BY label
+"""

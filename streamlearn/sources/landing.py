@@ -95,9 +95,8 @@ def read_text_stream(spark: SparkSession, source: str, files_per_trigger: int =
     """
     raw = (spark.readStream.schema(T.StructType([T.StructField("value", T.StringType()),
                                                  T.StructField(file_col, T.StringType())]))
-           .option("wholetext", True)
            .option("maxFilesPerTrigger", files_per_trigger)
-           .text(source))
+           .text(source, wholetext=True))
     body = F.when(F.col("value").endswith("\n"),
                   F.expr("substring(value, 1, length(value) - 1)")).otherwise(F.col("value"))
     return (raw.select(file_col, F.posexplode(F.split(body, "\n", -1)).alias("_i", "line"))

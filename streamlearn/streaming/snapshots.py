@@ -29,6 +29,7 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
 class HadoopFS:
@@ -163,10 +164,16 @@ class SnapshotStore:
     def read(self, version: int | None = None) -> DataFrame:
         """The state table of one committed version (the newest by default)."""
         if version is None:
-            version = self.require_latest().version
+            m = self.require_latest()
         elif not self.fs.exists(self._manifest_path(version)):
             raise RuntimeError(f"version {version} is not committed under {self.root}")
-        return self.spark.read.parquet(self.data_path(version))
+        else:
+            m = self.manifest(version)
+        schema = m.meta.get("schema")
+        if m.meta.get("format") == "json":
+            return self.spark.read.schema(T.StructType.fromJson(json.loads(schema))).json(
+                self.data_path(m.version))
+        return self.spark.read.parquet(self.data_path(m.version))
 
     def history(self) -> DataFrame:
         """All committed versions as one table with ``version`` and ``batch_seq`` columns.
@@ -179,7 +186,14 @@ class SnapshotStore:
             raise RuntimeError(f"no model state has been committed under {self.root}")
         index = self.spark.createDataFrame([(m.version, m.batch) for m in ms],
                                            "version int, batch_seq int")
-        data = self.spark.read.parquet(f"{self.root}/state").withColumnRenamed("v", "version")
+        last = ms[-1]
+        if last.meta.get("format") == "json":
+            schema = T.StructType.fromJson(json.loads(last.meta["schema"]))
+            schema = schema.add("v", T.IntegerType())
+            data = self.spark.read.schema(schema).json(f"{self.root}/state")
+        else:
+            data = self.spark.read.parquet(f"{self.root}/state")
+        data = data.withColumnRenamed("v", "version")
         return data.join(F.broadcast(index), "version")
 
     # Ledger ----------------------------------------------------------------
@@ -204,8 +218,13 @@ class SnapshotStore:
             self._owner = None
 
     def commit(self, state: DataFrame, *, batch: int | None, stream_id: str | None = None,
-               epoch: int | None = None, meta: dict[str, Any] | None = None) -> Manifest:
-        """Write ``state`` as the next version and make it visible."""
+               epoch: int | None = None, meta: dict[str, Any] | None = None,
+               rows: int | None = None) -> Manifest:
+        """Write ``state`` as the next version and make it visible.
+
+        ``rows`` records the state's row count when the caller knows it;
+        otherwise the written version is counted (from Parquet metadata).
+        """
         prev = self.latest()
         version = 0 if prev is None else prev.version + 1
         streams = dict(prev.streams) if prev else {}
@@ -213,7 +232,8 @@ class SnapshotStore:
             streams[stream_id] = epoch
         path = self.data_path(version)
         state.write.mode("overwrite").parquet(path)
-        rows = self.spark.read.parquet(path).count()
+        if rows is None:
+            rows = self.spark.read.parquet(path).count()
         m = Manifest(version, batch, rows, streams, meta or {})
         tmp = f"{self.root}/manifests/_tmp-{uuid.uuid4().hex}"
         self.fs.mkdirs(f"{self.root}/manifests")
@@ -222,6 +242,32 @@ class SnapshotStore:
             raise RuntimeError(f"could not commit version {version} under {self.root}")
         return m
 
+    def commit_rows(self, rows: list[tuple], schema: T.StructType, *, batch: int | None,
+                    stream_id: str | None = None, epoch: int | None = None) -> Manifest:
+        """Commit a model-sized state held on the driver, written as one JSON file.
+
+        No Spark job is needed for a state of a few hundred rows; readers
+        get it back through Spark's JSON reader with the recorded schema.
+        """
+        prev = self.latest()
+        version = 0 if prev is None else prev.version + 1
+        streams = dict(prev.streams) if prev else {}
+        if stream_id is not None and epoch is not None:
+            streams[stream_id] = epoch
+        path = self.data_path(version)
+        names = schema.fieldNames()
+        lines = [json.dumps(dict(zip(names, r)), allow_nan=True) for r in rows]
+        self.fs.mkdirs(path)
+        self.fs.write_text(f"{path}/part-00000.json", "\n".join(lines) + ("\n" if lines else ""))
+        self.fs.write_text(f"{path}/_SUCCESS", "")
+        m = Manifest(version, batch, len(rows), streams, {"format": "json", "schema": schema.json()})
+        tmp = f"{self.root}/manifests/_tmp-{uuid.uuid4().hex}"
+        self.fs.mkdirs(f"{self.root}/manifests")
+        self.fs.write_text(tmp, m.to_json())
+        if not self.fs.rename(tmp, self._manifest_path(version)):
+            raise RuntimeError(f"could not commit version {version} under {self.root}")
+        return m
+
     def commit_many(self, states: DataFrame, batches: list[int], *, version_col: str = "version",
                     stream_id: str | None = None, meta: dict[str, Any] | None = None) -> list[Manifest]:
         """Backfill: write several consecutive versions in one job, then their manifests.

@@ -4,15 +4,14 @@ A trainer is the body of a ``foreachBatch`` sink.  For each micro-batch it
 
 1. skips the batch if the ledger of the newest version shows it was applied
    (a replay after a failure, or a restart from the checkpoint);
-2. persists the batch, since it is read more than once;
-3. writes rejected rows to the quarantine folder of that batch, overwriting
-   any partial output of an earlier attempt;
-4. computes the new state from the previous version and the batch, and
-   commits it as the next version together with the updated ledger.
-
-Writers are serialised by a lock file in the model folder and by the query
-name, so one model has one writer at a time.  The state of each version is
-model-sized; the batch itself is only aggregated, never collected.
+2. aggregates the batch's usable rows into model-sized statistics (one
+   distributed job; only the aggregate reaches the driver);
+3. combines them with the previous version and commits the result as the
+   next version together with the updated ledger.
+
+Rejected rows are written by a second query on the same source into the
+quarantine folder.  Writers are serialised by a lock file in the model
+folder and by the query name, so one model has one writer at a time.
 """
 
 from __future__ import annotations
@@ -20,62 +19,79 @@ from __future__ import annotations
 import uuid
 from typing import Callable
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from ..operators import kmeans as km
+from ..functions.sqlexpr import quote_ident
 from ..operators import naive_bayes as nb
 from .snapshots import Manifest, SnapshotStore
 
-# prepare(batch) -> (usable rows, rejected rows or None)
-Prepare = Callable[[DataFrame], "tuple[DataFrame, DataFrame | None]"]
+# prepare(batch) -> usable rows; rejects(batch) -> rows for the quarantine
+Prepare = Callable[[DataFrame], DataFrame]
 
 
 class StreamTrainer:
     """Template for a model trained one micro-batch at a time."""
 
+    state_schema: T.StructType
+
     def __init__(self, spark: SparkSession, model_root: str, prepare: Prepare, *,
-                 batch_of: Column | None = None, quarantine_root: str | None = None) -> None:
+                 rejects: Prepare | None = None, batch_of: Column | None = None,
+                 quarantine_root: str | None = None) -> None:
         self.spark = spark
         self.store = SnapshotStore(spark, model_root)
         self.prepare = prepare
+        self.rejects = rejects
         self.batch_of = batch_of if batch_of is not None else F.col("batch_seq")
         self.quarantine_root = quarantine_root or f"{model_root.rstrip('/')}/quarantine"
+        self._pending = None
 
     # To be provided by each model ------------------------------------------
-    def update(self, usable: DataFrame, prev: Manifest | None) -> DataFrame:
+    def update(self, usable: DataFrame, prev: Manifest | None) -> tuple[list[tuple], int | None]:
+        """New state rows from the previous version and a batch's usable rows.
+
+        Returns the rows of the new (model-sized) state and the largest
+        logical batch among the usable rows, or None when there were none.
+        """
         raise NotImplementedError
 
     def check_ready(self) -> None:
         """Raise if training may not start (for example, no initial state)."""
 
+    def committed(self, manifest: Manifest) -> None:
+        """Hook called after a version is committed."""
+
     # The foreachBatch body ---------------------------------------------------
     def apply_batch(self, batch: DataFrame, epoch: int, stream_id: str) -> Manifest | None:
+        """Fold one micro-batch into the model, unless the ledger shows it was applied."""
         if self.store.applied(stream_id, epoch):
             return None
-        batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            summary = batch.agg(F.count(F.lit(1)).alias("n"),
-                                F.max(self.batch_of).alias("b")).first()
-            if summary["n"] == 0:
+        state, batch_no = self.update(self.prepare(batch), self.store.latest())
+        if batch_no is None:
+            # No usable row: the state stays as it was, unless the batch was empty.
+            batch_no = batch.agg(F.max(self.batch_of)).first()[0]
+            if batch_no is None:
                 return None
-            usable, rejected = self.prepare(batch)
-            if rejected is not None:
-                (rejected.write.mode("overwrite")
-                 .parquet(f"{self.quarantine_root}/stream={_safe(stream_id)}/epoch={epoch}"))
-            state = self.update(usable, self.store.latest())
-            return self.store.commit(state, batch=summary["b"], stream_id=stream_id, epoch=epoch)
-        finally:
-            batch.unpersist()
+        m = self.store.commit_rows(state, self.state_schema, batch=batch_no,
+                                   stream_id=stream_id, epoch=epoch)
+        self.committed(m)
+        return m
 
     def start(self, stream: DataFrame, checkpoint: str, *, stream_id: str | None = None,
-              query_name: str | None = None, available_now: bool = True) -> StreamingQuery:
-        """Start training from ``stream``; the stream's identity defaults to its checkpoint."""
+              query_name: str | None = None, available_now: bool = True) -> list[StreamingQuery]:
+        """Start training from ``stream`` (and its quarantine query, if any).
+
+        The stream's identity in the ledger defaults to its checkpoint.
+        Rejected rows go to the quarantine folder through Spark's file sink,
+        which is exactly-once on its own checkpoint.
+        """
         self.check_ready()
         sid = stream_id or checkpoint
         self.store.acquire(owner=f"{sid}#{uuid.uuid4().hex[:8]}")
+        queries = []
         try:
             writer = (stream.writeStream
                       .foreachBatch(lambda df, epoch: self.apply_batch(df, epoch, sid))
@@ -84,20 +100,32 @@ class StreamTrainer:
                 writer = writer.queryName(query_name)
             if available_now:
                 writer = writer.trigger(availableNow=True)
-            return writer.start()
+            queries.append(writer.start())
+            if self.rejects is not None:
+                qw = (self.rejects(stream).writeStream.format("parquet")
+                      .option("path", f"{self.quarantine_root}/stream={_safe(sid)}")
+                      .option("checkpointLocation", f"{checkpoint.rstrip('/')}-quarantine"))
+                if available_now:
+                    qw = qw.trigger(availableNow=True)
+                queries.append(qw.start())
+            return queries
         except Exception:
+            for q in queries:
+                q.stop()
             self.store.release()
             raise
 
     def run(self, stream: DataFrame, checkpoint: str, **kwargs) -> None:
         """Train on everything available now, then stop and release the model."""
-        q = self.start(stream, checkpoint, available_now=True, **kwargs)
+        queries = self.start(stream, checkpoint, available_now=True, **kwargs)
         try:
-            q.awaitTermination()
+            for q in queries:
+                q.awaitTermination()
         finally:
             self.store.release()
-        if q.exception() is not None:
-            raise RuntimeError(f"training stream failed: {q.exception()}")
+        for q in queries:
+            if q.exception() is not None:
+                raise RuntimeError(f"training stream failed: {q.exception()}")
 
 
 def _safe(name: str) -> str:
@@ -107,21 +135,79 @@ def _safe(name: str) -> str:
 class NaiveBayesTrainer(StreamTrainer):
     """State: class statistics (label, pos, n_rows, feature_sum)."""
 
+    state_schema = T.StructType([
+        T.StructField("label", T.DoubleType()), T.StructField("pos", T.IntegerType()),
+        T.StructField("n_rows", T.LongType()), T.StructField("feature_sum", T.DoubleType())])
+
     def __init__(self, spark: SparkSession, model_root: str, prepare: Prepare,
                  num_features: int, *, smoothing: float = 1.0, **kwargs) -> None:
         super().__init__(spark, model_root, prepare, **kwargs)
         self.num_features = num_features
         self.smoothing = smoothing
+        self._cache: tuple[int, dict] | None = None
 
-    def update(self, usable: DataFrame, prev: Manifest | None) -> DataFrame:
-        stats = nb.class_stats(usable, self.num_features)
-        if prev is not None:
-            stats = nb.merge_stats(self.store.read(prev.version), stats)
-        return stats.coalesce(1)
+    def _stats_of(self, version: int) -> dict:
+        """{label: (n_rows, [sums])} of a committed version; model-sized."""
+        if self._cache is not None and self._cache[0] == version:
+            return self._cache[1]
+        out: dict = {}
+        for r in self.store.read(version).collect():
+            n, sums = out.get(r["label"], (r["n_rows"], [0.0] * self.num_features))
+            sums[r["pos"] - 1] = r["feature_sum"]
+            out[r["label"]] = (n, sums)
+        self._cache = (version, out)
+        return out
+
+    def update(self, usable: DataFrame, prev: Manifest | None):
+        x = quote_ident("features_dense")
+        sums = "array(" + ", ".join(f"sum(get({x}, {j}))" for j in range(self.num_features)) + ")"
+        rows = (usable.groupBy("label")
+                .agg(F.count(F.lit(1)).alias("n"), F.max(self.batch_of).alias("b"),
+                     F.expr(sums).alias("s"))
+                .collect())
+        merged = {k: (n, list(v)) for k, (n, v) in (self._stats_of(prev.version) if prev else {}).items()}
+        batch_no = None
+        for r in rows:
+            n0, s0 = merged.get(r["label"], (0, [0.0] * self.num_features))
+            merged[r["label"]] = (n0 + r["n"], [a + float(b) for a, b in zip(s0, r["s"])])
+            batch_no = r["b"] if batch_no is None else max(batch_no, r["b"])
+        self._pending = merged
+        state = [(float(lab), j + 1, int(n), float(v)) for lab, (n, sums_) in sorted(merged.items())
+                 for j, v in enumerate(sums_)]
+        return state, batch_no
+
+    def committed(self, manifest: Manifest) -> None:
+        if self._pending is not None:
+            self._cache = (manifest.version, self._pending)
+            self._pending = None
 
     def model(self, version: int | None = None) -> DataFrame:
         return nb.model_from_stats(self.store.read(version), self.smoothing)
 
+    def backfill(self, usable: DataFrame, *, batch_col: str = "batch_seq",
+                 stream_id: str = "backfill") -> list[Manifest]:
+        """Commit one version per historical batch in a single pass over ``usable``.
+
+        The statistics are additive, so the state after batch b is the
+        running sum of per-batch statistics: one keyed aggregation, a
+        running window over a model-sized table, and one partitioned write.
+        """
+        if self.store.latest() is not None:
+            raise RuntimeError(f"backfill needs an empty model folder, {self.store.root} has versions")
+        batch_stats = nb.class_stats(usable, self.num_features, group_cols=[batch_col]).cache()
+        try:
+            labels = sorted(r[0] for r in batch_stats.select("label").distinct().collect())
+            batches = sorted(r[0] for r in batch_stats.select(batch_col).distinct().collect())
+            if not batches:
+                return []
+            cum = nb.cumulative_stats(batch_stats, labels, self.num_features, batch_col=batch_col)
+            index = self.spark.createDataFrame([(b, i) for i, b in enumerate(batches)],
+                                               f"{batch_col} int, version int")
+            states = cum.join(F.broadcast(index), batch_col).drop(batch_col)
+            return self.store.commit_many(states, batches, stream_id=stream_id)
+        finally:
+            batch_stats.unpersist()
+
     def model_history(self) -> DataFrame:
         """The model after every committed version, with its ``batch_seq``.
 
@@ -141,6 +227,8 @@ class NaiveBayesTrainer(StreamTrainer):
 class KMeansTrainer(StreamTrainer):
     """State: (cluster, center, weight); version 0 is the validated start."""
 
+    state_schema = km.STATE_SCHEMA
+
     def __init__(self, spark: SparkSession, model_root: str, prepare: Prepare, *,
                  features_col: str = "features", **kwargs) -> None:
         super().__init__(spark, model_root, prepare, **kwargs)
@@ -148,9 +236,10 @@ class KMeansTrainer(StreamTrainer):
         self._cache: tuple[int, km.Centers] | None = None
 
     def initialize(self, start: km.Centers) -> Manifest:
+        """Write a validated start as version 0; training refuses to run without it."""
         if self.store.latest() is not None:
             raise RuntimeError(f"model under {self.store.root} is already initialised")
-        m = self.store.commit(start.to_df(self.spark).coalesce(1), batch=None)
+        m = self.store.commit_rows(start.to_rows(), self.state_schema, batch=None)
         self._cache = (m.version, start)
         return m
 
@@ -167,9 +256,15 @@ class KMeansTrainer(StreamTrainer):
         self._cache = (m.version, c)
         return c
 
-    def update(self, usable: DataFrame, prev: Manifest | None) -> DataFrame:
+    def update(self, usable: DataFrame, prev: Manifest | None):
         if prev is None:
             raise RuntimeError("k-means state is not initialised")
-        new = km.step(self.centers(prev.version), usable, features_col=self.features_col)
-        self._cache = (prev.version + 1, new)
-        return new.to_df(self.spark).coalesce(1)
+        new, batch_no = km.step_with_max(self.centers(prev.version), usable, self.batch_of,
+                                         features_col=self.features_col)
+        self._pending = new
+        return new.to_rows(), batch_no
+
+    def committed(self, manifest: Manifest) -> None:
+        if self._pending is not None:
+            self._cache = (manifest.version, self._pending)
+            self._pending = None
