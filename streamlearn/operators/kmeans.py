@@ -82,7 +82,7 @@ class Centers:
     def random(cls, k: int, dim: int, weight: float, seed: int) -> "Centers":
         """k standard-normal centres of equal weight, reproducible from the seed.
 
-        Coordinate (cluster c, position p) comes from ``md5("seed:c:p")``: hex
+        Coordinate (0-based cluster c, 1-based position p) comes from ``md5("seed:c:p")``: hex
         digits 1-8 and 9-16, each as ``(value + 0.5) / 2**32``, go through the
         Box-Muller transform.  The result does not depend on any ordering.
         """
@@ -93,7 +93,7 @@ class Centers:
         rows = []
         for c in range(k):
             coords = []
-            for p in range(dim):
+            for p in range(1, dim + 1):
                 h = hashlib.md5(f"{seed}:{c}:{p}".encode()).hexdigest()
                 u1 = (int(h[0:8], 16) + 0.5) / 2 ** 32
                 u2 = (int(h[8:16], 16) + 0.5) / 2 ** 32

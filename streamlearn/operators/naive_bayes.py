@@ -103,12 +103,12 @@ def model_from_stats(stats: DataFrame, smoothing: float | str = 1.0,
     w = Window.partitionBy(*group_cols) if group_cols else Window.partitionBy(F.lit(0))
     denom = F.col("_total") + F.col("_d") * a
     return (per_label
-            .withColumn("_N", F.sum("_n").over(w))
-            .withColumn("_C", F.count(F.lit(1)).over(w))
+            .withColumn("_n_all", F.sum("_n").over(w))
+            .withColumn("_classes", F.count(F.lit(1)).over(w))
             .withColumn("class_idx", (F.dense_rank().over(w.orderBy("label")) - 1).cast("int"))
             .select(
                 *group_cols, "class_idx", "label",
-                (_ln(F.col("_n") + a) - _ln(F.col("_N") + F.col("_C") * a)).alias("log_prior"),
+                (_ln(F.col("_n") + a) - _ln(F.col("_n_all") + F.col("_classes") * a)).alias("log_prior"),
                 F.when(denom == 0, F.raise_error(F.concat(
                     F.lit("class "), F.col("label").cast("string"),
                     F.lit(" has all-zero features and smoothing is 0"))))
