@@ -123,11 +123,7 @@ def nb_score_latest_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     def score(batch: DataFrame, epoch: int) -> DataFrame:
         req = batch.where(vector_qualifies("features", NUM_FEATURES, allow_negative=False))
         batches = [r[0] for r in req.select("batch_seq").distinct().collect()]
-        pick = []
-        for b in batches:
-            m = store.as_of_batch(b)
-            if m is not None:
-                pick.append((b, m.version))
+        pick = sorted(store.as_of_batches(batches).items())
         cols = ["request_id", "batch_seq", "prediction", "predicted_label"]
         if not pick:
             return req.select("request_id", "batch_seq", F.lit(None).cast("int").alias("prediction"),

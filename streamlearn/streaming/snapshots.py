@@ -161,6 +161,19 @@ class SnapshotStore:
                     best = m
         return best
 
+    def as_of_batches(self, batches: list[int]) -> dict[int, int]:
+        """{batch: newest version whose logical batch is <= it}, reading the manifests once."""
+        committed = sorted((m.batch, m.version) for m in self.manifests() if m.batch is not None)
+        out: dict[int, int] = {}
+        for b in batches:
+            best = None
+            for mb, v in committed:
+                if mb <= b and (best is None or v > best):
+                    best = v
+            if best is not None:
+                out[b] = best
+        return out
+
     def read(self, version: int | None = None) -> DataFrame:
         """The state table of one committed version (the newest by default)."""
         if version is None:
