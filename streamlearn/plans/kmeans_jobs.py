@@ -372,3 +372,18 @@ SELECT cluster::INTEGER AS cluster, pos::INTEGER AS pos, count(*) AS n_rows, sum
 FROM tok GROUP BY cluster, pos
 """
 
+_SUMS_SQL = ", ".join(f"sum(features[{j}])" for j in range(1, POINT_DIM + 1))
+_STEP_SQL = """,
+s AS (SELECT cluster, count(*) AS m, [{sums}] AS sums FROM a WHERE {where} GROUP BY cluster)
+SELECT c.cluster::INTEGER AS cluster,
+       CASE WHEN s.m IS NULL THEN c.center
+            ELSE list_transform(range(1, {dim} + 1), lambda j: (c.weight * c.center[j] + s.sums[j]) / (c.weight + s.m))
+       END AS center,
+       c.weight + coalesce(s.m, 0) AS weight
+FROM c LEFT JOIN s ON s.cluster = c.cluster
+"""
+
+KMEANS_UPDATE_SQL = _ASSIGNED_SQL + _STEP_SQL.format(sums=_SUMS_SQL, where="batch_seq = 0", dim=POINT_DIM)
+
+KMEANS_FIT_SQL = _ASSIGNED_SQL + _STEP_SQL.format(sums=_SUMS_SQL, where="TRUE", dim=POINT_DIM)
+

@@ -265,3 +265,101 @@ SELECT label, min(batch_seq)::INTEGER AS first_batch, count(*) AS n_rows,
        (dense_rank() OVER (ORDER BY label) - 1)::INTEGER AS final_class_idx
 FROM chk WHERE reason IS NULL GROUP BY label
 """
+
+
+def _model_ctes(keys: tuple[str, ...] = (), smoothing: str = "1.0", d: int = NUM_FEATURES) -> str:
+    """CTEs ``stats``, ``per`` and ``model`` over a CTE ``train(keys..., label, x)``."""
+    k = "".join(f"{c}, " for c in keys)
+    part = f"PARTITION BY {', '.join(keys)}" if keys else ""
+    a = smoothing
+    return f"""
+tokens AS (SELECT {k}label, generate_subscripts(x, 1) AS pos, unnest(x) AS v FROM train),
+stats AS (SELECT {k}label, pos, count(*) AS n_rows, sum(v) AS feature_sum
+          FROM tokens GROUP BY {k}label, pos),
+per AS (SELECT {k}label, max(n_rows) AS n, sum(feature_sum) AS total,
+               list(feature_sum ORDER BY pos) AS sums FROM stats GROUP BY {k}label),
+model AS (SELECT {k}(dense_rank() OVER ({part} ORDER BY label) - 1)::INTEGER AS class_idx, label,
+                 ln(n + {a}) - ln(sum(n) OVER ({part}) + count(*) OVER ({part}) * {a}) AS log_prior,
+                 list_transform(sums, lambda s: ln(s + {a}) - ln(total + {d} * {a})) AS log_theta
+          FROM per)"""
+
+
+def _raw_sql(req: str = "q", model: str = "m", d: int = NUM_FEATURES) -> str:
+    return f"{model}.log_prior + " + " + ".join(
+        f"{req}.x[{j}] * {model}.log_theta[{j}]" for j in range(1, d + 1))
+
+
+_VALID_SQL = TRAINING_CHECKS_SQL + """,
+valid AS (SELECT row_number() OVER () AS rid, row_id, batch_seq, label,
+                 list_transform(vec, lambda x: x + 0.0) AS x
+          FROM chk WHERE reason IS NULL)"""
+
+_REQUESTS_SQL = """
+req AS (SELECT request_id, batch_seq, features AS x FROM score_requests
+        WHERE features IS NOT NULL AND len(features) = 12
+          AND len(list_filter(features, lambda v: v IS NULL OR isnan(v) OR isinf(v) OR v < 0)) = 0)"""
+
+_SCORED_SQL = _VALID_SQL + """,
+train AS (SELECT label, x FROM valid),""" + _model_ctes() + "," + _REQUESTS_SQL + f""",
+raw AS (SELECT q.request_id, m.class_idx, m.label, {_raw_sql()} AS raw_score FROM req q CROSS JOIN model m),
+shifted AS (SELECT *, raw_score - max(raw_score) OVER (PARTITION BY request_id) AS d FROM raw),
+prob AS (SELECT *, exp(d) / sum(exp(d)) OVER (PARTITION BY request_id) AS probability FROM shifted)"""
+
+RAW_SCORES_SQL = _SCORED_SQL + """
+SELECT request_id, class_idx, raw_score FROM raw
+"""
+
+PROBABILITIES_SQL = _SCORED_SQL + """
+SELECT request_id, class_idx, probability FROM prob
+"""
+
+PREDICT_SQL = _SCORED_SQL + """
+SELECT request_id, class_idx AS prediction, label AS predicted_label, probability AS max_probability
+FROM (SELECT *, row_number() OVER (PARTITION BY request_id ORDER BY raw_score DESC, class_idx) AS rn
+      FROM prob) WHERE rn = 1
+"""
+
+PREDICT_THRESHOLDS_SQL = _SCORED_SQL + """
+SELECT request_id, class_idx AS prediction, label AS predicted_label
+FROM (SELECT *, row_number() OVER (PARTITION BY request_id
+                ORDER BY probability / (CASE WHEN label = 0.0 THEN 4.0 ELSE 1.0 END) DESC, class_idx) AS rn
+      FROM prob) WHERE rn = 1
+"""
+
+HOLDOUT_CONFUSION_SQL = _VALID_SQL + """,
+train AS (SELECT label, x FROM valid WHERE row_id % 5 <> 0),""" + _model_ctes() + f""",
+q AS (SELECT rid, label AS actual_label, x FROM valid WHERE row_id % 5 = 0),
+raw AS (SELECT q.rid, q.actual_label, m.class_idx, m.label, {_raw_sql()} AS raw_score
+        FROM q CROSS JOIN model m),
+best AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY rid ORDER BY raw_score DESC, class_idx)
+                        AS rn FROM raw) WHERE rn = 1)
+SELECT actual_label, label AS predicted_label, count(*) AS n_rows FROM best GROUP BY actual_label, label
+"""
+
+SMOOTHING_SWEEP_SQL = _VALID_SQL + """,
+grid AS (SELECT unnest([0.25, 0.5, 1.0, 2.0, 4.0]::DOUBLE[]) AS smoothing),
+train AS (SELECT g.smoothing, v.label, v.x FROM valid v CROSS JOIN grid g WHERE v.row_id % 5 <> 0),""" \
+    + _model_ctes(("smoothing",), smoothing="smoothing") + f""",
+q AS (SELECT rid, label AS actual_label, x FROM valid WHERE row_id % 5 = 0),
+raw AS (SELECT m.smoothing, q.rid, q.actual_label, m.class_idx, m.label, {_raw_sql()} AS raw_score
+        FROM q CROSS JOIN model m),
+best AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY smoothing, rid
+                                   ORDER BY raw_score DESC, class_idx) AS rn FROM raw) WHERE rn = 1)
+SELECT smoothing, count(*) AS n_test, count_if(label = actual_label) AS n_correct,
+       count_if(label = actual_label) / count(*) AS accuracy
+FROM best GROUP BY smoothing
+"""
+
+PREQUENTIAL_ACCURACY_SQL = _VALID_SQL + """,
+batches AS (SELECT DISTINCT batch_seq AS b FROM valid),
+train AS (SELECT t.b, v.label, v.x FROM batches t JOIN valid v ON v.batch_seq < t.b),""" \
+    + _model_ctes(("b",)) + f""",
+raw AS (SELECT q.batch_seq, q.rid, q.label AS actual_label, m.class_idx, m.label,
+               {_raw_sql()} AS raw_score
+        FROM valid q JOIN model m ON m.b = q.batch_seq),
+best AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY rid ORDER BY raw_score DESC, class_idx)
+                        AS rn FROM raw) WHERE rn = 1)
+SELECT batch_seq, count(*) AS n_rows, count_if(label = actual_label) AS n_correct,
+       count_if(label = actual_label) / count(*) AS accuracy
+FROM best GROUP BY batch_seq
+"""

@@ -23,6 +23,7 @@ from ..streaming.snapshots import SnapshotStore
 from ..streaming.trainers import NaiveBayesTrainer
 from .common import (NUM_FEATURES, TOKEN_CHECKS_SQL, training_rejects, training_rows,
                      usable_points)
+from .naive_bayes_jobs import _REQUESTS_SQL, _VALID_SQL, _model_ctes, _raw_sql
 
 SNAPSHOT_BATCH = 47
 
@@ -233,3 +234,52 @@ SELECT label, pos::INTEGER AS pos, value, count(*) AS count FROM tok GROUP BY la
 TOKEN_LABEL_TOTALS_SQL = _TOKENS_SQL + """
 SELECT label, count(*) AS token_total FROM tok GROUP BY label
 """
+
+_PER_BATCH_MODEL_SQL = _VALID_SQL + """,
+batches AS (SELECT DISTINCT batch_seq AS b FROM labeled_counts),
+train AS (SELECT t.b, v.label, v.x FROM batches t JOIN valid v ON v.batch_seq <= t.b),""" \
+    + _model_ctes(("b",))
+
+NB_STREAM_TRAIN_SQL = _PER_BATCH_MODEL_SQL + """
+SELECT b AS batch_seq, class_idx, label, log_prior, log_theta FROM model
+"""
+
+NB_SCORE_LATEST_SQL = _VALID_SQL + """,""" + _REQUESTS_SQL + """,
+batches AS (SELECT DISTINCT batch_seq AS b FROM req),
+train AS (SELECT t.b, v.label, v.x FROM batches t JOIN valid v ON v.batch_seq <= t.b),""" \
+    + _model_ctes(("b",)) + f""",
+raw AS (SELECT q.request_id, q.batch_seq, m.class_idx, m.label, {_raw_sql()} AS raw_score
+        FROM req q JOIN model m ON m.b = q.batch_seq),
+best AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY request_id
+                                   ORDER BY raw_score DESC, class_idx) AS rn FROM raw) WHERE rn = 1)
+SELECT q.request_id, q.batch_seq, b.class_idx AS prediction, b.label AS predicted_label
+FROM req q LEFT JOIN best b ON b.request_id = q.request_id
+"""
+
+NB_SCORE_SNAPSHOT_SQL = _VALID_SQL + """,
+train AS (SELECT label, x FROM valid WHERE batch_seq <= 47),""" + _model_ctes() + "," + _REQUESTS_SQL + f""",
+raw AS (SELECT q.request_id, m.class_idx, m.label, {_raw_sql()} AS raw_score FROM req q CROSS JOIN model m),
+shifted AS (SELECT *, raw_score - max(raw_score) OVER (PARTITION BY request_id) AS d FROM raw),
+prob AS (SELECT *, exp(d) / sum(exp(d)) OVER (PARTITION BY request_id) AS probability FROM shifted)
+SELECT request_id, class_idx AS prediction, label AS predicted_label, probability AS max_probability
+FROM (SELECT *, row_number() OVER (PARTITION BY request_id ORDER BY raw_score DESC, class_idx) AS rn
+      FROM prob) WHERE rn = 1
+"""
+
+_PROBE_COUNTS_SQL = _TOKENS_SQL + """,
+counts AS (SELECT label, pos, value, count(*) AS count FROM tok GROUP BY label, pos, value),
+p AS (SELECT probe_id, generate_subscripts(features, 1) AS pos, unnest(features) + 0.0 AS value
+      FROM probes WHERE features IS NOT NULL AND len(features) = 12
+        AND len(list_filter(features, lambda x: x IS NULL OR isnan(x) OR isinf(x))) = 0)"""
+
+TOKEN_FILTER_SQL = _PROBE_COUNTS_SQL + """
+SELECT p.probe_id, c.label, c.pos::INTEGER AS pos, c.value, c.count
+FROM p JOIN counts c ON c.pos = p.pos AND c.value = p.value
+"""
+
+TOKEN_COUNT_LOOKUP_SQL = _PROBE_COUNTS_SQL + """,
+labels AS (SELECT DISTINCT label FROM counts)
+SELECT p.probe_id, l.label, p.pos::INTEGER AS pos, coalesce(c.count, 0) AS count
+FROM p CROSS JOIN labels l
+LEFT JOIN counts c ON c.label = l.label AND c.pos = p.pos AND c.value = p.value
+"""
