@@ -152,7 +152,8 @@ def live_label_counts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     table = LiveTable(spark, f"{run}/table", "live_label_counts")
     agg = (read_batch_stream(spark, src, LABELED_COUNTS)
            .groupBy("label").agg(F.count(F.lit(1)).alias("n_rows")))
-    run_to_end(table.start(agg, f"{run}/checkpoint"))
+    # One row per label value: a single state partition holds it.
+    run_to_end(table.start(agg, f"{run}/checkpoint", state_partitions=1))
     return spark.table(table.name).select("label", "n_rows")
 
 
@@ -175,7 +176,10 @@ def token_counts_stream_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     src = landed(spark, tables_dir, "labeled_counts", run)
     table = LiveTable(spark, f"{run}/table", "token_counts")
     counts = tc.token_counts(_token_rows(read_batch_stream(spark, src, LABELED_COUNTS)))
-    run_to_end(table.start(counts, f"{run}/checkpoint"))
+    # Keys are labels x positions x distinct count values; partial counts are
+    # combined before the shuffle, so a few state partitions suffice.
+    run_to_end(table.start(counts, f"{run}/checkpoint",
+                           state_partitions=max(1, spark.sparkContext.defaultParallelism // 4)))
     return spark.table(table.name).select(*tc.COUNT_COLUMNS)
 
 

@@ -91,15 +91,29 @@ class LiveTable:
         m = self.store.commit(batch, batch=epoch, stream_id=stream_id, epoch=epoch, rows=-1)
         self.spark.read.parquet(self.store.data_path(m.version)).createOrReplaceTempView(self.name)
 
-    def start(self, aggregate: DataFrame, checkpoint: str, *, available_now: bool = True) -> StreamingQuery:
-        """Run a streaming aggregate in complete mode into this table."""
+    def start(self, aggregate: DataFrame, checkpoint: str, *, available_now: bool = True,
+              state_partitions: int | None = None) -> StreamingQuery:
+        """Run a streaming aggregate in complete mode into this table.
+
+        The aggregate's state store is split into ``state_partitions``
+        (default: the cluster's cores).  Spark fixes that number when a
+        checkpoint is first used, so it is set for this query's start only,
+        rather than inherited from whatever the session's shuffle setting is.
+        """
         writer = (aggregate.writeStream.outputMode("complete")
                   .foreachBatch(lambda df, epoch: self.publish(df, epoch))
                   .option("checkpointLocation", checkpoint)
                   .queryName(self.name))
         if available_now:
             writer = writer.trigger(availableNow=True)
-        return writer.start()
+        n = state_partitions or self.spark.sparkContext.defaultParallelism
+        key = "spark.sql.shuffle.partitions"
+        previous = self.spark.conf.get(key)
+        self.spark.conf.set(key, str(n))
+        try:
+            return writer.start()
+        finally:
+            self.spark.conf.set(key, previous)
 
     def read(self) -> DataFrame:
         """The newest whole table."""
