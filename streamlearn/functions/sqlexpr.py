@@ -52,20 +52,36 @@ def dot_plus(array_col: str, weights, bias: float, zero_times_neg_inf_is_zero: b
     return " + ".join(parts)
 
 
+def _has_bad_element_sql(a: str) -> str:
+    """Some element is NULL, NaN or infinite, without a lambda.
+
+    ``array_compact`` drops NULLs; ``array_max`` ranks NaN above everything,
+    so it is NaN when any element is, and +inf / -inf show up at the ends.
+    """
+    return (f"(size(array_compact({a})) < size({a}) OR isnan(array_max({a})) "
+            f"OR array_max({a}) = CAST('Infinity' AS DOUBLE) "
+            f"OR array_min({a}) = CAST('-Infinity' AS DOUBLE))")
+
+
 def finite_vector(array_col: str, size: int, allow_negative: bool = True) -> str:
-    """Predicate: the array has ``size`` elements, none NULL, NaN or infinite."""
+    """Predicate: the array has ``size`` elements, none NULL, NaN or infinite.
+
+    Written with array aggregates rather than a lambda, so it stays inside
+    whole-stage code generation.
+    """
     a = quote_ident(array_col)
-    bad = "x IS NULL OR isnan(x) OR abs(x) = CAST('Infinity' AS DOUBLE)"
-    if not allow_negative:
-        bad += " OR x < 0D"
-    return f"coalesce({a} IS NOT NULL AND size({a}) = {int(size)} AND NOT exists({a}, x -> {bad}), false)"
+    neg = "" if allow_negative else f" AND NOT array_min({a}) < 0D"
+    return (f"coalesce({a} IS NOT NULL AND size({a}) = {int(size)} "
+            f"AND NOT {_has_bad_element_sql(a)}{neg}, false)")
 
 
 def expand_sparse(sparse_col: str, size: int) -> str:
     """Dense form of a sparse (size, indices, values) struct: values at indices, 0 elsewhere."""
     sp = quote_ident(sparse_col)
-    return (f"transform(sequence(0, {int(size) - 1}), i -> CASE WHEN array_contains({sp}.indices, i) "
-            f"THEN get({sp}.`values`, CAST(array_position({sp}.indices, i) - 1 AS INT)) ELSE 0D END)")
+    parts = [f"CASE WHEN array_contains({sp}.indices, {j}) "
+             f"THEN get({sp}.`values`, CAST(array_position({sp}.indices, {j}) - 1 AS INT)) ELSE 0D END"
+             for j in range(int(size))]
+    return "array(" + ", ".join(parts) + ")"
 
 
 def row_vector(features_col: str, sparse_col: str, size: int) -> str:
@@ -75,32 +91,40 @@ def row_vector(features_col: str, sparse_col: str, size: int) -> str:
 
 
 def sparse_well_formed(sparse_col: str, size: int) -> str:
+    """Declared size matches; indices non-NULL, distinct, in range and paired with values."""
     sp = quote_ident(sparse_col)
-    return (f"({sp}.size = {int(size)} AND {sp}.indices IS NOT NULL AND {sp}.`values` IS NOT NULL "
+    return (f"coalesce({sp}.size = {int(size)} AND {sp}.indices IS NOT NULL AND {sp}.`values` IS NOT NULL "
             f"AND size({sp}.indices) = size({sp}.`values`) "
-            f"AND forall({sp}.indices, i -> i IS NOT NULL AND i >= 0 AND i < {int(size)}) "
-            f"AND size(array_distinct({sp}.indices)) = size({sp}.indices))")
+            f"AND size(array_compact({sp}.indices)) = size({sp}.indices) "
+            f"AND (size({sp}.indices) = 0 OR (array_min({sp}.indices) >= 0 "
+            f"AND array_max({sp}.indices) < {int(size)})) "
+            f"AND size(array_distinct({sp}.indices)) = size({sp}.indices), false)")
 
 
 def reject_reason(label_col: str, features_col: str, sparse_col: str, size: int,
-                  allow_negative: bool = False) -> str:
-    """First failing check of a training row (NULL when usable), as SQL text."""
+                  allow_negative: bool = False, vector_col: str | None = None) -> str:
+    """First failing check of a training row (NULL when usable), as SQL text.
+
+    ``vector_col`` names a column already holding :func:`row_vector`.
+    """
     lab, f, sp = quote_ident(label_col), quote_ident(features_col), quote_ident(sparse_col)
-    vec = row_vector(features_col, sparse_col, size)
+    if vector_col is None:
+        raise ValueError("reject_reason needs the row vector as a column")
+    v = quote_ident(vector_col)
     cases = [
         f"WHEN {lab} IS NULL THEN 'null_label'",
         f"WHEN {f} IS NULL AND {sp} IS NULL THEN 'no_vector'",
         f"WHEN (CASE WHEN {f} IS NOT NULL THEN size({f}) <> {int(size)} "
         f"ELSE NOT {sparse_well_formed(sparse_col, size)} END) THEN 'bad_length'",
-        f"WHEN exists({vec}, x -> x IS NULL OR isnan(x) OR abs(x) = CAST('Infinity' AS DOUBLE)) "
-        f"THEN 'bad_value'",
+        f"WHEN {_has_bad_element_sql(v)} THEN 'bad_value'",
     ]
     if not allow_negative:
-        cases.append(f"WHEN exists({vec}, x -> x < 0D) THEN 'negative'")
+        cases.append(f"WHEN array_min({v}) < 0D THEN 'negative'")
     return "CASE " + " ".join(cases) + " END"
 
 
-def clear_negative_zero(array_sql: str) -> str:
-    """Rewrite -0.0 as 0.0 in an array expression."""
-    return f"transform({array_sql}, x -> x + 0D)"
-
+def clear_negative_zero(array_col: str, size: int | None = None) -> str:
+    """Rewrite -0.0 as 0.0 in an array column (unrolled when the length is known)."""
+    if size is None:
+        return f"transform({quote_ident(array_col)}, x -> x + 0D)"
+    return "array(" + ", ".join(f"{element(array_col, j)} + 0D" for j in range(int(size))) + ")"

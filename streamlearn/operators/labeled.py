@@ -10,13 +10,17 @@ from ..functions import sqlexpr
 REASON = "reason"
 
 
+VECTOR = "_vec"
+
+
 def with_reject_reason(df: DataFrame, size: int, *, label_col: str = "label",
                        features_col: str = "features",
                        sparse_col: str = "sparse_features",
                        allow_negative: bool = False) -> DataFrame:
-    """Add ``reason``: the first failing check of each row, NULL for usable rows."""
-    return df.withColumn(REASON, F.expr(sqlexpr.reject_reason(
-        label_col, features_col, sparse_col, size, allow_negative=allow_negative)))
+    """Add the row's vector (``_vec``) and ``reason``: its first failing check, NULL if usable."""
+    with_vec = df.withColumn(VECTOR, F.expr(sqlexpr.row_vector(features_col, sparse_col, size)))
+    return with_vec.withColumn(REASON, F.expr(sqlexpr.reject_reason(
+        label_col, features_col, sparse_col, size, allow_negative=allow_negative, vector_col=VECTOR)))
 
 
 def labeled_points(df: DataFrame, size: int, *, keep: tuple[str, ...] = ("row_id", "batch_seq"),
@@ -34,8 +38,7 @@ def labeled_points(df: DataFrame, size: int, *, keep: tuple[str, ...] = ("row_id
     return (checked.where(F.col(REASON).isNull())
             .select(*keep,
                     F.col(label_col).cast("double").alias("label"),
-                    F.expr(sqlexpr.clear_negative_zero(
-                        sqlexpr.row_vector(features_col, sparse_col, size))).alias(out_col)))
+                    F.expr(sqlexpr.clear_negative_zero(VECTOR, size)).alias(out_col)))
 
 
 def labeled_point_rejects(df: DataFrame, size: int, *,

@@ -13,7 +13,6 @@ from typing import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.sqlexpr import clear_negative_zero, quote_ident
 
 COUNT_COLUMNS = ("label", "pos", "value", "count")
 
@@ -25,10 +24,9 @@ MAX_BROADCAST_COUNT_ROWS = 5_000_000
 def explode_tokens(points: DataFrame, *, features_col: str = "features_dense",
                    keep: Sequence[str] = ()) -> DataFrame:
     """One row per vector element: (keep..., label, pos 1-based, value), zeros included."""
-    return (points.select(*keep, "label",
-                          F.posexplode(F.expr(clear_negative_zero(quote_ident(features_col))))
-                          .alias("_i", "value"))
-            .select(*keep, "label", (F.col("_i") + 1).cast("int").alias("pos"), "value"))
+    return (points.select(*keep, "label", F.posexplode(features_col).alias("_i", "_v"))
+            .select(*keep, "label", (F.col("_i") + 1).cast("int").alias("pos"),
+                    (F.col("_v") + F.lit(0.0)).alias("value")))
 
 
 def token_counts(tokens: DataFrame) -> DataFrame:
@@ -44,9 +42,9 @@ def label_totals(counts: DataFrame) -> DataFrame:
 def probe_tokens(probes: DataFrame, *, id_col: str = "probe_id",
                  features_col: str = "features") -> DataFrame:
     """(probe_id, pos, value) for every element of every probe."""
-    return (probes.select(id_col, F.posexplode(F.expr(clear_negative_zero(quote_ident(features_col))))
-                          .alias("_i", "value"))
-            .select(id_col, (F.col("_i") + 1).cast("int").alias("pos"), "value"))
+    return (probes.select(id_col, F.posexplode(features_col).alias("_i", "_v"))
+            .select(id_col, (F.col("_i") + 1).cast("int").alias("pos"),
+                    (F.col("_v") + F.lit(0.0)).alias("value")))
 
 
 def _maybe_broadcast(counts: DataFrame, known_rows: int | None) -> DataFrame:
