@@ -21,7 +21,7 @@ from typing import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.sqlexpr import dot_plus
+from ..functions.sqlexpr import dot_plus, quote_ident
 
 INF = float("inf")
 
@@ -280,6 +280,23 @@ def raw_scores_from_arrays(x: Column, priors: Column, thetas: Column) -> Column:
                   F.transform(F.sequence(F.lit(0), n - 1), class_score))
 
 
+def raw_scores_unrolled(x_col: str, priors_col: str, thetas_col: str, max_classes: int,
+                        num_features: int) -> Column:
+    """Raw scores from per-row model arrays, written out term by term.
+
+    Same result as :func:`raw_scores_from_arrays` for models with finite log
+    likelihoods (smoothing > 0), but as plain expressions that stay inside
+    generated code.  Entries past a row's number of classes are NULL, which
+    the arg-max ignores.
+    """
+    x, p, t = quote_ident(x_col), quote_ident(priors_col), quote_ident(thetas_col)
+    per_class = []
+    for c in range(max_classes):
+        terms = " + ".join(f"get({x}, {j}) * get(get({t}, {c}), {j})" for j in range(num_features))
+        per_class.append(f"get({p}, {c}) + {terms}")
+    return F.expr("array(" + ", ".join(per_class) + ")")
+
+
 def first_argmax_array(values: Column) -> Column:
     """Index of the largest element of an array, the lowest index on ties."""
     return (F.array_position(values, F.array_max(values)) - 1).cast("int")

@@ -184,7 +184,7 @@ def score_by_batch_model(rows: DataFrame, batch_stats: DataFrame, *, include_cur
     if cells <= MAX_PER_BATCH_MODEL_CELLS:
         arrays = nb.models_as_arrays(models, [batch_col])
         joined = rows.join(F.broadcast(arrays), batch_col, how)
-        raw = nb.raw_scores_from_arrays(F.col(features_col), F.col("priors"), F.col("thetas"))
+        raw = nb.raw_scores_unrolled(features_col, "priors", "thetas", max(1, len(labels)), NUM_FEATURES)
         pred = nb.first_argmax_array(raw)
         return (joined.withColumn("prediction", pred)
                 .withColumn("predicted_label", F.get(F.col("labels"), F.col("prediction")))

@@ -18,7 +18,8 @@ from ..operators import token_counts as tc
 from ..session import fresh_dir
 from ..sources.landing import land_by_batch, read_batch_stream
 from ..sources.tables import LABELED_COUNTS, SCORE_REQUESTS, read_table
-from ..streaming.sinks import EpochFolderSink, LiveTable, foreach_batch_sink, run_to_end
+from ..streaming.sinks import (EpochFolderSink, LiveTable, SmallResultSink, foreach_batch_sink,
+                               run_to_end)
 from ..streaming.snapshots import SnapshotStore
 from ..streaming.trainers import NaiveBayesTrainer
 from .common import (NUM_FEATURES, TOKEN_CHECKS_SQL, training_rejects, training_rows,
@@ -47,9 +48,10 @@ def stream_scan_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows delivered per (batch, feed), counted inside each micro-batch."""
     run = fresh_dir(spark, "stream-scan")
     src = landed(spark, tables_dir, "labeled_counts", run)
-    sink = EpochFolderSink(spark, f"{run}/out",
+    sink = SmallResultSink(spark, f"{run}/out",
                            transform=lambda b, _: b.groupBy("batch_seq", "feed")
-                           .agg(F.count(F.lit(1)).alias("n_rows")))
+                           .agg(F.count(F.lit(1)).alias("n_rows")),
+                           schema="batch_seq int, feed string, n_rows long")
     run_to_end(foreach_batch_sink(read_batch_stream(spark, src, LABELED_COUNTS), sink,
                                   f"{run}/checkpoint"))
     # A batch split over several micro-batches would appear more than once; add them up.
@@ -134,7 +136,8 @@ def nb_score_latest_job(spark: SparkSession, tables_dir: str) -> DataFrame:
         models = nb.models_as_arrays(nb.model_from_stats(stats, 1.0, group_cols=["version"]), ["version"])
         per_batch = chosen.join(models, "version").drop("version")
         joined = req.join(F.broadcast(per_batch), "batch_seq", "left")
-        raw = nb.raw_scores_from_arrays(F.col("features"), F.col("priors"), F.col("thetas"))
+        n_classes = max(r[0] for r in per_batch.select(F.size("labels")).collect())
+        raw = nb.raw_scores_unrolled("features", "priors", "thetas", n_classes, NUM_FEATURES)
         out = joined.withColumn("prediction", nb.first_argmax_array(raw))
         return out.withColumn("predicted_label", F.get(F.col("labels"), F.col("prediction"))).select(*cols)
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import uuid
 from typing import Callable
 
@@ -70,6 +71,52 @@ class EpochFolderSink:
         return reader.parquet(self.root)
 
 
+def _parse_schema(schema):
+    """A StructType from a StructType or a DDL string such as ``"a int, b string"``."""
+    from pyspark.sql import types as T
+    if isinstance(schema, T.StructType):
+        return schema
+    fields = []
+    for part in schema.split(","):
+        name, type_name = part.strip().split(None, 1)
+        fields.append(T.StructField(name, T._parse_datatype_string(type_name)))
+    return T.StructType(fields)
+
+
+class SmallResultSink(EpochFolderSink):
+    """Like :class:`EpochFolderSink`, for per-batch results of a handful of rows.
+
+    The batch is reduced by ``transform`` to a result bounded by the number
+    of keys (for example one count per feed), which is collected and written
+    as one JSON file per batch id with no further Spark job.  ``max_rows``
+    guards the bound.
+    """
+
+    def __init__(self, spark: SparkSession, root: str,
+                 transform: Callable[[DataFrame, int], DataFrame], schema, max_rows: int = 100_000) -> None:
+        super().__init__(spark, root, transform)
+        self.schema = _parse_schema(schema)
+        self.max_rows = max_rows
+
+    def __call__(self, batch: DataFrame, epoch: int) -> None:
+        done = f"{self.path(epoch)}/_SUCCESS"
+        if self.fs.exists(done):
+            return
+        rows = self.transform(batch, epoch).limit(self.max_rows + 1).collect()
+        if len(rows) > self.max_rows:
+            raise RuntimeError(f"per-batch result exceeds {self.max_rows} rows; use EpochFolderSink")
+        names = self.schema.fieldNames()
+        text = "\n".join(json.dumps(dict(zip(names, r))) for r in rows)
+        self.fs.mkdirs(self.path(epoch))
+        self.fs.write_text(f"{self.path(epoch)}/part-00000.json", text + ("\n" if rows else ""))
+        self.fs.write_text(done, "")
+
+    def read(self, schema=None) -> DataFrame:
+        if not self.fs.exists(self.root):
+            raise RuntimeError(f"nothing has been written under {self.root}")
+        return self.spark.read.schema(schema or self.schema).json(self.root)
+
+
 class LiveTable:
     """A streaming aggregate published as a uniquely named view, replaced whole per trigger.
 
