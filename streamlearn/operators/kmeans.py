@@ -34,6 +34,9 @@ INF = float("inf")
 # Above this many centre coordinates the per-cluster expressions get too large
 # for code generation; assignment then runs vectorised in pandas batches.
 MAX_LITERAL_CELLS = 4096
+# Steps over models with at most this many (cluster x (dim + 1)) cells in total
+# aggregate to a single row instead of grouping by (model, cluster).
+MAX_GLOBAL_AGG_CELLS = 1024
 # Centres are shipped to every task; refuse models that would not fit comfortably.
 MAX_BROADCAST_CELLS = 50_000_000
 
@@ -233,6 +236,35 @@ def step(centers: Centers, batch: DataFrame, features_col: str = "features") ->
     return step_many([centers], batch, features_col=features_col)[0]
 
 
+def _step_global(models: Sequence[Centers], pts: DataFrame, dim: int) -> tuple[list[Centers], int | None]:
+    """One step for models with few clusters in total: a single global aggregation.
+
+    Every (model, cluster) gets its own conditional count and sums, so the
+    batch is aggregated to one row with no per-model copies of the points and
+    no keyed shuffle: each task emits one partial row.
+    """
+    x = quote_ident("_x")
+    nearest_of = [f"CAST(array_position(_d{s}, array_min(_d{s})) - 1 AS INT) AS _c{s}"
+                  for s in range(len(models))]
+    dists = pts.selectExpr("_x", "_b", *[
+        "array(" + ", ".join(squared_distance("_x", c) for c in m.centers) + f") AS _d{s}"
+        for s, m in enumerate(models)])
+    tagged = dists.selectExpr("_x", "_b", *nearest_of)
+    aggs = ["max(_b) AS _b"]
+    for s, m in enumerate(models):
+        for k in range(m.k):
+            aggs.append(f"count_if(_c{s} = {k}) AS n_{s}_{k}")
+            aggs.append("array(" + ", ".join(f"sum(CASE WHEN _c{s} = {k} THEN get({x}, {j}) END)"
+                                            for j in range(dim)) + f") AS s_{s}_{k}")
+    row = tagged.selectExpr(*aggs).first()
+    out = []
+    for s, m in enumerate(models):
+        counts = {k: row[f"n_{s}_{k}"] for k in range(m.k)}
+        sums = {k: [0.0 if v is None else v for v in row[f"s_{s}_{k}"]] for k in range(m.k)}
+        out.append(m.updated(counts, sums))
+    return out, row["_b"]
+
+
 def step_with_max(centers: Centers, batch: DataFrame, batch_of: Column,
                   features_col: str = "features") -> tuple[Centers, int | None]:
     """One step, also returning the largest ``batch_of`` among the points used."""
@@ -254,7 +286,7 @@ def _step(models: Sequence[Centers], batch: DataFrame, features_col: str,
     train.  Only the aggregate (sum of k over models rows) reaches the driver.
     """
     if not models:
-        return []
+        return [], None
     dim = models[0].dim
     if any(m.dim != dim for m in models):
         raise ValueError("models stepped together must share one dimension")
@@ -267,16 +299,15 @@ def _step(models: Sequence[Centers], batch: DataFrame, features_col: str,
                              "step them one by one")
         tagged = (_assign_vectorised(pts, models[0], "_x", "_cluster", "_d")
                   .select("_x", "_b", F.lit(0).alias("_model"), "_cluster"))
+    elif sum(m.k for m in models) * (dim + 1) <= MAX_GLOBAL_AGG_CELLS:
+        return _step_global(models, pts, dim)
     else:
         dists = pts.selectExpr("_x", "_b", *[
             "array(" + ", ".join(squared_distance("_x", c) for c in m.centers) + f") AS _d{s}"
             for s, m in enumerate(models)])
         nearest_of = [f"CAST(array_position(_d{s}, array_min(_d{s})) - 1 AS INT)" for s in range(len(models))]
-        if len(models) == 1:
-            tagged = dists.selectExpr("_x", "_b", "0 AS _model", f"{nearest_of[0]} AS _cluster")
-        else:
-            tagged = dists.selectExpr("_x", "_b", "inline(array(" + ", ".join(
-                f"named_struct('_model', {s}, '_cluster', {e})" for s, e in enumerate(nearest_of)) + "))")
+        tagged = dists.selectExpr("_x", "_b", "inline(array(" + ", ".join(
+            f"named_struct('_model', {s}, '_cluster', {e})" for s, e in enumerate(nearest_of)) + "))")
     x = quote_ident("_x")
     sums = (tagged.groupBy("_model", "_cluster")
             .agg(F.count(F.lit(1)).alias("n_rows"), F.max("_b").alias("_b"),
