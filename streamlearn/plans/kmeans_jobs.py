@@ -140,16 +140,12 @@ def assign_against_history(points: DataFrame, batches: list[int], before: list[k
         raise ValueError("centre history too large to broadcast; assign batch by batch")
     hist = _history_table(spark, batches, before)
     joined = points.join(F.broadcast(hist), "batch_seq")
-    x = F.col("features")
-    dists = []
-    for c in range(k):
-        total = None
-        for j in range(dim):
-            diff = F.get(x, j) - F.get(F.get(F.col("centers"), c), j)
-            total = diff * diff if total is None else total + diff * diff
-        dists.append(total)
-    idx, best = km.nearest(dists)
-    return joined.withColumn("sq_distance", best).withColumn("cluster", idx.cast("int")).drop("centers")
+    dists = "array(" + ", ".join(
+        " + ".join(f"pow(get(features, {j}) - get(get(centers, {c}), {j}), 2)" for j in range(dim))
+        for c in range(k)) + ")"
+    with_d = joined.withColumn("_dists", F.expr(dists)).drop("centers")
+    idx, best = km.nearest_in_array(F.col("_dists"))
+    return with_d.withColumn("sq_distance", best).withColumn("cluster", idx).drop("_dists")
 
 
 def _arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -189,7 +189,6 @@ def score_by_batch_model(rows: DataFrame, batch_stats: DataFrame, *, include_cur
         return (joined.withColumn("prediction", pred)
                 .withColumn("predicted_label", F.get(F.col("labels"), F.col("prediction")))
                 .drop("labels", "priors", "thetas"))
-    models = models.cache()
     out = None
     for b in sorted(batches):
         mb = models.where(F.col(batch_col) == b)
