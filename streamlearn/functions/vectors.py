@@ -110,3 +110,9 @@ def vector_qualifies(arr: Column | str, size: int, allow_negative: bool = True)
     if not allow_negative:
         ok = ok & ~has_negative(a)
     return F.coalesce(ok, F.lit(False))
+
+
+def assemble_features(*cols: Column | str) -> Column:
+    """Pack numeric columns into one ``array<double>`` feature vector, in the given order."""
+    return F.array(*[_col(c).cast("double") for c in cols])
+

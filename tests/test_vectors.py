@@ -1,6 +1,7 @@
 """Validation of training rows: every delivered row is either usable or has one reason."""
 
 from streamlearn.functions import csvlines
+from streamlearn.functions.vectors import assemble_features
 from streamlearn.operators.labeled import labeled_point_rejects, labeled_points
 from streamlearn.sources.tables import LABELED_COUNTS
 
@@ -61,3 +62,9 @@ def test_csv_lines(spark):
     assert first.label == 0.0 and first.features == [1.0, 2.0, 3.0, 4.0]
     names = spark.createDataFrame([("inbox/2026-03-02/b012-x.csv",)], "file_name string")
     assert names.select(csvlines.batch_of_file("file_name")).first()[0] == 12
+
+
+def test_assemble_features(spark):
+    df = spark.createDataFrame([(1, 2.5, 3)], "a int, b double, c long")
+    assert df.select(assemble_features("a", "b", "c").alias("v")).first().v == [1.0, 2.5, 3.0]
+
