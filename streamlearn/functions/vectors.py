@@ -1,9 +1,9 @@
 """Column expressions for feature vectors held as ``array<double>``.
 
-A training row carries its vector either dense (``features``) or sparse
-(``sparse_features``: size, 0-based indices, values).  Everything here is a
-plain Spark expression, so it runs inside the JVM on batch and streaming
-frames alike and never ships rows to Python.
+Everything here is a plain Spark expression, so it runs inside the JVM on
+batch and streaming frames alike and never ships rows to Python.  Training
+rows (dense or sparse) are checked by the SQL text built in
+:mod:`streamlearn.functions.sqlexpr`.
 """
 
 from __future__ import annotations
@@ -15,13 +15,6 @@ from .sqlexpr import finite_vector
 
 INF = float("inf")
 
-# Reasons a training row is quarantined, in the order they are checked.
-NULL_LABEL = "null_label"
-NO_VECTOR = "no_vector"
-BAD_LENGTH = "bad_length"
-BAD_VALUE = "bad_value"
-NEGATIVE = "negative"
-
 
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -36,71 +29,6 @@ def has_bad_element(arr: Column | str) -> Column:
     return F.exists(_col(arr), bad_element)
 
 
-def has_negative(arr: Column | str) -> Column:
-    """True if an element is below zero; -0.0 does not count."""
-    return F.exists(_col(arr), lambda x: x < F.lit(0.0))
-
-
-def clear_negative_zero(arr: Column | str) -> Column:
-    """Rewrite -0.0 as 0.0 so that equal values compare, group and hash equal."""
-    return F.transform(_col(arr), lambda x: x + F.lit(0.0))
-
-
-def sparse_is_well_formed(sparse: Column | str, size: int) -> Column:
-    """Declared size matches, indices are distinct, within range and paired with values."""
-    s = _col(sparse)
-    idx, vals = s["indices"], s["values"]
-    return (
-        (s["size"] == F.lit(size))
-        & idx.isNotNull() & vals.isNotNull()
-        & (F.size(idx) == F.size(vals))
-        & F.forall(idx, lambda i: i.isNotNull() & (i >= 0) & (i < F.lit(size)))
-        & (F.size(F.array_distinct(idx)) == F.size(idx))
-    )
-
-
-def expand_sparse(sparse: Column | str, size: int) -> Column:
-    """Dense form of a well-formed sparse vector: values at their indices, 0 elsewhere."""
-    s = _col(sparse)
-    idx, vals = s["indices"], s["values"]
-    return F.transform(
-        F.sequence(F.lit(0), F.lit(size - 1)),
-        lambda i: F.when(F.array_contains(idx, i),
-                         F.get(vals, (F.array_position(idx, i) - 1).cast("int")))
-                  .otherwise(F.lit(0.0)),
-    )
-
-
-def row_vector(features: Column | str, sparse: Column | str, size: int) -> Column:
-    """The row's vector: the dense form if present, else the sparse form expanded."""
-    f = _col(features)
-    return F.when(f.isNotNull(), f).otherwise(expand_sparse(sparse, size))
-
-
-def vector_reject_reason(label: Column | str, features: Column | str,
-                         sparse: Column | str, size: int,
-                         allow_negative: bool = False) -> Column:
-    """First failing check of a training row, or NULL when the row is usable.
-
-    Checks in order: label present, some vector present, the right length
-    (for a sparse form: declared size, distinct in-range indices), no NULL,
-    NaN or infinite element, and (unless values are categories) no negative.
-    """
-    lab, f, s = _col(label), _col(features), _col(sparse)
-    dense_ok = F.size(f) == F.lit(size)
-    vec = row_vector(f, s, size)
-    reason = (
-        F.when(lab.isNull(), F.lit(NULL_LABEL))
-        .when(f.isNull() & s.isNull(), F.lit(NO_VECTOR))
-        .when(F.when(f.isNotNull(), ~dense_ok).otherwise(~sparse_is_well_formed(s, size)),
-              F.lit(BAD_LENGTH))
-        .when(has_bad_element(vec), F.lit(BAD_VALUE))
-    )
-    if not allow_negative:
-        reason = reason.when(has_negative(vec), F.lit(NEGATIVE))
-    return reason
-
-
 def vector_qualifies(arr: Column | str, size: int, allow_negative: bool = True) -> Column:
     """A standalone vector (request, probe, point) is usable: right length, all finite."""
     if isinstance(arr, str):
@@ -108,7 +36,7 @@ def vector_qualifies(arr: Column | str, size: int, allow_negative: bool = True)
     a = _col(arr)
     ok = a.isNotNull() & (F.size(a) == F.lit(size)) & ~has_bad_element(a)
     if not allow_negative:
-        ok = ok & ~has_negative(a)
+        ok = ok & ~F.exists(a, lambda x: x < F.lit(0.0))
     return F.coalesce(ok, F.lit(False))
 
 

@@ -151,29 +151,6 @@ def distance_array(features_col: str, centers: Centers) -> Column:
     return F.expr("array(" + ", ".join(squared_distance(features_col, c) for c in centers.centers) + ")")
 
 
-def distance_columns(x: Column, centers: Centers) -> list[Column]:
-    """Squared Euclidean distance to each centre from array column ``x``."""
-    cols = []
-    for c in centers.centers:
-        total = None
-        for j, cj in enumerate(c):
-            term = F.pow(F.get(x, j) - F.lit(float(cj)), 2)
-            total = term if total is None else total + term
-        cols.append(total)
-    return cols
-
-
-def nearest(dists: list[Column]) -> tuple[Column, Column]:
-    """(index, distance) of the smallest distance; strict comparison keeps the lowest index."""
-    if len(dists) == 1:
-        return F.lit(0), dists[0]
-    m = F.least(*dists)
-    idx = F.when(dists[0] == m, F.lit(0))
-    for i, d in enumerate(dists[1:], start=1):
-        idx = idx.when(d == m, F.lit(i))
-    return idx, m
-
-
 def nearest_in_array(dists: Column) -> tuple[Column, Column]:
     """(index, distance) of the smallest element; the first one on ties."""
     best = F.array_min(dists)

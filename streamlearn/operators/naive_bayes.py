@@ -262,32 +262,16 @@ def score_by_join(df: DataFrame, model: DataFrame, *, id_col: str,
 
 # --------------------------------------------------- models carried per row
 
-def raw_scores_from_arrays(x: Column, priors: Column, thetas: Column) -> Column:
-    """Raw scores when each row carries its own model as arrays (one per class).
-
-    Used where rows are scored by different models, for example each
-    micro-batch by the model trained before it: the per-batch models are a
-    small table joined on the batch key, and the arithmetic runs as Spark
-    higher-order functions.
-    """
-    def class_score(c: Column) -> Column:
-        terms = F.zip_with(F.get(thetas, c), x,
-                           lambda t, v: F.when(v == 0, F.lit(0.0)).otherwise(t * v))
-        return F.get(priors, c) + F.aggregate(terms, F.lit(0.0), lambda acc, y: acc + y)
-
-    n = F.size(priors)
-    return F.when(priors.isNotNull() & (n > 0),
-                  F.transform(F.sequence(F.lit(0), n - 1), class_score))
-
-
 def raw_scores_unrolled(x_col: str, priors_col: str, thetas_col: str, max_classes: int,
                         num_features: int) -> Column:
     """Raw scores from per-row model arrays, written out term by term.
 
-    Same result as :func:`raw_scores_from_arrays` for models with finite log
-    likelihoods (smoothing > 0), but as plain expressions that stay inside
-    generated code.  Entries past a row's number of classes are NULL, which
-    the arg-max ignores.
+    Used where rows are scored by different models, for example each
+    micro-batch by the model trained before it: the per-batch models are a
+    small table joined on the batch key.  Needs finite log likelihoods
+    (smoothing > 0).  Entries past a row's number of classes are NULL, which
+    the arg-max ignores; the terms are plain expressions that stay inside
+    generated code.
     """
     x, p, t = quote_ident(x_col), quote_ident(priors_col), quote_ident(thetas_col)
     per_class = []

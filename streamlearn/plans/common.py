@@ -48,10 +48,6 @@ def write_then_read(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
-def all_rows_count(df: DataFrame) -> DataFrame:
-    return df.agg(F.count(F.lit(1)).alias("n"))
-
-
 # Inputs a batch-by-batch loop may keep in executor memory between steps.
 MAX_PERSIST_BYTES = 2 * 1024 ** 3
 

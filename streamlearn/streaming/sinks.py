@@ -165,10 +165,3 @@ class LiveTable:
     def read(self) -> DataFrame:
         """The newest whole table."""
         return self.store.read()
-
-
-def latest_rows(table: DataFrame, order_col: str, key_cols: list[str]) -> DataFrame:
-    """Keep, per key, the row with the greatest ``order_col`` (for re-read outputs)."""
-    from pyspark.sql import Window
-    w = Window.partitionBy(*key_cols).orderBy(F.col(order_col).desc())
-    return table.withColumn("_r", F.row_number().over(w)).where("_r = 1").drop("_r")

@@ -77,3 +77,17 @@ def test_cumulative_stats_match_prefix_fits(spark, points):
                     for r in nb.class_stats(points.where("label < 2"), 3).collect())
     assert first == expect
     assert cum.where("batch_seq = 1").count() == 9
+
+
+def test_join_scoring_matches_literal_scoring(spark, points):
+    model = nb.model_from_stats(nb.class_stats(points, 3))
+    params = nb.NaiveBayesParams.from_model(model)
+    probes = spark.createDataFrame([(1, [1.0, 1.0, 1.0]), (2, [0.0, 3.0, 0.0])],
+                                   "id int, features array<double>")
+    literal = {(r.id, r.class_idx): r.raw_score
+               for r in nb.raw_scores(probes, params, id_cols=["id"]).collect()}
+    joined = {(r.id, r.class_idx): r.raw_score
+              for r in nb.score_by_join(probes, model, id_col="id").collect()}
+    assert joined.keys() == literal.keys()
+    assert all(joined[k] == pytest.approx(literal[k]) for k in literal)
+
