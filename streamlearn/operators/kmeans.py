@@ -227,7 +227,7 @@ def _step_global(models: Sequence[Centers], pts: DataFrame, dim: int) -> tuple[l
         "array(" + ", ".join(squared_distance("_x", c) for c in m.centers) + f") AS _d{s}"
         for s, m in enumerate(models)])
     tagged = dists.selectExpr("_x", "_b", *nearest_of)
-    aggs = ["max(_b) AS _b"]
+    aggs = ["max(_b) AS _b", "min(_b) AS _b_min"]
     for s, m in enumerate(models):
         for k in range(m.k):
             aggs.append(f"count_if(_c{s} = {k}) AS n_{s}_{k}")
@@ -239,18 +239,33 @@ def _step_global(models: Sequence[Centers], pts: DataFrame, dim: int) -> tuple[l
         counts = {k: row[f"n_{s}_{k}"] for k in range(m.k)}
         sums = {k: [0.0 if v is None else v for v in row[f"s_{s}_{k}"]] for k in range(m.k)}
         out.append(m.updated(counts, sums))
-    return out, row["_b"]
+    return out, (row["_b_min"], row["_b"])
 
 
 def step_with_max(centers: Centers, batch: DataFrame, batch_of: Column,
                   features_col: str = "features") -> tuple[Centers, int | None]:
-    """One step, also returning the largest ``batch_of`` among the points used."""
-    models, extra = _step(([centers]), batch, features_col, batch_of)
-    return models[0], extra
+    """Step over a micro-batch, one step per logical batch, in ascending order.
+
+    Returns the model and the largest ``batch_of`` among the points used.  A
+    micro-batch normally holds one logical batch, which the first pass
+    confirms (smallest = largest batch value); if it holds several (a
+    catch-up trigger), that pass is discarded and each batch is stepped in
+    turn against the centres left by the one before.
+    """
+    models, (lo, hi) = _step([centers], batch, features_col, batch_of)
+    if lo is None or lo == hi:
+        return models[0], hi
+    keys = sorted(r[0] for r in batch.select(batch_of.alias("_b")).where(
+        F.expr(finite_vector(features_col, centers.dim))).distinct().collect())
+    current = centers
+    for b in keys:
+        current = _step([current], batch.where(batch_of == F.lit(b)), features_col, batch_of)[0][0]
+    return current, hi
 
 
 def step_many(models: Sequence[Centers], batch: DataFrame,
               features_col: str = "features") -> list[Centers]:
+    """One step of each model over the whole of ``batch`` taken as one batch."""
     return _step(models, batch, features_col, None)[0]
 
 
@@ -263,7 +278,7 @@ def _step(models: Sequence[Centers], batch: DataFrame, features_col: str,
     train.  Only the aggregate (sum of k over models rows) reaches the driver.
     """
     if not models:
-        return [], None
+        return [], (None, None)
     dim = models[0].dim
     if any(m.dim != dim for m in models):
         raise ValueError("models stepped together must share one dimension")
@@ -287,7 +302,7 @@ def _step(models: Sequence[Centers], batch: DataFrame, features_col: str,
             f"named_struct('_model', {s}, '_cluster', {e})" for s, e in enumerate(nearest_of)) + "))")
     x = quote_ident("_x")
     sums = (tagged.groupBy("_model", "_cluster")
-            .agg(F.count(F.lit(1)).alias("n_rows"), F.max("_b").alias("_b"),
+            .agg(F.count(F.lit(1)).alias("n_rows"), F.max("_b").alias("_b"), F.min("_b").alias("_b_min"),
                  F.expr("array(" + ", ".join(f"sum(get({x}, {j}))" for j in range(dim)) + ")").alias("sums"))
             .withColumnRenamed("_cluster", "cluster").collect())
     counts: list[dict[int, int]] = [dict() for _ in models]
@@ -295,8 +310,10 @@ def _step(models: Sequence[Centers], batch: DataFrame, features_col: str,
     for r in sums:
         counts[r["_model"]][r["cluster"]] = r["n_rows"]
         totals[r["_model"]][r["cluster"]] = list(r["sums"])
-    seen = [r["_b"] for r in sums if r["_b"] is not None]
-    return [m.updated(counts[s], totals[s]) for s, m in enumerate(models)], (max(seen) if seen else None)
+    hi = [r["_b"] for r in sums if r["_b"] is not None]
+    lo = [r["_b_min"] for r in sums if r["_b_min"] is not None]
+    span = (min(lo), max(hi)) if hi else (None, None)
+    return [m.updated(counts[s], totals[s]) for s, m in enumerate(models)], span
 
 
 # ------------------------------------------------------------ start sets

@@ -75,3 +75,13 @@ def test_kmeans_needs_a_start(spark, tiny):
     assert [m.batch for m in versions] == [None, 0, 1]
     n = spark.read.parquet(src).where(km.point_qualifies("features", 8)).count()
     assert sum(trainer.centers().weights) == pytest.approx(2.0 + n)
+
+
+def test_kmeans_steps_each_batch_of_a_catch_up_trigger(spark):
+    start = km.Centers.from_lists([[0, 0], [10, 0], [100, 100]], [1, 1, 1])
+    rows = [(0, [1.0, 0.0]), (0, [5.0, 0.0]), (0, [9.0, 3.0]), (1, [2.0, 4.0]), (1, [11.0, 0.0])]
+    both = spark.createDataFrame(rows, "batch_seq int, features array<double>")
+    model, last = km.step_with_max(start, both, F.col("batch_seq"))
+    assert last == 1
+    assert model.centers == ((2.0, 1.0), (10.0, 1.0), (100.0, 100.0))
+    assert model.weights == (4.0, 3.0, 1.0)
