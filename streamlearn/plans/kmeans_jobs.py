@@ -64,8 +64,19 @@ def _centers_df(spark: SparkSession, c: km.Centers) -> DataFrame:
 
 
 def kmeans_init_centers_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Which start sets can begin clustering, with their size and dimension."""
-    return km.check_center_sets(start_sets(spark, tables_dir))
+    """Which start sets can begin clustering, with their size and dimension.
+
+    Each valid set is written as version 0 of its own model folder, ready for
+    training; invalid sets are refused and get no folder.
+    """
+    sets = start_sets(spark, tables_dir)
+    checks = km.check_center_sets(sets)
+    valid = [r["set_name"] for r in checks.where("valid").select("set_name").collect()]
+    root = fresh_dir(spark, "kmeans-starts")
+    for name in valid:
+        trainer = _stream_trainer(spark, f"{root}/{name}")
+        trainer.initialize(km.load_start(sets, name))
+    return checks
 
 
 def kmeans_nearest_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -32,8 +32,13 @@ def fit_model(points: DataFrame, smoothing: float = 1.0) -> StreamingNaiveBayesM
 
 
 def labeled_points_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Valid training rows as (row_id, batch_seq, label, features_dense)."""
-    return usable_points(training_rows(spark, tables_dir))
+    """Valid training rows as (row_id, batch_seq, label, features_dense).
+
+    The rows that fail a check go to a quarantine folder, with their reason.
+    """
+    rows = training_rows(spark, tables_dir)
+    training_rejects(rows).write.parquet(fresh_dir(spark, "quarantine-labeled"))
+    return usable_points(rows)
 
 
 def labeled_points_rejects_job(spark: SparkSession, tables_dir: str) -> DataFrame:
