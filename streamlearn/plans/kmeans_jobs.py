@@ -148,7 +148,13 @@ def assign_against_history(points: DataFrame, batches: list[int], before: list[k
     spark = points.sparkSession
     k, dim = before[0].k, before[0].dim
     if len(batches) * k * dim > MAX_HISTORY_CELLS:
-        raise ValueError("centre history too large to broadcast; assign batch by batch")
+        # Too large to ship to every task: assign each batch with its own
+        # literal centres; each part reads only its batch.
+        out = None
+        for b, m in zip(batches, before):
+            part = km.assign(points.where(F.col("batch_seq") == b), m)
+            out = part if out is None else out.unionByName(part)
+        return out
     hist = _history_table(spark, batches, before)
     joined = points.join(F.broadcast(hist), "batch_seq")
     dists = "array(" + ", ".join(

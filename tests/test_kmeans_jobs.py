@@ -98,3 +98,17 @@ def test_multi_start_ranks_valid_sets(spark, small_tables):
         assert got[name].final_cost == pytest.approx(costs[name])
     order = sorted(costs, key=lambda n: (costs[n], n))
     assert [got[n].rank for n in order] == [1, 2, 3]
+
+
+def test_history_assignment_without_broadcast_matches(spark, small_tables, monkeypatch):
+    from streamlearn.plans.common import qualifying_points
+    start = kmeans_jobs.warm_start(spark, small_tables)
+    pts = qualifying_points(spark, small_tables)
+    batches, history = kmeans_jobs.train_by_batch(pts, [start])
+    before = [start] + [h[0] for h in history[:-1]]
+    cols = ["point_id", "batch_seq", "cluster", "sq_distance"]
+    joined = sorted(kmeans_jobs.assign_against_history(pts, batches, before).select(*cols).collect())
+    monkeypatch.setattr(kmeans_jobs, "MAX_HISTORY_CELLS", 0)
+    looped = sorted(kmeans_jobs.assign_against_history(pts, batches, before).select(*cols).collect())
+    assert [r[:3] for r in joined] == [r[:3] for r in looped]
+    assert all(a[3] == pytest.approx(b[3]) for a, b in zip(joined, looped))
