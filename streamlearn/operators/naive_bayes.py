@@ -260,6 +260,23 @@ def score_by_join(df: DataFrame, model: DataFrame, *, id_col: str,
             .select(id_col, "class_idx", (F.col("log_prior") + F.col("_dot")).alias("raw_score")))
 
 
+def probabilities_long(raw_long: DataFrame, id_col: str) -> DataFrame:
+    """Add ``probability`` to long-form raw scores: softmax per row id, shifted by its maximum."""
+    w = Window.partitionBy(id_col)
+    shifted = raw_long.withColumn("_e", F.exp(F.col("raw_score") - F.max("raw_score").over(w)))
+    return shifted.withColumn("probability", F.col("_e") / F.sum("_e").over(w)).drop("_e")
+
+
+def predict_long(prob_long: DataFrame, model: DataFrame, id_col: str) -> DataFrame:
+    """Best class per row id from long-form scores (lowest index on ties), with its label."""
+    w = Window.partitionBy(id_col).orderBy(F.col("raw_score").desc(), F.col("class_idx"))
+    best = prob_long.withColumn("_r", F.row_number().over(w)).where("_r = 1")
+    labels = model.select("class_idx", F.col("label").alias("predicted_label"))
+    return (best.join(F.broadcast(labels), "class_idx")
+            .select(id_col, F.col("class_idx").alias("prediction"), "predicted_label",
+                    F.col("probability").alias("max_probability")))
+
+
 # --------------------------------------------------- models carried per row
 
 def raw_scores_unrolled(x_col: str, priors_col: str, thetas_col: str, max_classes: int,

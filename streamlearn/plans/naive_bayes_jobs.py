@@ -80,29 +80,51 @@ def nb_model_shape_job(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.lit(float(model.getSmoothing())).alias("smoothing"))
 
 
-def _full_model_params(spark: SparkSession, tables_dir: str) -> nb.NaiveBayesParams:
-    return fit_model(usable_points(training_rows(spark, tables_dir))).params()
+def _full_model(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, nb.NaiveBayesParams | None]:
+    """The model fitted on all usable rows, and its literal form when it is small enough.
+
+    The model table is materialised once (it is model-sized) so that sizing it
+    and scoring with it do not refit.
+    """
+    model = write_then_read(fit_model(usable_points(training_rows(spark, tables_dir))).model_table,
+                            fresh_dir(spark, "nb-model"))
+    shape = model.agg(F.count(F.lit(1)).alias("c"), F.max(F.size("log_theta")).alias("d")).first()
+    if shape["c"] and nb.NaiveBayesParams.fits_in_literals(shape["c"], shape["d"]):
+        return model, nb.NaiveBayesParams.from_model(model)
+    return model, None
 
 
 def nb_raw_scores_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    params = _full_model_params(spark, tables_dir)
-    return nb.raw_scores(scoring_rows(spark, tables_dir), params, id_cols=["request_id"])
+    model, params = _full_model(spark, tables_dir)
+    requests = scoring_rows(spark, tables_dir)
+    if params is None:
+        return nb.score_by_join(requests, model, id_col="request_id")
+    return nb.raw_scores(requests, params, id_cols=["request_id"])
 
 
 def nb_probabilities_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    params = _full_model_params(spark, tables_dir)
-    return nb.probabilities(scoring_rows(spark, tables_dir), params, id_cols=["request_id"])
+    model, params = _full_model(spark, tables_dir)
+    requests = scoring_rows(spark, tables_dir)
+    if params is None:
+        return nb.probabilities_long(nb.score_by_join(requests, model, id_col="request_id"),
+                                     "request_id").drop("raw_score")
+    return nb.probabilities(requests, params, id_cols=["request_id"])
 
 
 def nb_predict_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    params = _full_model_params(spark, tables_dir)
-    return nb.predict(scoring_rows(spark, tables_dir), params).select(
+    model, params = _full_model(spark, tables_dir)
+    requests = scoring_rows(spark, tables_dir)
+    if params is None:
+        probs = nb.probabilities_long(nb.score_by_join(requests, model, id_col="request_id"),
+                                      "request_id")
+        return nb.predict_long(probs, model, "request_id")
+    return nb.predict(requests, params).select(
         "request_id", "prediction", "predicted_label", "max_probability")
 
 
 def nb_predict_thresholds_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Class of label 0.0 needs four times the probability of the others to win."""
-    params = _full_model_params(spark, tables_dir)
+    params = fit_model(usable_points(training_rows(spark, tables_dir))).params()
     thresholds = [4.0 if lab == 0.0 else 1.0 for lab in params.labels]
     return nb.predict(scoring_rows(spark, tables_dir), params, thresholds=thresholds).select(
         "request_id", "prediction", "predicted_label")

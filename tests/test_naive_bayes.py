@@ -91,3 +91,18 @@ def test_join_scoring_matches_literal_scoring(spark, points):
     assert joined.keys() == literal.keys()
     assert all(joined[k] == pytest.approx(literal[k]) for k in literal)
 
+
+
+def test_large_model_path_matches_literal_path(spark, tiny, monkeypatch):
+    from streamlearn.plans import naive_bayes_jobs as jobs
+    literal = {r.request_id: r for r in jobs.nb_predict_job(spark, tiny).collect()}
+    probs = {(r.request_id, r.class_idx): r.probability for r in jobs.nb_probabilities_job(spark, tiny).collect()}
+    monkeypatch.setattr(nb, "MAX_LITERAL_CELLS", 0)
+    joined = {r.request_id: r for r in jobs.nb_predict_job(spark, tiny).collect()}
+    jprobs = {(r.request_id, r.class_idx): r.probability for r in jobs.nb_probabilities_job(spark, tiny).collect()}
+    assert joined.keys() == literal.keys()
+    for k, r in literal.items():
+        assert (joined[k].prediction, joined[k].predicted_label) == (r.prediction, r.predicted_label)
+        assert joined[k].max_probability == pytest.approx(r.max_probability, abs=1e-12)
+    assert jprobs.keys() == probs.keys()
+    assert all(jprobs[k] == pytest.approx(probs[k], abs=1e-12) for k in probs)
