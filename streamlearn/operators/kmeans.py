@@ -180,6 +180,41 @@ def assign(df: DataFrame, centers: Centers, *, features_col: str = "features",
     return _assign_vectorised(df, centers, features_col, cluster_col, distance_col)
 
 
+
+
+
+def _assign_vectorised(df: DataFrame, centers: Centers, features_col: str,
+                       cluster_col: str, distance_col: str) -> DataFrame:
+    """Assignment for models too large for literal expressions.
+
+    The centres are broadcast once (their size is checked by the caller) and
+    each Arrow batch of rows is assigned with numpy, one centre at a time, so
+    memory stays at rows x dim per batch.  Ties keep the lowest index.
+    """
+    spark = df.sparkSession
+    bc = spark.sparkContext.broadcast(np.asarray(centers.centers, dtype=np.float64))
+    schema = T.StructType(df.schema.fields + [
+        T.StructField(distance_col, T.DoubleType()), T.StructField(cluster_col, T.IntegerType())])
+
+    def run(batches: Iterable) -> Iterable:
+        c = bc.value
+        for pdf in batches:
+            if len(pdf) == 0:
+                yield pdf.assign(**{distance_col: np.zeros(0), cluster_col: np.zeros(0, dtype=np.int32)})
+                continue
+            x = np.stack(pdf[features_col].to_numpy()).astype(np.float64)
+            best_d = np.full(len(x), np.inf)
+            best_i = np.zeros(len(x), dtype=np.int32)
+            for i in range(c.shape[0]):
+                d = ((x - c[i]) ** 2).sum(axis=1)
+                better = d < best_d
+                best_d[better] = d[better]
+                best_i[better] = i
+            yield pdf.assign(**{distance_col: best_d, cluster_col: best_i})
+
+    return df.mapInPandas(run, schema)
+
+
 def predict(df: DataFrame, centers: Centers, *, features_col: str = "features",
             prediction_col: str = "prediction") -> DataFrame:
     """Append the integer cluster index; refuses input that already has the column."""

@@ -67,3 +67,17 @@ def test_training_matches_brute_force(spark, tiny):
     assert np.allclose(np.array(final.centers), c, atol=1e-9)
     assert np.allclose(np.array(final.weights), w)
     assert sum(final.weights) == pytest.approx(sum(start.weights) + len(rows))
+
+
+def test_vectorised_assignment_matches_literal(spark, tiny, monkeypatch):
+    start = kmeans_jobs.warm_start(spark, tiny)
+    pts = qualifying_points(spark, tiny).where(F.col("batch_seq") < 3)
+    literal = sorted(km.assign(pts, start).select("point_id", "batch_seq", "cluster", "sq_distance").collect())
+    step_literal = km.step(start, pts)
+    monkeypatch.setattr(km, "MAX_LITERAL_CELLS", 0)
+    vectorised = sorted(km.assign(pts, start).select("point_id", "batch_seq", "cluster", "sq_distance").collect())
+    assert [r[:3] for r in literal] == [r[:3] for r in vectorised]
+    assert all(a[3] == pytest.approx(b[3]) for a, b in zip(literal, vectorised))
+    step_vectorised = km.step(start, pts)
+    assert step_vectorised.weights == step_literal.weights
+    assert np.allclose(np.array(step_vectorised.centers), np.array(step_literal.centers))
