@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ..functions.vectors import vector_qualifies
 from ..operators.labeled import labeled_point_rejects, labeled_points
