@@ -85,3 +85,23 @@ def test_kmeans_steps_each_batch_of_a_catch_up_trigger(spark):
     assert last == 1
     assert model.centers == ((2.0, 1.0), (10.0, 1.0), (100.0, 100.0))
     assert model.weights == (4.0, 3.0, 1.0)
+
+
+def test_kmeans_stream_equals_backfill(spark, tiny):
+    from streamlearn.plans import kmeans_jobs
+    from streamlearn.plans.common import qualifying_points
+    run = fresh_dir(spark, "test-km-cross")
+    src = stream_jobs.landed(spark, tiny, "points", run, where="batch_seq < 5")
+    start = kmeans_jobs.warm_start(spark, tiny)
+    trainer = KMeansTrainer(spark, f"{run}/model", lambda b: b.where(km.point_qualifies("features", 8)))
+    trainer.initialize(start)
+    trainer.run(read_batch_stream(spark, src, POINTS), f"{run}/ck")
+    batches, history = kmeans_jobs.train_by_batch(
+        qualifying_points(spark, tiny).where("batch_seq < 5"), [start])
+    committed = {m.batch: m.version for m in trainer.store.manifests() if m.batch is not None}
+    assert sorted(committed) == batches
+    for b, models in zip(batches, history):
+        got = trainer.centers(committed[b])
+        assert got.weights == pytest.approx(models[0].weights)
+        for a, e in zip(got.centers, models[0].centers):
+            assert a == pytest.approx(e, abs=1e-9)
