@@ -132,7 +132,7 @@ def nb_score_latest_job(spark: SparkSession, tables_dir: str) -> DataFrame:
             return req.select("request_id", "batch_seq", F.lit(None).cast("int").alias("prediction"),
                               F.lit(None).cast("double").alias("predicted_label"))
         chosen = spark.createDataFrame(pick, "batch_seq int, version int")
-        stats = store.history().join(F.broadcast(chosen.select("version").distinct()), "version")
+        stats = store.history(versions=sorted({v for _, v in pick}))
         models = nb.models_as_arrays(nb.model_from_stats(stats, 1.0, group_cols=["version"]), ["version"])
         per_batch = chosen.join(models, "version").drop("version")
         joined = req.join(F.broadcast(per_batch), "batch_seq", "left")

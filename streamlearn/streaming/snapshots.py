@@ -188,24 +188,32 @@ class SnapshotStore:
                 self.data_path(m.version))
         return self.spark.read.parquet(self.data_path(m.version))
 
-    def history(self) -> DataFrame:
-        """All committed versions as one table with ``version`` and ``batch_seq`` columns.
+    def history(self, versions: list[int] | None = None) -> DataFrame:
+        """Committed versions as one table with ``version`` and ``batch_seq`` columns.
 
-        Reads the partitioned state folder once; uncommitted folders are
-        dropped by an inner join with the (small) manifest table.
+        Reads the partitioned state folder once (only the folders of
+        ``versions`` when given); uncommitted folders are dropped by an inner
+        join with the (small) manifest table.
         """
         ms = self.manifests()
+        if versions is not None:
+            wanted = set(versions)
+            ms = [m for m in ms if m.version in wanted]
         if not ms:
             raise RuntimeError(f"no model state has been committed under {self.root}")
         index = self.spark.createDataFrame([(m.version, m.batch) for m in ms],
                                            "version int, batch_seq int")
         last = ms[-1]
+        reader = self.spark.read.option("basePath", f"{self.root}/state")
+        paths = [self.data_path(m.version) for m in ms] if versions is not None else [f"{self.root}/state"]
+        if versions is None:
+            reader = self.spark.read
         if last.meta.get("format") == "json":
             schema = T.StructType.fromJson(json.loads(last.meta["schema"]))
             schema = schema.add("v", T.IntegerType())
-            data = self.spark.read.schema(schema).json(f"{self.root}/state")
+            data = reader.schema(schema).json(paths)
         else:
-            data = self.spark.read.parquet(f"{self.root}/state")
+            data = reader.parquet(*paths)
         data = data.withColumnRenamed("v", "version")
         return data.join(F.broadcast(index), "version")
 

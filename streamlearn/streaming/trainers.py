@@ -218,8 +218,7 @@ class NaiveBayesTrainer(StreamTrainer):
         for m in self.store.manifests():
             if m.batch is not None:
                 latest_per_batch[m.batch] = max(m.version, latest_per_batch.get(m.batch, -1))
-        keep = self.spark.createDataFrame(sorted((v,) for v in latest_per_batch.values()), "version int")
-        hist = self.store.history().join(F.broadcast(keep), "version")
+        hist = self.store.history(versions=sorted(latest_per_batch.values()))
         return nb.model_from_stats(hist, self.smoothing, group_cols=["version", "batch_seq"]) \
             .drop("version")
 
