@@ -19,14 +19,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from streamlearn.llm.components import connected_components, durable
+from streamlearn.llm.occurrences import small_side
 from streamlearn.llm.textbytes import byte_values, mix, shingles, span_hashes, text_blocks, words
 
 WIDTH = 5
 PERCENT = 80
 #: A comparison in one place takes about this many shingles; larger meetings are divided.
 MEETING_SHINGLES = 1 << 20
-#: A list of up to this many set hashes (8 bytes each) is sent to every task, not shuffled.
-SENT_IDS = 1_000_000
 
 
 def shingle_sets(column: pa.Array, width: int) -> Iterator[np.ndarray]:
@@ -97,12 +96,6 @@ def compare_sets(ids: np.ndarray, sizes: np.ndarray, flat: np.ndarray, hub: int,
     return np.concatenate(edges_a + none), np.concatenate(edges_b + none), np.array(apart, np.int64)
 
 
-def _chosen(frame: DataFrame, ids: DataFrame, column: str) -> DataFrame:
-    """The rows whose ``column`` is in ``ids``; a list of bounded size spares them the shuffle."""
-    few = ids.limit(SENT_IDS + 1).count() <= SENT_IDS
-    return frame.join(F.broadcast(ids) if few else ids, column, "left_semi")
-
-
 def join_similar(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text", width: int = WIDTH,
                  percent: int = PERCENT) -> DataFrame:
     """Groups of documents linked by a Jaccard similarity of at least ``percent`` / 100.
@@ -143,12 +136,12 @@ def join_similar(documents: DataFrame, id_column: str = "doc_id", text_column: s
 
     counted = F.col("shingle") < counted_below
     rarest_first = F.struct(~counted, F.when(counted, F.col("n")), F.col("shingle").alias("shingle"))
-    prefixes = (_chosen(reduced, sets.select("id"), "id").select("name", F.explode("leading").alias("shingle"))
+    prefixes = (reduced.join(small_side(sets.select("id")), "id", "left_semi").select("name", F.explode("leading").alias("shingle"))
                 .join(shared, "shingle").groupBy("name").agg(F.sort_array(F.collect_list(rarest_first)).alias("order"))
                 .join(sets, "name").select("name", "id", "size", F.slice("order", 1, F.col("needed"))["shingle"].alias("prefix")))
     prefixes = durable(prefixes.withColumn("group", F.xxhash64("size", "prefix")))
 
-    sent = _chosen(rows, prefixes.select("id"), "id")
+    sent = rows.join(small_side(prefixes.select("id")), "id", "left_semi")
 
     def whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

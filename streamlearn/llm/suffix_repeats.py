@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from streamlearn.llm.components import durable
+from streamlearn.llm.occurrences import later_copies, small_side, with_first
 from streamlearn.llm.spans import merged_spans
 from streamlearn.llm.textbytes import Block, byte_values, mix, text_blocks
 
@@ -24,8 +25,6 @@ LEAST_BYTES = 100
 ANCHOR_BYTES = 32
 #: A meeting holds about this many bytes of text; the anchors of a larger one are dealt to several.
 MEETING_BYTES = 2 << 20
-#: A list of up to this many document ids (8 bytes each) is sent to every task, not shuffled.
-SENT_IDS = 1_000_000
 _PLACE = np.uint64((1 << 24) - 1)
 _PACKED = 7
 
@@ -175,10 +174,6 @@ def _runs(inside: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return np.flatnonzero(edges == 1), np.flatnonzero(edges == -1)
 
 
-def _sent(ids: DataFrame) -> DataFrame:
-    return F.broadcast(ids) if ids.limit(SENT_IDS + 1).count() <= SENT_IDS else ids
-
-
 def _anchor_rows(texts: DataFrame, least: int) -> DataFrame:
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -192,32 +187,12 @@ def _anchor_rows(texts: DataFrame, least: int) -> DataFrame:
 
 
 def _shared(found: DataFrame) -> DataFrame:
-    """Anchors that occur more than once; they meet at the document that has the first occurrence.
-
-    Rows arrive in order of anchor and document, so each task only has to remember the row before.
-    """
+    """Anchors that occur more than once; they meet at the document that has the first occurrence."""
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, host = None, 0  # the last row so far, and the document that its anchor meets at
-        for batch in batches:
-            rows = np.column_stack([batch.column(i).to_numpy() for i in range(3)])
-            if held is not None:
-                rows = np.concatenate((held, rows))
-            if not len(rows):
-                continue
-            same = np.append(False, rows[1:, 0] == rows[:-1, 0])
-            hosts = rows[np.maximum.accumulate(np.where(same, 0, np.arange(len(rows)))), 1]
-            if held is not None:
-                hosts[:np.argmin(np.append(same[1:], False)) + 1] = host
-            again = same | np.append(same[1:], False)
-            if held is not None:
-                again[0] |= known
-            held, host, known = rows[-1:], hosts[-1], bool(same[-1]) or (len(rows) == 1 and bool(again[0]))
-            again[-1] = False
-            rows, hosts = rows[again], hosts[again]
-            yield pa.RecordBatch.from_arrays([pa.array(hosts), *[pa.array(rows[:, i].copy()) for i in range(3)]], names=["host", "anchor", "id", "at"])
-        if held is not None and known:
-            yield pa.RecordBatch.from_arrays([pa.array([host], pa.int64()), *[pa.array(held[:, i].copy()) for i in range(3)]],
-                                             names=["host", "anchor", "id", "at"])
+        for rows, firsts, places in with_first(batches):
+            again = np.concatenate((firsts[places == 1], rows[places > 0]))  # the first one comes with the second
+            hosts = np.concatenate((firsts[places == 1], firsts[places > 0]))[:, 1]
+            yield pa.RecordBatch.from_arrays([pa.array(hosts), *[pa.array(again[:, i].copy()) for i in range(3)]], names=["host", "anchor", "id", "at"])
 
     return found.repartition("anchor").sortWithinPartitions("anchor", "id", "at").mapInArrow(keep, "host long, anchor long, id long, at long")
 
@@ -231,10 +206,8 @@ def repeated_spans(documents: DataFrame, id_column: str = "doc_id", text_column:
     """
     rows = documents.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).cast("string").alias("text"))
     rows = rows.where(F.octet_length("text") >= least)
-    named = rows.select("id", F.md5(F.encode("text", "UTF-8")).alias("digest"), F.octet_length("text").alias("size"))
-    firsts = named.groupBy("digest").agg(F.min("id").alias("first"), F.count("*").alias("n")).where("n > 1")
-    copies = durable(named.join(firsts, "digest").where("id <> first").select("id", "size"))
-    texts = rows.join(_sent(copies.select("id")), "id", "left_anti")
+    copies = durable(later_copies(rows))
+    texts = rows.join(small_side(copies.select("id")), "id", "left_anti")
 
     shared = durable(_shared(_anchor_rows(texts, least)))
     reach = 2 * (least - ANCHOR_BYTES)
@@ -269,7 +242,7 @@ def repeated_spans(documents: DataFrame, id_column: str = "doc_id", text_column:
                         out, size = ([], [], [], [], []), 0
             yield _pieces(out)
 
-    wanted = texts.join(_sent(visits.select("id")), "id", "left_semi").join(visits, "id").select("id", "text", "visits")
+    wanted = texts.join(small_side(visits.select("id")), "id", "left_semi").join(visits, "id").select("id", "text", "visits")
     pieces = wanted.mapInArrow(cut, "host long, part int, id long, start long, piece binary")
 
     def compare(table: pa.Table) -> pa.Table:
@@ -283,7 +256,7 @@ def repeated_spans(documents: DataFrame, id_column: str = "doc_id", text_column:
                          "end": np.concatenate([r[1] for r in runs]) + shift})
 
     found = pieces.groupBy("host", "part").applyInArrow(compare, "id long, start long, end long")
-    whole = copies.select("id", F.lit(0).cast("long").alias("start"), F.col("size").cast("long").alias("end"))
+    whole = copies.select("id", F.lit(0).cast("long").alias("start"), F.col("size").alias("end"))
     return merged_spans(found.union(whole), "id").withColumnRenamed("id", id_column)
 
 
@@ -296,7 +269,7 @@ def document_repeats(spark: SparkSession, tables: str) -> DataFrame:
     """What is left of every document once each string of 100 bytes is kept only where it starts first."""
     documents = spark.read.parquet(f"{tables}/documents.parquet").select("doc_id", "text")
     spans = durable(repeated_spans(documents))
-    ids = _sent(spans.select("doc_id"))
+    ids = small_side(spans.select("doc_id"))
     cut = documents.join(ids, "doc_id", "left_semi").join(spans, "doc_id")
     untouched = documents.join(ids, "doc_id", "left_anti").withColumn("spans", F.lit(None).cast(spans.schema["spans"].dataType))
     raw = F.encode(F.coalesce("text", F.lit("")), "UTF-8")
