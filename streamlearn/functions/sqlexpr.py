@@ -32,9 +32,9 @@ def element(array_col: str, j: int) -> str:
 
 
 def squared_distance(array_col: str, center: list[float] | tuple[float, ...]) -> str:
-    """sum_j (x[j] - c[j])^2 with each difference computed once."""
-    terms = [f"pow({element(array_col, j)} - {dbl(c)}, 2)" for j, c in enumerate(center)]
-    return " + ".join(terms)
+    """sum_j (x[j] - c[j])^2 as products, which are cheaper than powers."""
+    away = [f"({element(array_col, j)} - {dbl(c)})" for j, c in enumerate(center)]
+    return " + ".join(f"{d} * {d}" for d in away)
 
 
 def dot_plus(array_col: str, weights, bias: float, zero_times_neg_inf_is_zero: bool = True) -> str:

@@ -11,16 +11,44 @@ from __future__ import annotations
 
 from pyspark import keyword_only
 from pyspark.ml import Estimator, Model
+from pyspark.ml.functions import vector_to_array
+from pyspark.ml.linalg import VectorUDT
 from pyspark.ml.param import Param, Params, TypeConverters
 from pyspark.ml.param.shared import (HasFeaturesCol, HasLabelCol, HasPredictionCol,
                                      HasProbabilityCol, HasRawPredictionCol, HasThresholds)
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ..functions.sqlexpr import finite_vector
 from . import kmeans as km
 from . import naive_bayes as nb
 
 
+def feature_array(dataset: DataFrame, column: str) -> Column:
+    """The features as ``array<double>``: Spark ML vectors are converted, arrays stay."""
+    if isinstance(dataset.schema[column].dataType, VectorUDT):
+        return vector_to_array(F.col(column))
+    return F.col(column).cast("array<double>")
+
+
+def checked_features(dataset: DataFrame, column: str, size: int | None, allow_negative: bool) -> tuple[DataFrame, int]:
+    """(dataset with ``features_checked``, vector length); reading a row with an unusable vector fails.
+
+    Usable vectors have ``size`` elements (by default as many as the first row's),
+    none NULL, NaN or infinite, nor negative unless allowed.
+    """
+    rows = dataset.withColumn("features_checked", feature_array(dataset, column))
+    if size is None:
+        first = rows.select(F.size("features_checked").alias("d")).where("d > 0").first()
+        if first is None:
+            raise ValueError("cannot fit: the input has no rows with features")
+        size = int(first["d"])
+    usable = F.expr(finite_vector("features_checked", size, allow_negative))
+    kinds = "finite" if allow_negative else "finite, non-negative"
+    failure = F.raise_error(F.lit(f"every row needs {size} {kinds} features in column {column}"))
+    return rows.withColumn("features_checked", F.when(usable, F.col("features_checked")).otherwise(failure)), size
+
+
 class _NaiveBayesParams(HasFeaturesCol, HasLabelCol, HasPredictionCol, HasProbabilityCol,
                         HasRawPredictionCol, HasThresholds):
     smoothing = Param(Params._dummy(), "smoothing", "additive smoothing, >= 0",
@@ -42,7 +70,7 @@ class _NaiveBayesParams(HasFeaturesCol, HasLabelCol, HasPredictionCol, HasProbab
 
 
 class StreamingNaiveBayes(Estimator, _NaiveBayesParams):
-    """Multinomial Naive Bayes estimator over ``array<double>`` count vectors."""
+    """Multinomial Naive Bayes estimator over count vectors: Spark ML vectors or ``array<double>``."""
 
     @keyword_only
     def __init__(self, *, smoothing: float = 1.0, numFeatures: int | None = None,
@@ -58,14 +86,9 @@ class StreamingNaiveBayes(Estimator, _NaiveBayesParams):
 
     def _fit(self, dataset: DataFrame) -> "StreamingNaiveBayesModel":
         d = self.getOrDefault(self.numFeatures) if self.isDefined(self.numFeatures) else None
-        x = self.getFeaturesCol()
-        if d is None:
-            first = dataset.select(F.size(x).alias("d")).where(F.col("d") > 0).limit(1).collect()
-            if not first:
-                raise ValueError("cannot fit Naive Bayes: the input has no rows")
-            d = int(first[0]["d"])
-        points = dataset.select(F.col(self.getLabelCol()).cast("double").alias("label"),
-                                F.col(x).alias("features_dense"))
+        rows, d = checked_features(dataset, self.getFeaturesCol(), d, allow_negative=False)
+        points = rows.select(F.col(self.getLabelCol()).cast("double").alias("label"),
+                             F.col("features_checked").alias("features_dense"))
         stats = nb.class_stats(points, d)
         model = StreamingNaiveBayesModel(stats=stats, num_features=d)
         return self._copyValues(model)
@@ -107,11 +130,16 @@ class StreamingNaiveBayesModel(Model, _NaiveBayesParams):
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
         thresholds = self.getThresholds() if self.isDefined(self.thresholds) else None
-        out = nb.predict(dataset, self.params(), features_col=self.getFeaturesCol(),
-                         thresholds=thresholds, with_vectors=True)
-        return (out.withColumnRenamed("rawPrediction", self.getRawPredictionCol())
-                .withColumnRenamed("probability", self.getProbabilityCol())
-                .withColumnRenamed("prediction", self.getPredictionCol()))
+        made = {"rawPrediction": self.getRawPredictionCol(), "probability": self.getProbabilityCol(),
+                "prediction": self.getPredictionCol()}
+        taken = sorted(set(made.values()) & set(dataset.columns))
+        if taken:
+            raise ValueError(f"input already has columns named {taken}")
+        made |= {c: c for c in ("predicted_label", "max_probability") if c not in dataset.columns}
+        # The input travels as one struct, so that its own columns can have any name.
+        rows = dataset.select(F.struct("*").alias("_row"), feature_array(dataset, self.getFeaturesCol()).alias("_features"))
+        out = nb.predict(rows, self.params(), features_col="_features", thresholds=thresholds, with_vectors=True)
+        return out.select("_row.*", *[F.col(name).alias(chosen) for name, chosen in made.items()])
 
 
 class _KMeansParams(HasFeaturesCol, HasPredictionCol):
@@ -156,7 +184,8 @@ class StreamingKMeans(Estimator, _KMeansParams):
 
     def _fit(self, dataset: DataFrame) -> "StreamingKMeansModel":
         start = self.initial_centers
-        updated = km.step(start, dataset.select(F.col(self.getFeaturesCol()).alias("features")))
+        rows, _ = checked_features(dataset, self.getFeaturesCol(), start.dim, allow_negative=True)
+        updated = km.step(start, rows.select(F.col("features_checked").alias("features")))
         return self._copyValues(StreamingKMeansModel(updated))
 
     def copy(self, extra=None) -> "StreamingKMeans":
@@ -182,5 +211,9 @@ class StreamingKMeansModel(Model, _KMeansParams):
         return that
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        return km.predict(dataset, self._centers, features_col=self.getFeaturesCol(),
-                          prediction_col=self.getPredictionCol())
+        name = self.getPredictionCol()
+        if name in dataset.columns:
+            raise ValueError(f"input already has a column named {name!r}")
+        rows = dataset.select(F.struct("*").alias("_row"), feature_array(dataset, self.getFeaturesCol()).alias("_features"))
+        return km.predict(rows, self._centers, features_col="_features", prediction_col="_cluster").select(
+            "_row.*", F.col("_cluster").alias(name))

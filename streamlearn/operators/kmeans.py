@@ -37,8 +37,6 @@ MAX_LITERAL_CELLS = 4096
 # Steps over models with at most this many (cluster x (dim + 1)) cells in total
 # aggregate to a single row instead of grouping by (model, cluster).
 MAX_GLOBAL_AGG_CELLS = 1024
-# Centres are shipped to every task; refuse models that would not fit comfortably.
-MAX_BROADCAST_CELLS = 50_000_000
 
 STATE_SCHEMA = T.StructType([
     T.StructField("cluster", T.IntegerType(), False),
@@ -108,8 +106,7 @@ class Centers:
     def from_df(cls, df: DataFrame, cluster_col: str = "cluster", center_col: str = "center",
                 weight_col: str = "weight") -> "Centers":
         """Collect a (cluster, center, weight) table; it is model-sized (k rows)."""
-        rows = (df.select(cluster_col, center_col, weight_col).orderBy(cluster_col)
-                .limit(MAX_BROADCAST_CELLS + 1).collect())
+        rows = df.select(cluster_col, center_col, weight_col).orderBy(cluster_col).collect()
         if not rows:
             raise ValueError("no centres: the k-means state is empty")
         ids = [r[0] for r in rows]
@@ -169,8 +166,6 @@ def assign(df: DataFrame, centers: Centers, *, features_col: str = "features",
     are computed once into an array column, and the minimum and its first
     position are read from it.
     """
-    if centers.k * centers.dim > MAX_BROADCAST_CELLS:
-        raise ValueError(f"{centers.k} x {centers.dim} centres exceed the broadcast limit")
     if _fits_literals(centers):
         with_d = df.withColumn("_dists", distance_array(features_col, centers))
         idx, best = nearest_in_array(F.col("_dists"))
@@ -187,7 +182,7 @@ def _assign_vectorised(df: DataFrame, centers: Centers, features_col: str,
                        cluster_col: str, distance_col: str) -> DataFrame:
     """Assignment for models too large for literal expressions.
 
-    The centres are broadcast once (their size is checked by the caller) and
+    The centres are broadcast once, so they have to fit in an executor's memory, and
     each Arrow batch of rows is assigned with numpy, one centre at a time, so
     memory stays at rows x dim per batch.  Ties keep the lowest index.
     """
@@ -277,25 +272,25 @@ def _step_global(models: Sequence[Centers], pts: DataFrame, dim: int) -> tuple[l
     return out, (row["_b_min"], row["_b"])
 
 
-def step_with_max(centers: Centers, batch: DataFrame, batch_of: Column,
-                  features_col: str = "features") -> tuple[Centers, int | None]:
-    """Step over a micro-batch, one step per logical batch, in ascending order.
+def step_with_range(centers: Centers, batch: DataFrame, batch_of: Column,
+                    features_col: str = "features") -> tuple[Centers, tuple[int | None, int | None]]:
+    """Step over rows taken as one batch; also their smallest and largest logical batch."""
+    models, span = _step([centers], batch, features_col, batch_of)
+    return models[0], span
 
-    Returns the model and the largest ``batch_of`` among the points used.  A
-    micro-batch normally holds one logical batch, which the first pass
-    confirms (smallest = largest batch value); if it holds several (a
-    catch-up trigger), that pass is discarded and each batch is stepped in
-    turn against the centres left by the one before.
+
+def carried_over(base: Centers, stepped: Centers, current: Centers) -> Centers:
+    """Add to ``current`` the points that moved ``base`` to ``stepped``.
+
+    For a batch that arrives in parts: each part is assigned against the centres
+    from before the batch, and all of them move the centres together.
     """
-    models, (lo, hi) = _step([centers], batch, features_col, batch_of)
-    if lo is None or lo == hi:
-        return models[0], hi
-    keys = sorted(r[0] for r in batch.select(batch_of.alias("_b")).where(
-        F.expr(finite_vector(features_col, centers.dim))).distinct().collect())
-    current = centers
-    for b in keys:
-        current = _step([current], batch.where(batch_of == F.lit(b)), features_col, batch_of)[0][0]
-    return current, hi
+    counts, sums = {}, {}
+    for i, (w0, w1) in enumerate(zip(base.weights, stepped.weights)):
+        if w1 > w0:
+            counts[i] = w1 - w0
+            sums[i] = [w1 * b - w0 * a for a, b in zip(base.centers[i], stepped.centers[i])]
+    return current.updated(counts, sums)
 
 
 def step_many(models: Sequence[Centers], batch: DataFrame,
@@ -322,8 +317,8 @@ def _step(models: Sequence[Centers], batch: DataFrame, features_col: str,
            .where(F.expr(finite_vector("_x", dim))))
     if any(not _fits_literals(m) for m in models):
         if len(models) > 1:
-            raise ValueError("stepping several large models at once is not supported; "
-                             "step them one by one")
+            parts = [_step([m], batch, features_col, batch_of) for m in models]
+            return [part[0][0] for part in parts], parts[0][1]
         tagged = (_assign_vectorised(pts, models[0], "_x", "_cluster", "_d")
                   .select("_x", "_b", F.lit(0).alias("_model"), "_cluster"))
     elif sum(m.k for m in models) * (dim + 1) <= MAX_GLOBAL_AGG_CELLS:

@@ -9,8 +9,9 @@ from the statistics on demand, so smoothing can change without retraining.
 
 Scoring turns a model into literal expressions when it is small (the usual
 case: classes x features in the hundreds), which keeps scoring inside
-whole-stage code generation with no join at all.  Larger models are scored
-by an equi-join on the feature position instead.
+whole-stage code generation with no join at all.  Larger models are sent to
+the executors once and score Arrow batches as matrix products, so any model
+that fits in an executor's memory scores rows in the same way.
 """
 
 from __future__ import annotations
@@ -18,6 +19,8 @@ from __future__ import annotations
 from dataclasses import dataclass
 from typing import Sequence
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -26,7 +29,7 @@ from ..functions.sqlexpr import dot_plus, quote_ident
 INF = float("inf")
 
 # A literal model holds one term per class and feature; above this many the
-# generated code grows past what Spark compiles well and the join path is used.
+# generated code grows past what Spark compiles well and batches are scored as matrices.
 MAX_LITERAL_CELLS = 4096
 
 STATS_COLUMNS = ("label", "pos", "n_rows", "feature_sum")
@@ -141,44 +144,36 @@ class NaiveBayesParams:
     @classmethod
     def from_model(cls, model: DataFrame) -> "NaiveBayesParams":
         """Collect a model table; it has one row per class, so it is model-sized."""
-        rows = model.select(*MODEL_COLUMNS).orderBy("class_idx").limit(MAX_LITERAL_CELLS + 1).collect()
+        rows = model.select(*MODEL_COLUMNS).orderBy("class_idx").collect()
         if not rows:
             raise ValueError("the Naive Bayes model is empty: no usable training row has been seen")
-        d = len(rows[0]["log_theta"])
-        if not cls.fits_in_literals(len(rows), d):
-            raise ValueError(f"model of {len(rows)} classes x {d} features is too large for "
-                             "literal scoring; use score_by_join")
         return cls(tuple(r["label"] for r in rows), tuple(r["log_prior"] for r in rows),
                    tuple(tuple(r["log_theta"]) for r in rows))
 
     # Expressions -------------------------------------------------------
-    def raw_columns(self, x: Column) -> list[Column]:
+    def raw_array(self, features_col: str) -> Column:
         """Joint log score of each class: log_prior[c] + sum_j log_theta[c,j] * x[j]."""
-        cols = []
-        for prior, theta in zip(self.log_prior, self.log_theta):
-            total = F.lit(float(prior))
-            for j, t in enumerate(theta):
-                xj = F.get(x, j)
-                if t == -INF:
-                    # An unseen feature under zero smoothing: a zero count adds nothing.
-                    term = F.when(xj == 0, F.lit(0.0)).otherwise(xj * F.lit(-INF))
-                elif t == 0.0:
-                    continue
-                else:
-                    term = xj * F.lit(float(t))
-                total = total + term
-            cols.append(total)
-        return cols
-
-    def raw_array(self, x: Column | str) -> Column:
-        """Array of raw scores, built as one literal SQL expression."""
-        if isinstance(x, str):
-            return F.expr("array(" + ", ".join(
-                dot_plus(x, theta, prior) for prior, theta in zip(self.log_prior, self.log_theta)) + ")")
-        return F.array(*self.raw_columns(x))
+        if self.fits_in_literals(self.num_classes, self.num_features):
+            return F.expr("array(" + ", ".join(dot_plus(features_col, theta, prior)
+                                               for prior, theta in zip(self.log_prior, self.log_theta)) + ")")
+        prior, theta = np.array(self.log_prior), np.array(self.log_theta).T
+        unseen = np.isneginf(theta)  # under zero smoothing; a zero count of such a feature adds nothing
+        known = np.where(unseen, 0.0, theta)
+
+        @F.pandas_udf("array<double>")
+        def score(vectors: pd.Series) -> pd.Series:
+            if not len(vectors):
+                return pd.Series([], dtype=object)
+            x = np.stack(vectors.to_numpy())
+            raw = prior + x @ known
+            if unseen.any():
+                raw[(x != 0).astype(float) @ unseen > 0] = -INF
+            return pd.Series(list(raw))
+
+        return score(F.col(features_col))
 
     def label_of(self, idx: Column) -> Column:
-        return F.get(F.array(*[F.lit(float(v)) for v in self.labels]), idx)
+        return F.get(F.expr("array(" + ", ".join(f"{float(v)!r}D" for v in self.labels) + ")"), idx)
 
     def prediction_from(self, raw: Column, prob: Column | None = None,
                         thresholds: Sequence[float] | None = None) -> Column:
@@ -240,45 +235,6 @@ def predict(df: DataFrame, params: NaiveBayesParams, *, features_col: str = "fea
     return out.drop("_raw", "_prob")
 
 
-def score_by_join(df: DataFrame, model: DataFrame, *, id_col: str,
-                  features_col: str = "features") -> DataFrame:
-    """Raw scores for models too large for literals: an equi-join on feature position.
-
-    Each row is exploded to its (pos, value) pairs and joined to the model's
-    (class, pos, log_theta) table, then summed per (row, class).  With many
-    features the join key spreads evenly, and Spark broadcasts the model side
-    when its measured size allows.
-    """
-    theta = model.select("class_idx", F.posexplode("log_theta").alias("pos", "theta"))
-    prior = model.select("class_idx", "log_prior")
-    cells = df.select(id_col, F.posexplode(features_col).alias("pos", "x"))
-    term = F.when(F.col("x") == 0, F.lit(0.0)).otherwise(F.col("x") * F.col("theta"))
-    dots = (cells.join(theta, "pos")
-            .groupBy(id_col, "class_idx")
-            .agg(F.sum(term).alias("_dot")))
-    return (dots.join(prior, "class_idx")
-            .select(id_col, "class_idx", (F.col("log_prior") + F.col("_dot")).alias("raw_score")))
-
-
-def probabilities_long(raw_long: DataFrame, id_col: str) -> DataFrame:
-    """Add ``probability`` to long-form raw scores: softmax per row id, shifted by its maximum."""
-    w = Window.partitionBy(id_col)
-    shifted = raw_long.withColumn("_e", F.exp(F.col("raw_score") - F.max("raw_score").over(w)))
-    return shifted.withColumn("probability", F.col("_e") / F.sum("_e").over(w)).drop("_e")
-
-
-def predict_long(prob_long: DataFrame, model: DataFrame, id_col: str) -> DataFrame:
-    """Best class per row id from long-form scores (lowest index on ties), with its label."""
-    w = Window.partitionBy(id_col).orderBy(F.col("raw_score").desc(), F.col("class_idx"))
-    best = prob_long.withColumn("_r", F.row_number().over(w)).where("_r = 1")
-    labels = model.select("class_idx", F.col("label").alias("predicted_label"))
-    return (best.join(F.broadcast(labels), "class_idx")
-            .select(id_col, F.col("class_idx").alias("prediction"), "predicted_label",
-                    F.col("probability").alias("max_probability")))
-
-
-# --------------------------------------------------- models carried per row
-
 def raw_scores_unrolled(x_col: str, priors_col: str, thetas_col: str, max_classes: int,
                         num_features: int) -> Column:
     """Raw scores from per-row model arrays, written out term by term.

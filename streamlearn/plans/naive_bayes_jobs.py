@@ -80,45 +80,21 @@ def nb_model_shape_job(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.lit(float(model.getSmoothing())).alias("smoothing"))
 
 
-def _full_model(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, nb.NaiveBayesParams | None]:
-    """The model fitted on all usable rows, and its literal form when it is small enough.
-
-    The model table is materialised once (it is model-sized) so that sizing it
-    and scoring with it do not refit.
-    """
-    model = write_then_read(fit_model(usable_points(training_rows(spark, tables_dir))).model_table,
-                            fresh_dir(spark, "nb-model"))
-    shape = model.agg(F.count(F.lit(1)).alias("c"), F.max(F.size("log_theta")).alias("d")).first()
-    if shape["c"] and nb.NaiveBayesParams.fits_in_literals(shape["c"], shape["d"]):
-        return model, nb.NaiveBayesParams.from_model(model)
-    return model, None
+def _full_model(spark: SparkSession, tables_dir: str) -> nb.NaiveBayesParams:
+    """The model fitted on all usable rows."""
+    return fit_model(usable_points(training_rows(spark, tables_dir))).params()
 
 
 def nb_raw_scores_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    model, params = _full_model(spark, tables_dir)
-    requests = scoring_rows(spark, tables_dir)
-    if params is None:
-        return nb.score_by_join(requests, model, id_col="request_id")
-    return nb.raw_scores(requests, params, id_cols=["request_id"])
+    return nb.raw_scores(scoring_rows(spark, tables_dir), _full_model(spark, tables_dir), id_cols=["request_id"])
 
 
 def nb_probabilities_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    model, params = _full_model(spark, tables_dir)
-    requests = scoring_rows(spark, tables_dir)
-    if params is None:
-        return nb.probabilities_long(nb.score_by_join(requests, model, id_col="request_id"),
-                                     "request_id").drop("raw_score")
-    return nb.probabilities(requests, params, id_cols=["request_id"])
+    return nb.probabilities(scoring_rows(spark, tables_dir), _full_model(spark, tables_dir), id_cols=["request_id"])
 
 
 def nb_predict_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    model, params = _full_model(spark, tables_dir)
-    requests = scoring_rows(spark, tables_dir)
-    if params is None:
-        probs = nb.probabilities_long(nb.score_by_join(requests, model, id_col="request_id"),
-                                      "request_id")
-        return nb.predict_long(probs, model, "request_id")
-    return nb.predict(requests, params).select(
+    return nb.predict(scoring_rows(spark, tables_dir), _full_model(spark, tables_dir)).select(
         "request_id", "prediction", "predicted_label", "max_probability")
 
 
@@ -158,14 +134,13 @@ def nb_smoothing_sweep_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     per_a: dict[float, list] = {}
     for r in sorted(models, key=lambda r: (r["smoothing"], r["class_idx"])):
         per_a.setdefault(r["smoothing"], []).append(r)
-    x = F.col("features_dense")
     hits = []
     for a in SWEEP_SMOOTHING:
         rows = per_a[a]
         params = nb.NaiveBayesParams(tuple(r["label"] for r in rows),
                                      tuple(r["log_prior"] for r in rows),
                                      tuple(tuple(r["log_theta"]) for r in rows))
-        pred = params.label_of(params.prediction_from(params.raw_array(x)))
+        pred = params.label_of(params.prediction_from(params.raw_array("features_dense")))
         hits.append(F.sum((pred == F.col("label")).cast("long")).alias(f"_hit{len(hits)}"))
     totals = test.agg(F.count(F.lit(1)).alias("n_test"), *hits)
     per_value = F.array(*[F.struct(F.lit(a).alias("smoothing"), F.col(f"_hit{i}").alias("n_correct"))

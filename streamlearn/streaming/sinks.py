@@ -87,8 +87,8 @@ class SmallResultSink(EpochFolderSink):
 
     The batch is reduced by ``transform`` to a result bounded by the number
     of keys (for example one count per feed), which is collected and written
-    as one JSON file per batch id with no further Spark job.  ``max_rows``
-    guards the bound.
+    as one JSON file per batch id with no further Spark job.  A result of
+    more than ``max_rows`` rows is written by Spark instead, in the same format.
     """
 
     def __init__(self, spark: SparkSession, root: str,
@@ -101,9 +101,11 @@ class SmallResultSink(EpochFolderSink):
         done = f"{self.path(epoch)}/_SUCCESS"
         if self.fs.exists(done):
             return
-        rows = self.transform(batch, epoch).limit(self.max_rows + 1).collect()
+        result = self.transform(batch, epoch)
+        rows = result.limit(self.max_rows + 1).collect()
         if len(rows) > self.max_rows:
-            raise RuntimeError(f"per-batch result exceeds {self.max_rows} rows; use EpochFolderSink")
+            result.write.mode("overwrite").json(self.path(epoch))
+            return
         names = self.schema.fieldNames()
         text = "\n".join(json.dumps(dict(zip(names, r))) for r in rows)
         self.fs.mkdirs(self.path(epoch))
@@ -123,19 +125,31 @@ class LiveTable:
     and the view is re-pointed at it, so a reader of the view always sees one
     trigger's whole table.  Unlike Spark's memory sink, the table lives in
     the shared file system rather than in driver memory, so it can grow
-    with the data.
+    with the data.  After a restart the view shows the last table committed,
+    new data or not.  Of the versions written in a run, the last ``KEPT_VERSIONS``
+    stay, for readers that are still at one.
     """
 
+    KEPT_VERSIONS = 10
+
     def __init__(self, spark: SparkSession, root: str, base_name: str) -> None:
         self.spark = spark
         self.store = SnapshotStore(spark, root)
         self.name = f"{base_name}_{uuid.uuid4().hex[:8]}"
+        self._written: list[int] = []
 
     def publish(self, batch: DataFrame, epoch: int, stream_id: str = "live") -> None:
-        if self.store.applied(stream_id, epoch):
-            return
-        m = self.store.commit(batch, batch=epoch, stream_id=stream_id, epoch=epoch, rows=-1)
-        self.spark.read.parquet(self.store.data_path(m.version)).createOrReplaceTempView(self.name)
+        if not self.store.applied(stream_id, epoch):
+            m = self.store.commit(batch, batch=epoch, stream_id=stream_id, epoch=epoch, rows=-1)
+            self._written.append(m.version)
+        self._show_latest()
+        while len(self._written) > self.KEPT_VERSIONS:
+            self.store.drop(self._written.pop(0))
+
+    def _show_latest(self) -> None:
+        latest = self.store.latest()
+        if latest is not None:
+            self.store.read(latest.version).createOrReplaceTempView(self.name)
 
     def start(self, aggregate: DataFrame, checkpoint: str, *, available_now: bool = True,
               state_partitions: int | None = None) -> StreamingQuery:
@@ -146,6 +160,7 @@ class LiveTable:
         checkpoint is first used, so it is set for this query's start only,
         rather than inherited from whatever the session's shuffle setting is.
         """
+        self._show_latest()
         writer = (aggregate.writeStream.outputMode("complete")
                   .foreachBatch(lambda df, epoch: self.publish(df, epoch))
                   .option("checkpointLocation", checkpoint)

@@ -4,7 +4,7 @@ Layout under a model's root folder::
 
     state/v=00000007/part-*.parquet   the state table of version 7
     manifests/00000007.json           written after the data; makes v7 visible
-    _writer.lock                      held by the one stream that may write
+    _writer.lock                      names the one stream that may write, and when it last did
 
 A version exists only once its manifest exists, and the manifest is written
 (to a temporary name, then renamed) after Spark has committed the data, so a
@@ -25,6 +25,7 @@ import json
 import time
 import uuid
 from dataclasses import dataclass, field
+from functools import reduce
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -32,6 +33,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
+# A writer that has committed nothing for so long is taken for dead by other streams.
+LEASE_SECONDS = 6 * 3600
+
+
 class HadoopFS:
     """Small helpers over ``org.apache.hadoop.fs.FileSystem`` for one root."""
 
@@ -188,33 +193,38 @@ class SnapshotStore:
                 self.data_path(m.version))
         return self.spark.read.parquet(self.data_path(m.version))
 
+    def newest_per_batch(self) -> list[int]:
+        """The last version of every logical batch; a batch can take several versions."""
+        newest: dict[int, int] = {}
+        for m in self.manifests():
+            if m.batch is not None:
+                newest[m.batch] = max(m.version, newest.get(m.batch, -1))
+        return sorted(newest.values())
+
     def history(self, versions: list[int] | None = None) -> DataFrame:
         """Committed versions as one table with ``version`` and ``batch_seq`` columns.
 
-        Reads the partitioned state folder once (only the folders of
-        ``versions`` when given); uncommitted folders are dropped by an inner
-        join with the (small) manifest table.
+        Versions written in different formats (a backfill and a stream, say)
+        are read each in its own; folders that were never committed are not read.
         """
-        ms = self.manifests()
-        if versions is not None:
-            wanted = set(versions)
-            ms = [m for m in ms if m.version in wanted]
+        ms = [self.manifest(v) for v in (self.versions() if versions is None else sorted(set(versions)))]
         if not ms:
             raise RuntimeError(f"no model state has been committed under {self.root}")
         index = self.spark.createDataFrame([(m.version, m.batch) for m in ms],
                                            "version int, batch_seq int")
-        last = ms[-1]
-        reader = self.spark.read.option("basePath", f"{self.root}/state")
-        paths = [self.data_path(m.version) for m in ms] if versions is not None else [f"{self.root}/state"]
-        if versions is None:
-            reader = self.spark.read
-        if last.meta.get("format") == "json":
-            schema = T.StructType.fromJson(json.loads(last.meta["schema"]))
-            schema = schema.add("v", T.IntegerType())
-            data = reader.schema(schema).json(paths)
-        else:
-            data = reader.parquet(*paths)
-        data = data.withColumnRenamed("v", "version")
+        by_format: dict[str | None, list[str]] = {}
+        for m in ms:
+            json_schema = m.meta.get("schema") if m.meta.get("format") == "json" else None
+            by_format.setdefault(json_schema, []).append(self.data_path(m.version))
+        parts = []
+        for json_schema, paths in by_format.items():
+            reader = self.spark.read.option("basePath", f"{self.root}/state")
+            if json_schema is None:
+                parts.append(reader.parquet(*paths))
+            else:
+                schema = T.StructType.fromJson(json.loads(json_schema)).add("v", T.IntegerType())
+                parts.append(reader.schema(schema).json(paths))
+        data = reduce(DataFrame.unionByName, parts).withColumnRenamed("v", "version")
         return data.join(F.broadcast(index), "version")
 
     # Ledger ----------------------------------------------------------------
@@ -223,21 +233,43 @@ class SnapshotStore:
         m = self.latest()
         return m is not None and m.streams.get(stream_id, -1) >= epoch
 
+    def applied_until(self, stream_id: str, epoch: int) -> int | None:
+        """Last logical batch committed from a micro-batch that was cut short, if it was this one."""
+        m = self.latest()
+        open_epoch, batch = (m.meta.get("open", {}).get(stream_id) or [None, None]) if m else [None, None]
+        return batch if open_epoch == epoch else None
+
     # Writing ---------------------------------------------------------------
-    def acquire(self, owner: str) -> None:
-        """Become the single writer; fails if another live writer holds the lock."""
+    def acquire(self, stream: str, lease_seconds: float = LEASE_SECONDS) -> None:
+        """Become the single writer; fails while another stream holds the model.
+
+        A stream that crashed takes its own lock back when it restarts. The lock
+        of another one lapses ``lease_seconds`` after its last commit.
+        """
         lock = f"{self.root}/_writer.lock"
         self.fs.mkdirs(self.root)
-        if not self.fs.create_exclusive(lock, json.dumps({"owner": owner, "since": time.time()})):
-            held = self.fs.read_text(lock)
-            raise RuntimeError(f"model under {self.root} is already being trained by {held}")
-        self._owner = owner
+        mine = json.dumps({"stream": stream, "renewed": time.time()})
+        if not self.fs.create_exclusive(lock, mine):
+            held = json.loads(self.fs.read_text(lock) or "{}")
+            if held.get("stream") != stream and time.time() - held.get("renewed", 0) < lease_seconds:
+                raise RuntimeError(f"model under {self.root} is already being trained by {held['stream']}")
+            self.fs.write_text(lock, mine)
+        self._owner = stream
+
+    def _renew(self) -> None:
+        if self._owner is not None:
+            self.fs.write_text(f"{self.root}/_writer.lock", json.dumps({"stream": self._owner, "renewed": time.time()}))
 
     def release(self) -> None:
         if self._owner is not None:
             self.fs.delete(f"{self.root}/_writer.lock")
             self._owner = None
 
+    def drop(self, version: int) -> None:
+        """Remove a version that the caller has written; its manifest goes first."""
+        self.fs.delete(self._manifest_path(version))
+        self.fs.delete(self.data_path(version), recursive=True)
+
     def commit(self, state: DataFrame, *, batch: int | None, stream_id: str | None = None,
                epoch: int | None = None, meta: dict[str, Any] | None = None,
                rows: int | None = None) -> Manifest:
@@ -261,32 +293,41 @@ class SnapshotStore:
         self.fs.write_text(tmp, m.to_json())
         if not self.fs.rename(tmp, self._manifest_path(version)):
             raise RuntimeError(f"could not commit version {version} under {self.root}")
+        self._renew()
         return m
 
     def commit_rows(self, rows: list[tuple], schema: T.StructType, *, batch: int | None,
-                    stream_id: str | None = None, epoch: int | None = None) -> Manifest:
+                    stream_id: str | None = None, epoch: int | None = None, more: bool = False) -> Manifest:
         """Commit a model-sized state held on the driver, written as one JSON file.
 
+        With ``more``, further batches of the same micro-batch follow: the ledger
+        then notes how far it was applied, and not yet that it was.
+
         No Spark job is needed for a state of a few hundred rows; readers
         get it back through Spark's JSON reader with the recorded schema.
         """
         prev = self.latest()
         version = 0 if prev is None else prev.version + 1
         streams = dict(prev.streams) if prev else {}
+        meta: dict[str, Any] = {"format": "json", "schema": schema.json()}
         if stream_id is not None and epoch is not None:
-            streams[stream_id] = epoch
+            if more:
+                meta["open"] = {stream_id: [epoch, batch]}
+            else:
+                streams[stream_id] = epoch
         path = self.data_path(version)
         names = schema.fieldNames()
         lines = [json.dumps(dict(zip(names, r)), allow_nan=True) for r in rows]
         self.fs.mkdirs(path)
         self.fs.write_text(f"{path}/part-00000.json", "\n".join(lines) + ("\n" if lines else ""))
         self.fs.write_text(f"{path}/_SUCCESS", "")
-        m = Manifest(version, batch, len(rows), streams, {"format": "json", "schema": schema.json()})
+        m = Manifest(version, batch, len(rows), streams, meta)
         tmp = f"{self.root}/manifests/_tmp-{uuid.uuid4().hex}"
         self.fs.mkdirs(f"{self.root}/manifests")
         self.fs.write_text(tmp, m.to_json())
         if not self.fs.rename(tmp, self._manifest_path(version)):
             raise RuntimeError(f"could not commit version {version} under {self.root}")
+        self._renew()
         return m
 
     def commit_many(self, states: DataFrame, batches: list[int], *, version_col: str = "version",

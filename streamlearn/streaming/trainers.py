@@ -16,15 +16,15 @@ folder and by the query name, so one model has one writer at a time.
 
 from __future__ import annotations
 
-import uuid
-from typing import Callable
+from collections.abc import Iterator
+from typing import Any, Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from ..functions.sqlexpr import quote_ident
+from ..functions.sqlexpr import finite_vector, quote_ident
 from ..operators import kmeans as km
 from ..operators import naive_bayes as nb
 from .snapshots import Manifest, SnapshotStore
@@ -47,37 +47,52 @@ class StreamTrainer:
         self.rejects = rejects
         self.batch_of = batch_of if batch_of is not None else F.col("batch_seq")
         self.quarantine_root = quarantine_root or f"{model_root.rstrip('/')}/quarantine"
-        self._pending = None
+        self._cache: tuple[int, Any] | None = None
 
     # To be provided by each model ------------------------------------------
-    def update(self, usable: DataFrame, prev: Manifest | None) -> tuple[list[tuple], int | None]:
-        """New state rows from the previous version and a batch's usable rows.
+    def updates(self, usable: DataFrame, prev: Manifest | None, after: int | None) -> Iterator[tuple[Any, int]]:
+        """(model, batch) for every logical batch of a micro-batch, in ascending order.
 
-        Returns the rows of the new (model-sized) state and the largest
-        logical batch among the usable rows, or None when there were none.
+        Each model is the one before it, at first that of ``prev``, with the batch
+        folded in.  Batches up to ``after`` were committed before a crash.
         """
         raise NotImplementedError
 
+    def model_at(self, manifest: Manifest | None) -> Any:
+        """The model of a committed version, or an empty one."""
+        raise NotImplementedError
+
+    def state_rows(self, model: Any) -> list[tuple]:
+        """The (model-sized) state table of a model."""
+        raise NotImplementedError
+
     def check_ready(self) -> None:
         """Raise if training may not start (for example, no initial state)."""
 
-    def committed(self, manifest: Manifest) -> None:
-        """Hook called after a version is committed."""
-
     # The foreachBatch body ---------------------------------------------------
     def apply_batch(self, batch: DataFrame, epoch: int, stream_id: str) -> Manifest | None:
-        """Fold one micro-batch into the model, unless the ledger shows it was applied."""
+        """Fold one micro-batch into the model, unless the ledger shows it was applied.
+
+        Every logical batch in it becomes a version of its own.
+        """
         if self.store.applied(stream_id, epoch):
             return None
-        state, batch_no = self.update(self.prepare(batch), self.store.latest())
-        if batch_no is None:
+        prev = self.store.latest()
+        made = self.updates(self.prepare(batch), prev, self.store.applied_until(stream_id, epoch))
+        current = next(made, None)
+        if current is None:
             # No usable row: the state stays as it was, unless the batch was empty.
             batch_no = batch.agg(F.max(self.batch_of)).first()[0]
             if batch_no is None:
                 return None
-        m = self.store.commit_rows(state, self.state_schema, batch=batch_no,
-                                   stream_id=stream_id, epoch=epoch)
-        self.committed(m)
+            current = (self.model_at(prev), batch_no)
+        while current is not None:
+            following = next(made, None)
+            model, batch_no = current
+            m = self.store.commit_rows(self.state_rows(model), self.state_schema, batch=batch_no,
+                                       stream_id=stream_id, epoch=epoch, more=following is not None)
+            self._cache = (m.version, model)
+            current = following
         return m
 
     def start(self, stream: DataFrame, checkpoint: str, *, stream_id: str | None = None,
@@ -90,7 +105,7 @@ class StreamTrainer:
         """
         self.check_ready()
         sid = stream_id or checkpoint
-        self.store.acquire(owner=f"{sid}#{uuid.uuid4().hex[:8]}")
+        self.store.acquire(sid)
         queries = []
         try:
             writer = (stream.writeStream
@@ -144,42 +159,37 @@ class NaiveBayesTrainer(StreamTrainer):
         super().__init__(spark, model_root, prepare, **kwargs)
         self.num_features = num_features
         self.smoothing = smoothing
-        self._cache: tuple[int, dict] | None = None
 
-    def _stats_of(self, version: int) -> dict:
-        """{label: (n_rows, [sums])} of a committed version; model-sized."""
-        if self._cache is not None and self._cache[0] == version:
+    def model_at(self, manifest: Manifest | None) -> dict:
+        """{label: (n_rows, [sums])} of a committed version."""
+        if manifest is None:
+            return {}
+        if self._cache is not None and self._cache[0] == manifest.version:
             return self._cache[1]
         out: dict = {}
-        for r in self.store.read(version).collect():
+        for r in self.store.read(manifest.version).collect():
             n, sums = out.get(r["label"], (r["n_rows"], [0.0] * self.num_features))
             sums[r["pos"] - 1] = r["feature_sum"]
             out[r["label"]] = (n, sums)
-        self._cache = (version, out)
         return out
 
-    def update(self, usable: DataFrame, prev: Manifest | None):
+    def state_rows(self, model: dict) -> list[tuple]:
+        return [(float(lab), j + 1, int(n), float(v)) for lab, (n, sums) in sorted(model.items())
+                for j, v in enumerate(sums)]
+
+    def updates(self, usable: DataFrame, prev: Manifest | None, after: int | None) -> Iterator[tuple[dict, int]]:
         x = quote_ident("features_dense")
         sums = "array(" + ", ".join(f"sum(get({x}, {j}))" for j in range(self.num_features)) + ")"
-        rows = (usable.groupBy("label")
-                .agg(F.count(F.lit(1)).alias("n"), F.max(self.batch_of).alias("b"),
-                     F.expr(sums).alias("s"))
-                .collect())
-        merged = {k: (n, list(v)) for k, (n, v) in (self._stats_of(prev.version) if prev else {}).items()}
-        batch_no = None
-        for r in rows:
-            n0, s0 = merged.get(r["label"], (0, [0.0] * self.num_features))
-            merged[r["label"]] = (n0 + r["n"], [a + float(b) for a, b in zip(s0, r["s"])])
-            batch_no = r["b"] if batch_no is None else max(batch_no, r["b"])
-        self._pending = merged
-        state = [(float(lab), j + 1, int(n), float(v)) for lab, (n, sums_) in sorted(merged.items())
-                 for j, v in enumerate(sums_)]
-        return state, batch_no
-
-    def committed(self, manifest: Manifest) -> None:
-        if self._pending is not None:
-            self._cache = (manifest.version, self._pending)
-            self._pending = None
+        rows = (usable.groupBy(self.batch_of.alias("b"), "label")
+                .agg(F.count(F.lit(1)).alias("n"), F.expr(sums).alias("s")).collect())
+        model = self.model_at(prev)
+        for batch_no in sorted({r["b"] for r in rows if after is None or r["b"] > after}):
+            model = dict(model)
+            for r in rows:
+                if r["b"] == batch_no:
+                    n0, s0 = model.get(r["label"], (0, [0.0] * self.num_features))
+                    model[r["label"]] = (n0 + r["n"], [a + float(b) for a, b in zip(s0, r["s"])])
+            yield model, batch_no
 
     def model(self, version: int | None = None) -> DataFrame:
         return nb.model_from_stats(self.store.read(version), self.smoothing)
@@ -214,11 +224,7 @@ class NaiveBayesTrainer(StreamTrainer):
         Versions that share a logical batch (several files of one batch) are
         reduced to the newest one.
         """
-        latest_per_batch: dict[int, int] = {}
-        for m in self.store.manifests():
-            if m.batch is not None:
-                latest_per_batch[m.batch] = max(m.version, latest_per_batch.get(m.batch, -1))
-        hist = self.store.history(versions=sorted(latest_per_batch.values()))
+        hist = self.store.history(self.store.newest_per_batch())
         return nb.model_from_stats(hist, self.smoothing, group_cols=["version", "batch_seq"]) \
             .drop("version")
 
@@ -232,7 +238,6 @@ class KMeansTrainer(StreamTrainer):
                  features_col: str = "features", **kwargs) -> None:
         super().__init__(spark, model_root, prepare, **kwargs)
         self.features_col = features_col
-        self._cache: tuple[int, km.Centers] | None = None
 
     def initialize(self, start: km.Centers) -> Manifest:
         """Write a validated start as version 0; training refuses to run without it."""
@@ -249,21 +254,39 @@ class KMeansTrainer(StreamTrainer):
 
     def centers(self, version: int | None = None) -> km.Centers:
         m = self.store.require_latest() if version is None else self.store.manifest(version)
-        if self._cache is not None and self._cache[0] == m.version:
-            return self._cache[1]
-        c = km.Centers.from_df(self.store.read(m.version))
-        self._cache = (m.version, c)
-        return c
+        return self.model_at(m)
 
-    def update(self, usable: DataFrame, prev: Manifest | None):
-        if prev is None:
+    def model_at(self, manifest: Manifest | None) -> km.Centers:
+        if manifest is None:
             raise RuntimeError("k-means state is not initialised")
-        new, batch_no = km.step_with_max(self.centers(prev.version), usable, self.batch_of,
-                                         features_col=self.features_col)
-        self._pending = new
-        return new.to_rows(), batch_no
-
-    def committed(self, manifest: Manifest) -> None:
-        if self._pending is not None:
-            self._cache = (manifest.version, self._pending)
-            self._pending = None
+        if self._cache is not None and self._cache[0] == manifest.version:
+            return self._cache[1]
+        return km.Centers.from_df(self.store.read(manifest.version))
+
+    def state_rows(self, model: km.Centers) -> list[tuple]:
+        return model.to_rows()
+
+    def _before(self, manifest: Manifest, batch_no: int) -> km.Centers:
+        """The centres as they stood before a batch, of which parts may be committed already."""
+        while manifest.batch == batch_no and manifest.version > 0:
+            manifest = self.store.manifest(manifest.version - 1)
+        return self.model_at(manifest)
+
+    def updates(self, usable: DataFrame, prev: Manifest | None, after: int | None) -> Iterator[tuple[km.Centers, int]]:
+        current = self.model_at(prev)
+        if after is not None:
+            usable = usable.where(self.batch_of > after)
+        # A micro-batch mostly has one batch, so the first pass takes it for one, and for a new one.
+        stepped, (low, high) = km.step_with_range(current, usable, self.batch_of, self.features_col)
+        if low is None:
+            return
+        if low == high and low != prev.batch:
+            yield stepped, low
+            return
+        points = usable.where(F.expr(finite_vector(self.features_col, current.dim)))
+        for batch_no in sorted(r[0] for r in points.select(self.batch_of.alias("b")).distinct().collect()):
+            base = self._before(prev, batch_no) if batch_no == prev.batch else current
+            rows = usable.where(self.batch_of == F.lit(batch_no))
+            stepped, _ = km.step_with_range(base, rows, self.batch_of, self.features_col)
+            current = stepped if base is current else km.carried_over(base, stepped, current)
+            yield current, batch_no

@@ -79,18 +79,19 @@ def test_cumulative_stats_match_prefix_fits(spark, points):
     assert cum.where("batch_seq = 1").count() == 9
 
 
-def test_join_scoring_matches_literal_scoring(spark, points):
-    model = nb.model_from_stats(nb.class_stats(points, 3))
-    params = nb.NaiveBayesParams.from_model(model)
+def test_matrix_scoring_matches_literal_scoring(spark, points, monkeypatch):
     probes = spark.createDataFrame([(1, [1.0, 1.0, 1.0]), (2, [0.0, 3.0, 0.0])],
                                    "id int, features array<double>")
-    literal = {(r.id, r.class_idx): r.raw_score
-               for r in nb.raw_scores(probes, params, id_cols=["id"]).collect()}
-    joined = {(r.id, r.class_idx): r.raw_score
-              for r in nb.score_by_join(probes, model, id_col="id").collect()}
-    assert joined.keys() == literal.keys()
-    assert all(joined[k] == pytest.approx(literal[k]) for k in literal)
-
+    for smoothing in (1.0, 0.0):
+        params = nb.NaiveBayesParams.from_model(nb.model_from_stats(nb.class_stats(points, 3), smoothing))
+        monkeypatch.setattr(nb, "MAX_LITERAL_CELLS", 4096)
+        literal = {(r.id, r.class_idx): r.raw_score
+                   for r in nb.raw_scores(probes, params, id_cols=["id"]).collect()}
+        monkeypatch.setattr(nb, "MAX_LITERAL_CELLS", 0)
+        matrix = {(r.id, r.class_idx): r.raw_score
+                  for r in nb.raw_scores(probes, params, id_cols=["id"]).collect()}
+        assert matrix.keys() == literal.keys()
+        assert all(matrix[k] == pytest.approx(literal[k]) for k in literal)
 
 
 def test_large_model_path_matches_literal_path(spark, tiny, monkeypatch):
@@ -106,3 +107,28 @@ def test_large_model_path_matches_literal_path(spark, tiny, monkeypatch):
         assert joined[k].max_probability == pytest.approx(r.max_probability, abs=1e-12)
     assert jprobs.keys() == probs.keys()
     assert all(jprobs[k] == pytest.approx(probs[k], abs=1e-12) for k in probs)
+
+
+def test_every_scoring_job_takes_large_models(spark, tiny, monkeypatch):
+    from streamlearn.plans import naive_bayes_jobs as jobs
+    for job in (jobs.nb_predict_thresholds_job, jobs.nb_holdout_confusion_job, jobs.nb_smoothing_sweep_job):
+        monkeypatch.setattr(nb, "MAX_LITERAL_CELLS", 4096)
+        literal = sorted(map(tuple, job(spark, tiny).collect()))
+        monkeypatch.setattr(nb, "MAX_LITERAL_CELLS", 0)
+        assert sorted(map(tuple, job(spark, tiny).collect())) == literal
+
+
+def test_estimator_takes_assembled_vectors_and_keeps_columns(spark):
+    from pyspark.ml.feature import VectorAssembler
+    rows = spark.createDataFrame([(0.0, 3.0, 0.0, "x"), (0.0, 2.0, 1.0, "y"), (1.0, 0.0, 4.0, "z")],
+                                 "label double, a double, b double, prediction string")
+    rows = VectorAssembler(inputCols=["a", "b"], outputCol="features").transform(rows)
+    out = StreamingNaiveBayes(predictionCol="guess").fit(rows).transform(rows).collect()
+    assert [(r.prediction, r.guess) for r in out] == [("x", 0), ("y", 0), ("z", 1)]
+
+
+@pytest.mark.parametrize("bad", [None, [1.0], [1.0, 2.0, 3.0], [1.0, None], [1.0, float("nan")], [1.0, float("inf")], [1.0, -1.0]])
+def test_estimator_refuses_unusable_vectors(spark, bad):
+    rows = spark.createDataFrame([(0.0, [1.0, 2.0]), (1.0, bad)], "label double, features array<double>")
+    with pytest.raises(Exception, match="every row needs 2 finite"):
+        StreamingNaiveBayes(numFeatures=2).fit(rows).model_table.collect()

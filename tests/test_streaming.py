@@ -10,6 +10,7 @@ from streamlearn.plans.common import NUM_FEATURES, training_rejects, training_ro
 from streamlearn.session import fresh_dir
 from streamlearn.sources.landing import read_batch_stream
 from streamlearn.sources.tables import LABELED_COUNTS, POINTS
+from streamlearn.streaming.sinks import LiveTable
 from streamlearn.streaming.trainers import KMeansTrainer, NaiveBayesTrainer
 
 
@@ -77,14 +78,88 @@ def test_kmeans_needs_a_start(spark, tiny):
     assert sum(trainer.centers().weights) == pytest.approx(2.0 + n)
 
 
+KM_ROWS = [(0, [1.0, 0.0]), (0, [5.0, 0.0]), (0, [9.0, 3.0]), (1, [2.0, 4.0]), (1, [11.0, 0.0])]
+
+
+def km_trainer(spark, name):
+    trainer = KMeansTrainer(spark, fresh_dir(spark, name), lambda b: b)
+    trainer.initialize(km.Centers.from_lists([[0, 0], [10, 0], [100, 100]], [1, 1, 1]))
+    return trainer
+
+
 def test_kmeans_steps_each_batch_of_a_catch_up_trigger(spark):
-    start = km.Centers.from_lists([[0, 0], [10, 0], [100, 100]], [1, 1, 1])
-    rows = [(0, [1.0, 0.0]), (0, [5.0, 0.0]), (0, [9.0, 3.0]), (1, [2.0, 4.0]), (1, [11.0, 0.0])]
-    both = spark.createDataFrame(rows, "batch_seq int, features array<double>")
-    model, last = km.step_with_max(start, both, F.col("batch_seq"))
-    assert last == 1
+    trainer = km_trainer(spark, "test-km-catch-up")
+    trainer.apply_batch(spark.createDataFrame(KM_ROWS, "batch_seq int, features array<double>"), 0, "s")
+    model = trainer.centers()
     assert model.centers == ((2.0, 1.0), (10.0, 1.0), (100.0, 100.0))
     assert model.weights == (4.0, 3.0, 1.0)
+    assert [m.batch for m in trainer.store.manifests()] == [None, 0, 1]
+
+
+def test_kmeans_batch_in_several_parts_is_one_step(spark):
+    trainer = km_trainer(spark, "test-km-parts")
+    for epoch, part in enumerate([KM_ROWS[:1], KM_ROWS[1:2], KM_ROWS[2:4], KM_ROWS[4:]]):
+        trainer.apply_batch(spark.createDataFrame(part, "batch_seq int, features array<double>"), epoch, "s")
+    model = trainer.centers()
+    for got, expected in zip(model.centers, ((2.0, 1.0), (10.0, 1.0), (100.0, 100.0))):
+        assert got == pytest.approx(expected)
+    assert model.weights == (4.0, 3.0, 1.0)
+
+
+def test_catch_up_trigger_cut_short_is_finished_once(spark, tiny):
+    rows = training_rows(spark, tiny).where("batch_seq < 3")
+    whole, broken = (nb_trainer(spark, fresh_dir(spark, f"test-nb-{n}")) for n in ("whole", "broken"))
+    whole.apply_batch(rows, 0, "s")
+    assert [m.batch for m in whole.store.manifests()] == [0, 1, 2]
+
+    commit, left = broken.store.commit_rows, [2]
+
+    def crash(*args, **kwargs):
+        if not left[0]:
+            raise OSError("made up for the test: the driver dies here")
+        left[0] -= 1
+        return commit(*args, **kwargs)
+
+    broken.store.commit_rows = crash
+    with pytest.raises(OSError):
+        broken.apply_batch(rows, 0, "s")
+    restarted = nb_trainer(spark, broken.store.root)
+    restarted.apply_batch(rows, 0, "s")
+    assert [m.batch for m in restarted.store.manifests()] == [0, 1, 2]
+    assert model_rows(restarted.model()) == model_rows(whole.model())
+    assert restarted.apply_batch(rows, 0, "s") is None
+
+
+def test_history_reads_backfilled_and_streamed_versions(spark, tiny):
+    rows = training_rows(spark, tiny)
+    trainer = nb_trainer(spark, fresh_dir(spark, "test-mixed"))
+    trainer.backfill(usable_points(rows.where("batch_seq < 2")))
+    trainer.apply_batch(rows.where("batch_seq = 2"), 0, "s")
+    history = trainer.model_history()
+    for batch in range(3):
+        fitted = nb.model_from_stats(nb.class_stats(usable_points(rows.where(F.col("batch_seq") <= batch)), NUM_FEATURES))
+        assert model_rows(history.where(F.col("batch_seq") == batch)) == model_rows(fitted)
+
+
+def test_crashed_stream_takes_its_lock_back(spark):
+    root = fresh_dir(spark, "test-lease")
+    nb_trainer(spark, root).store.acquire("mine")
+    nb_trainer(spark, root).store.acquire("mine")
+    with pytest.raises(RuntimeError):
+        nb_trainer(spark, root).store.acquire("other")
+    nb_trainer(spark, root).store.acquire("other", lease_seconds=0)
+
+
+def test_live_table_is_readable_after_a_restart(spark):
+    root = fresh_dir(spark, "test-live")
+    first = LiveTable(spark, root, "counts")
+    for epoch in range(LiveTable.KEPT_VERSIONS + 3):
+        first.publish(spark.range(epoch + 1), epoch)
+    assert len(first.store.versions()) == LiveTable.KEPT_VERSIONS
+    last = LiveTable.KEPT_VERSIONS + 2
+    again = LiveTable(spark, root, "counts")
+    again.publish(spark.range(99), last)  # a replay
+    assert spark.table(again.name).count() == last + 1
 
 
 def test_kmeans_stream_equals_backfill(spark, tiny):
