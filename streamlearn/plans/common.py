@@ -35,9 +35,9 @@ def scoring_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return req.where(vector_qualifies("features", NUM_FEATURES, allow_negative=False))
 
 
-def qualifying_points(spark: SparkSession, tables_dir: str) -> DataFrame:
+def qualifying_points(spark: SparkSession, tables_dir: str, table: str = "points") -> DataFrame:
     """Clustering points whose vector has the model dimension and only finite values."""
-    pts = read_table(spark, tables_dir, "points")
+    pts = read_table(spark, tables_dir, table)
     return pts.where(vector_qualifies("features", POINT_DIM, allow_negative=True))
 
 

@@ -38,8 +38,9 @@ def warm_start(spark: SparkSession, tables_dir: str) -> km.Centers:
 
 
 def train_by_batch(points: DataFrame, starts: list[km.Centers], *, batch_col: str = "batch_seq",
-                   until: int | None = None) -> tuple[list[int], list[list[km.Centers]]]:
-    """Step every start model once per batch, in ascending batch order.
+                   until: int | None = None,
+                   descending: bool = False) -> tuple[list[int], list[list[km.Centers]]]:
+    """Step every start model once per batch, in ascending (or descending) batch order.
 
     Returns the batches and, for each batch, the models after it.  Only the
     per-batch (model, cluster) aggregates reach the driver.
@@ -47,7 +48,7 @@ def train_by_batch(points: DataFrame, starts: list[km.Centers], *, batch_col: st
     pts = points if until is None else points.where(F.col(batch_col) <= until)
     pts, persisted = persist_if_small(pts.select(batch_col, "features"))
     try:
-        batches = sorted(r[0] for r in pts.select(batch_col).distinct().collect())
+        batches = sorted((r[0] for r in pts.select(batch_col).distinct().collect()), reverse=descending)
         history: list[list[km.Centers]] = []
         current = list(starts)
         for b in batches:
@@ -246,6 +247,27 @@ def kmeans_multi_start_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return out.withColumn("rank", F.row_number().over(rank).cast("int"))
 
 
+def kmeans_random_start_job(spark: SparkSession, tables_dir: str, k: int = 6, weight: float = 0.01, seed: int = 42) -> DataFrame:
+    """Train from ``k`` seeded standard-normal centres; the start depends on nothing but the seed."""
+    start = km.Centers.random(k, POINT_DIM, weight, seed)
+    _, history = train_by_batch(qualifying_points(spark, tables_dir), [start])
+    final = history[-1][0] if history else start
+    rows = [(i, list(a), list(b), w) for i, (a, b, w) in enumerate(zip(start.centers, final.centers, final.weights))]
+    return spark.createDataFrame(rows, "cluster int, start_center array<double>, center array<double>, weight double")
+
+
+def kmeans_order_sensitivity_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Train on drifting points by ascending and by descending batch, and measure how far the centres differ."""
+    start = warm_start(spark, tables_dir)
+    points = qualifying_points(spark, tables_dir, "drift_points")
+    runs = [train_by_batch(points, [start], descending=down)[1] for down in (False, True)]
+    up, down = (history[-1][0] if history else start for history in runs)
+    rows = [(i, list(a), v, list(b), w, sum((x - y) ** 2 for x, y in zip(a, b)))
+            for i, (a, v, b, w) in enumerate(zip(up.centers, up.weights, down.centers, down.weights))]
+    return spark.createDataFrame(rows, "cluster int, center_ascending array<double>, weight_ascending double, "
+                                       "center_descending array<double>, weight_descending double, sq_distance double")
+
+
 # ------------------------------------------------------------------ streams
 
 def _prepare_points(batch: DataFrame) -> DataFrame:

@@ -15,9 +15,11 @@ from pyspark.sql import functions as F
 from ..functions.vectors import vector_qualifies
 from ..operators import naive_bayes as nb
 from ..operators import token_counts as tc
+from ..operators.labeled import labeled_points
 from ..session import fresh_dir
 from ..sources.landing import land_by_batch, read_batch_stream
 from ..sources.tables import LABELED_COUNTS, SCORE_REQUESTS, read_table
+from ..streaming.scoring import score_with_newest
 from ..streaming.sinks import (EpochFolderSink, LiveTable, SmallResultSink, foreach_batch_sink,
                                run_to_end)
 from ..streaming.snapshots import SnapshotStore
@@ -120,26 +122,11 @@ def nb_score_latest_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     run = fresh_dir(spark, "nb-score-latest")
     trainer = _nb_trainer(spark, f"{run}/model")
     trainer.backfill(usable_points(training_rows(spark, tables_dir)))
-    store = trainer.store
     src = landed(spark, tables_dir, "score_requests", run)
 
     def score(batch: DataFrame, epoch: int) -> DataFrame:
-        req = batch.where(vector_qualifies("features", NUM_FEATURES, allow_negative=False))
-        batches = [r[0] for r in req.select("batch_seq").distinct().collect()]
-        pick = sorted(store.as_of_batches(batches).items())
-        cols = ["request_id", "batch_seq", "prediction", "predicted_label"]
-        if not pick:
-            return req.select("request_id", "batch_seq", F.lit(None).cast("int").alias("prediction"),
-                              F.lit(None).cast("double").alias("predicted_label"))
-        chosen = spark.createDataFrame(pick, "batch_seq int, version int")
-        stats = store.history(versions=sorted({v for _, v in pick}))
-        models = nb.models_as_arrays(nb.model_from_stats(stats, 1.0, group_cols=["version"]), ["version"])
-        per_batch = chosen.join(models, "version").drop("version")
-        joined = req.join(F.broadcast(per_batch), "batch_seq", "left")
-        n_classes = max(r[0] for r in per_batch.select(F.size("labels")).collect())
-        raw = nb.raw_scores_unrolled("features", "priors", "thetas", n_classes, NUM_FEATURES)
-        out = joined.withColumn("prediction", nb.first_argmax_array(raw))
-        return out.withColumn("predicted_label", F.get(F.col("labels"), F.col("prediction"))).select(*cols)
+        requests = batch.where(vector_qualifies("features", NUM_FEATURES, allow_negative=False))
+        return score_with_newest(requests, trainer.store, NUM_FEATURES).select("request_id", "batch_seq", "prediction", "predicted_label")
 
     sink = EpochFolderSink(spark, f"{run}/out", transform=score)
     run_to_end(foreach_batch_sink(read_batch_stream(spark, src, SCORE_REQUESTS, files_per_trigger=8),
@@ -148,6 +135,57 @@ def nb_score_latest_job(spark: SparkSession, tables_dir: str) -> DataFrame:
                               "predicted_label")
 
 
+def nb_fill_labels_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Propose a label for every unlabelled row of the stream, from the newest model as of its batch.
+
+    Proposed labels never train.  Deliveries of the same record at the same time count once.
+    """
+    run = fresh_dir(spark, "nb-fill")
+    trainer = _nb_trainer(spark, f"{run}/model")
+    trainer.backfill(usable_points(training_rows(spark, tables_dir)))
+    src = landed(spark, tables_dir, "labeled_counts", run, where="label IS NULL")
+    keep = ("row_id", "arrived_at", "batch_seq")
+
+    def score(batch: DataFrame, epoch: int) -> DataFrame:
+        # The check of usable rows wants a label; any will do here.
+        usable = labeled_points(batch.withColumn("label", F.lit(0.0)), NUM_FEATURES, keep=keep)
+        scored = score_with_newest(usable, trainer.store, NUM_FEATURES, features_col="features_dense")
+        return scored.select(*keep, "predicted_label", F.col("max_probability").alias("probability"))
+
+    sink = EpochFolderSink(spark, f"{run}/out", transform=score)
+    run_to_end(foreach_batch_sink(read_batch_stream(spark, src, LABELED_COUNTS, files_per_trigger=8),
+                                  sink, f"{run}/checkpoint"))
+    found = sink.read("row_id long, arrived_at timestamp, batch_seq int, predicted_label double, probability double")
+    return found.dropDuplicates(["row_id", "arrived_at"])
+
+
+def nb_stream_restart_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stop training after batch 47, restart from the same checkpoint, and compare with a run without a stop.
+
+    The first run ends without giving up its hold on the model, as after a crash.
+    """
+    run = fresh_dir(spark, "nb-restart")
+    rows = read_table(spark, tables_dir, "labeled_counts")
+    src, checkpoint = f"{run}/landing", f"{run}/checkpoint"
+    for more, part in enumerate((rows.where(F.col("batch_seq") <= SNAPSHOT_BATCH), rows.where(F.col("batch_seq") > SNAPSHOT_BATCH))):
+        land_by_batch(part, src, more=bool(more))
+        stopped = _nb_trainer(spark, f"{run}/stopped")
+        for query in stopped.start(read_batch_stream(spark, src, LABELED_COUNTS), checkpoint):
+            run_to_end(query)
+    whole = _nb_trainer(spark, f"{run}/whole")
+    whole.run(read_batch_stream(spark, src, LABELED_COUNTS), f"{run}/checkpoint-whole")
+
+    def final(trainer: NaiveBayesTrainer) -> DataFrame:
+        counts = trainer.store.read().groupBy("label").agg(F.max("n_rows").alias("n_rows"))
+        return trainer.model().join(counts, "label")
+
+    other = final(whole).select("label", *[F.col(c).alias(f"whole_{c}") for c in ("n_rows", "log_prior", "log_theta")])
+    apart = F.exists(F.arrays_zip(F.col("log_theta").alias("a"), F.col("whole_log_theta").alias("b")), lambda t: F.abs(t["a"] - t["b"]) > 1e-9)
+    same = (F.col("n_rows") == F.col("whole_n_rows")) & (F.abs(F.col("log_prior") - F.col("whole_log_prior")) <= 1e-9) & ~apart
+    return (final(stopped).join(other, "label", "left")
+            .select("class_idx", "label", "n_rows", "log_prior", "log_theta", F.coalesce(same, F.lit(False)).alias("same_model")))
+
+
 def live_label_counts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Delivered rows per label, published whole under a unique name every trigger."""
     run = fresh_dir(spark, "live-labels")
@@ -164,7 +202,6 @@ def live_label_counts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _token_rows(rows: DataFrame) -> DataFrame:
     """Qualifying training rows as tokens: negatives allowed, values are categories."""
-    from ..operators.labeled import labeled_points
     pts = labeled_points(rows, NUM_FEATURES, keep=("row_id",), allow_negative=True)
     return tc.explode_tokens(pts, keep=("row_id",))
 

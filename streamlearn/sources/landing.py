@@ -34,15 +34,16 @@ def _order_files_by_mtime(spark: SparkSession, target: str, key_of_dir) -> int:
     return len(keyed)
 
 
-def land_by_batch(df: DataFrame, target: str, batch_col: str = "batch_seq") -> int:
+def land_by_batch(df: DataFrame, target: str, batch_col: str = "batch_seq", more: bool = False) -> int:
     """Write ``df`` as one Parquet file per batch under ``target/<batch_col>=<b>/``.
 
     Returns the number of files landed.  Each batch is written by one task
     (all its rows hash to one shuffle partition), which is the layout the
-    producers use: one landed file per batch.
+    producers use: one landed file per batch.  With ``more``, the folder may
+    have earlier batches already.
     """
     (df.repartition(batch_col)
-     .write.mode("error").partitionBy(batch_col).parquet(target))
+     .write.mode("append" if more else "error").partitionBy(batch_col).parquet(target))
 
     def batch_of(path: str) -> int:
         return int(path.split(f"{batch_col}=")[1].split("/")[0])

@@ -77,6 +77,7 @@ PROBES = T.StructType([
 SCHEMAS: dict[str, T.StructType] = {
     "labeled_counts": LABELED_COUNTS,
     "points": POINTS,
+    "drift_points": POINTS,
     "center_sets": CENTER_SETS,
     "csv_lines": CSV_LINES,
     "word_events": WORD_EVENTS,

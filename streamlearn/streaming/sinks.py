@@ -61,11 +61,13 @@ class EpochFolderSink:
         out.write.mode("overwrite").parquet(self.path(epoch))
 
     def read(self, schema=None) -> DataFrame:
-        """Everything written so far (with an ``epoch`` column)."""
+        """Everything written so far; with ``schema``, an empty table if that is nothing."""
         reader = self.spark.read
         if schema is not None:
             reader = reader.schema(schema)
         if not self.fs.exists(self.root):
+            if schema is not None:
+                return self.spark.createDataFrame([], schema)
             raise RuntimeError(f"nothing has been written under {self.root}")
         return reader.parquet(self.root)
 
