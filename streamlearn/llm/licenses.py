@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 WIDTH = 5
 CONTAINED = 0.8
 #: Bands are added until a match that barely counts is missed with at most this probability.
-MISSED = 0.01
+MISSED = 0.025
 
 #: Usual notices that put a work under a license.
 NOTICES = {
@@ -37,16 +37,17 @@ NOTICES = {
 }
 
 
-def shingle_hashes(text: Column) -> tuple[Column, Column]:
-    """Two steps to the hashes of all runs of five words: words from a text, and shingles from such words.
+def word_hashes(text: Column) -> Column:
+    """Hashed words of a text: runs of letters and digits in lower case."""
+    return F.transform(F.array_remove(F.split(F.lower(text), "[^0-9a-z\\x80-\\uFFFF]+"), ""), lambda word: F.xxhash64(word))
 
-    Words are runs of letters and digits in lower case.
-    """
-    words = F.transform(F.split(F.trim(F.regexp_replace(F.lower(text), "[^0-9a-z\\x80-\\uFFFF]+", " ")), " "), lambda w: F.xxhash64(w))
-    number = F.size("words") - WIDTH + 1
-    hashes = F.when(number > 0, F.transform(F.sequence(F.lit(1), number), lambda i: F.xxhash64(F.slice("words", i, WIDTH)))).otherwise(
-        F.array().cast("array<bigint>"))
-    return words, hashes
+
+def _under(function: int) -> Callable[[Column], Column]:
+    return lambda shingle: F.xxhash64(shingle, F.lit(function))
+
+
+def _both(left: Column, right: Column) -> Column:
+    return F.xxhash64(left, right)
 
 
 def _computed(frame: DataFrame, keep: list[str], **columns: Column) -> DataFrame:
@@ -59,6 +60,13 @@ def _computed(frame: DataFrame, keep: list[str], **columns: Column) -> DataFrame
     return frame.select(*keep, made).select(*keep, *[F.col(f"made.{name}").alias(name) for name in columns])
 
 
+def shingle_hashes(frame: DataFrame, keep: list[str], name: str) -> DataFrame:
+    """Replace a ``words`` column by the hashes of all runs of five words, joined from pairs; the last four are shorter."""
+    frame = _computed(frame, [*keep, "words"], pairs=F.zip_with("words", F.slice("words", 2, F.size("words")), _both))
+    fours = F.zip_with("pairs", F.slice("pairs", 3, F.size("words")), _both)
+    return _computed(frame, keep, **{name: F.zip_with(fours, F.slice("words", WIDTH, F.size("words")), _both)})
+
+
 def window_plan(size: int) -> tuple[int, int, int]:
     """Length and step of the windows for a template of ``size`` shingles, and the number of bands.
 
@@ -72,28 +80,23 @@ def window_plan(size: int) -> tuple[int, int, int]:
     return window, step, 1 if chance == 1 else math.ceil(math.log(MISSED) / math.log(1 - chance))
 
 
-def _band(shingles: list[Column], band: int) -> Column:
-    """Lowest hash for even bands and highest for odd ones, under hash function band / 2."""
-    return (F.array_max if band % 2 else F.array_min)(shingles[band // 2])
-
-
-def _under(function: int) -> Callable[[Column], Column]:
-    return lambda shingle: F.xxhash64(shingle, F.lit(function))
+def _band(band: int, cut: Callable[[Column], Column]) -> Column:
+    """Even bands are the lowest hash, odd ones the highest; two bands share a hash function."""
+    return (F.array_max if band % 2 else F.array_min)(cut(F.col(f"hash{band // 2}")))
 
 
-def _retrieved(templates: list[Row], functions: int) -> Column:
-    """Windows of a document that have a band in common with one of some templates of equal length."""
+def _agrees(templates: list[Row]) -> Column:
+    """Whether the window from ``start`` has a band in common with one of some templates of equal length."""
     window, step, number = window_plan(len(templates[0]["shingles"]))
+    if window == 1:
+        return F.get("hash0", F.col("start")).isin([t["bands"][0] for t in templates])
+    hits = [_band(band, lambda hashes: F.slice(hashes, F.col("start") + 1, window)).isin([t["bands"][band] for t in templates]) for band in range(number)]
+    return (F.col("start") % step == 0) & reduce(operator.or_, hits)
 
-    def agrees(start: Column) -> Column:
-        cut = [F.slice(f"h{k}", start, window) for k in range(functions)]
-        hits = [_band(cut, band).isin([t["bands"][band] for t in templates]) for band in range(number)]
-        return F.coalesce(reduce(operator.or_, hits), F.lit(False))
 
-    last = F.greatest(F.size("h0") - window + 1, F.lit(1))  # a short text is one window, and the last one ends with the text
-    starts = F.filter(F.array_distinct(F.concat(F.sequence(F.lit(1), last, F.lit(step)), F.array(last))), agrees)
-    known = F.array(*[F.struct(F.lit(t["license"]).alias("license"), F.array(*[F.lit(x) for x in t["shingles"]]).alias("shingles")) for t in templates])
-    return F.transform(starts, lambda start: F.struct(start.alias("start"), F.lit(window).alias("window"), known.alias("templates")))
+def _known(templates: list[Row]) -> Column:
+    listed = [F.struct(F.lit(t["license"]).alias("license"), F.array(*[F.lit(x) for x in t["shingles"]]).alias("shingles")) for t in templates]
+    return F.struct(F.lit(window_plan(len(templates[0]["shingles"]))[0]).alias("window"), F.array(*listed).alias("templates"))
 
 
 def scan_licenses(documents: DataFrame, notices: Mapping[str, str] = NOTICES, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -105,31 +108,33 @@ def scan_licenses(documents: DataFrame, notices: Mapping[str, str] = NOTICES, id
     """
     spark = documents.sparkSession
     listed = F.create_map(*[F.lit(x) for item in notices.items() for x in item])
-    words, hashes = shingle_hashes(F.col("text"))
-    templates = (spark.range(1).select(F.explode(listed).alias("license", "text")).select("license", words.alias("words"))
-                 .select("license", F.array_distinct(hashes).alias("shingles")))
-    functions = max(-(-window_plan(len(r["shingles"]))[2] // 2) for r in templates.collect())
+    templates = spark.range(1).select(F.explode(listed).alias("license", "text"))
+    templates = shingle_hashes(_computed(templates, ["license"], words=word_hashes(F.col("text"))), ["license"], "all")
+    templates = templates.select("license", F.array_distinct(F.slice("all", 1, F.size("all") - WIDTH + 1)).alias("shingles"))
+    number = max(window_plan(len(r["shingles"]))[2] for r in templates.collect())
 
-    def hashed(column: str) -> list[Column]:
-        return [F.col(column) if k == 0 else F.transform(column, _under(k)) for k in range(functions)]
+    def functions(shingles: str) -> dict[str, Column]:
+        return {f"hash{k}": F.transform(shingles, _under(k)) if k else F.col(shingles) for k in range(-(-number // 2))}
 
-    bands = [_band(hashed("shingles"), band) for band in range(2 * functions)]
-    known = templates.select("license", "shingles", F.array(*bands).alias("bands")).collect()
+    templates = _computed(templates, ["license", "shingles"], **functions("shingles"))
+    known = templates.select("license", "shingles", F.array(*[_band(k, lambda hashes: hashes) for k in range(number)]).alias("bands")).collect()
+    by_size = [[t for t in known if len(t["shingles"]) == size] for size in sorted({len(t["shingles"]) for t in known})]
 
     rows = documents.select(F.monotonically_increasing_id().alias("row"), F.col(f"`{id_column}`").alias("id"),
                             F.col(f"`{text_column}`").cast("string").alias("text")).where("text IS NOT NULL")
-    rows = _computed(_computed(rows, ["row", "id"], words=words), ["row", "id"], h0=hashes)
-    rows = _computed(rows, ["row", "id", "h0"], **{f"h{k}": column for k, column in enumerate(hashed("h0")) if k})
-    sizes = sorted({len(t["shingles"]) for t in known})
-    found = [_retrieved([t for t in known if len(t["shingles"]) == size], functions) for size in sizes]
-    retrieved = _computed(rows, ["row", "id", "h0"], found=F.concat(*found)).where(F.size("found") > 0)
-    places = (retrieved.select("row", "id", "h0", F.explode("found").alias("at"))
-              .select("row", "id", "at.start", F.slice("h0", F.col("at.start"), F.col("at.window")).alias("window"), F.explode("at.templates").alias("template")))
+    rows = shingle_hashes(_computed(rows, ["row", "id"], words=word_hashes(F.col("text"))), ["row", "id"], "shingles")
+    rows = _computed(rows, ["row", "id"], **functions("shingles"))
+    # one row per window only inside generated code: those that retrieve nothing are never written
+    starts = F.sequence(F.lit(0), F.greatest(F.size("hash0") - 1, F.lit(0)))
+    retrieved = rows.select("*", F.explode(starts).alias("start")).where(reduce(operator.or_, [_agrees(own) for own in by_size]))
+    found = F.explode(F.array_compact(F.array(*[F.when(_agrees(own), _known(own)) for own in by_size])))
+    places = (retrieved.select("row", "id", "hash0", "start", found.alias("at"))
+              .select("row", "id", "start", F.slice("hash0", F.col("start") + 1, F.col("at.window")).alias("window"), F.explode("at.templates").alias("template")))
     common = F.array_intersect("window", "template.shingles")
     matching = F.filter(F.sequence(F.lit(0), F.size("window") - 1), lambda i: F.array_contains("template.shingles", F.get("window", i)))
     matches = (places.withColumn("contained", F.size(common) / F.size("template.shingles")).where(F.col("contained") >= CONTAINED)
-               .select("row", "id", "template.license", "contained", (F.col("start") - 1 + F.array_min(matching)).alias("first_word"),
-                       (F.col("start") - 1 + F.array_max(matching) + WIDTH - 1).alias("last_word")))
+               .select("row", "id", "template.license", "contained", (F.col("start") + F.array_min(matching)).alias("first_word"),
+                       (F.col("start") + F.array_max(matching) + WIDTH - 1).alias("last_word")))
     best = F.max(F.struct("contained", (-F.col("first_word")).alias("early"), "last_word")).alias("best")
     return matches.groupBy("row", "id", "license").agg(best).select(
         F.col("id").alias(id_column), "license", "best.contained", (-F.col("best.early")).alias("first_word"), "best.last_word")
