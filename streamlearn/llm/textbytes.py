@@ -52,7 +52,7 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(31))
 
 
-@lru_cache(maxsize=4)
+@lru_cache(maxsize=1)
 def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
     def of(base: np.uint64) -> np.ndarray:
         steps = np.full(size, base, np.uint64)
@@ -72,7 +72,7 @@ def byte_values(fold_case: bool = False) -> np.ndarray:
 
 def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, values: np.ndarray) -> np.ndarray:
     """64-bit hash of every ``data[start:end]``; equal bytes give equal hashes in any block."""
-    size = 1 << max(20, int(len(data)).bit_length())
+    size = 1 << max(21, len(data).bit_length())  # most blocks share one table
     up, down = _powers(size)
     sums = np.zeros(len(data) + 1, np.uint64)
     np.cumsum(values[data] * up[:len(data)], out=sums[1:])
