@@ -11,10 +11,9 @@ from pyspark.sql import functions as F
 
 # HyperLogLog++ relative standard deviation; 10% error is then about 5 sigma.
 APPROX_RSD = 0.02
-# Batches whose estimate is at most this are counted exactly instead: the
-# estimate is never off by this much near small counts, so every batch with
-# a small true count is caught.
-EXACT_BELOW = 1000
+# Batches whose estimate is at most this are counted exactly instead. With the
+# deviation above, that catches every batch with up to 100 distinct rows.
+EXACT_BELOW = 120
 
 
 def exact_distinct_per_batch(df: DataFrame, batch_col: str) -> DataFrame:

@@ -16,10 +16,6 @@ from pyspark.sql import functions as F
 
 COUNT_COLUMNS = ("label", "pos", "value", "count")
 
-# Largest count table joined to probes by broadcast; beyond it Spark shuffles
-# both sides on (pos, value), which spreads evenly with many values.
-MAX_BROADCAST_COUNT_ROWS = 5_000_000
-
 
 def explode_tokens(points: DataFrame, *, features_col: str = "features_dense",
                    keep: Sequence[str] = ()) -> DataFrame:
@@ -47,22 +43,15 @@ def probe_tokens(probes: DataFrame, *, id_col: str = "probe_id",
                     (F.col("_v") + F.lit(0.0)).alias("value")))
 
 
-def _maybe_broadcast(counts: DataFrame, known_rows: int | None) -> DataFrame:
-    if known_rows is not None and known_rows <= MAX_BROADCAST_COUNT_ROWS:
-        return F.broadcast(counts)
-    return counts
-
-
-def filter_by_probes(counts: DataFrame, probes: DataFrame, *, counts_rows: int | None = None,
-                     id_col: str = "probe_id") -> DataFrame:
+def filter_by_probes(counts: DataFrame, probes: DataFrame, *, id_col: str = "probe_id") -> DataFrame:
     """Count rows whose (pos, value) occurs in each probe: (probe_id, label, pos, value, count)."""
-    toks = probe_tokens(probes, id_col=id_col).distinct()
-    return (toks.join(_maybe_broadcast(counts, counts_rows), ["pos", "value"])
+    toks = probe_tokens(probes, id_col=id_col)
+    return (toks.join(counts, ["pos", "value"])
             .select(id_col, "label", "pos", "value", "count"))
 
 
 def lookup(counts: DataFrame, probes: DataFrame, labels: Sequence[float], *,
-           counts_rows: int | None = None, id_col: str = "probe_id") -> DataFrame:
+           id_col: str = "probe_id") -> DataFrame:
     """Label x position matrix of counts per probe, 0 where a value was never seen.
 
     ``labels`` are the labels of the count table (model-sized); every probe
@@ -72,5 +61,5 @@ def lookup(counts: DataFrame, probes: DataFrame, labels: Sequence[float], *,
     toks = probe_tokens(probes, id_col=id_col)
     grid = toks.select(id_col, "pos", "value",
                        F.explode(F.array(*[F.lit(float(v)) for v in labels])).alias("label"))
-    joined = grid.join(_maybe_broadcast(counts, counts_rows), ["label", "pos", "value"], "left")
+    joined = grid.join(counts, ["label", "pos", "value"], "left")
     return joined.select(id_col, "label", "pos", F.coalesce(F.col("count"), F.lit(0)).cast("long").alias("count"))

@@ -236,7 +236,7 @@ def score_by_batch_model(rows: DataFrame, batch_stats: DataFrame, *, include_cur
 def nb_prequential_accuracy_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Test, then train: each batch is scored by the model of all earlier batches."""
     pts = usable_points(training_rows(spark, tables_dir))
-    batch_stats = nb.class_stats(pts, NUM_FEATURES, group_cols=["batch_seq"])
+    batch_stats = write_then_read(nb.class_stats(pts, NUM_FEATURES, group_cols=["batch_seq"]), fresh_dir(spark, "batch-stats"))
     scored = score_by_batch_model(pts, batch_stats, include_current=False,
                                   features_col="features_dense", how="inner")
     return (scored.groupBy("batch_seq")

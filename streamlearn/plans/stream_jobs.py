@@ -33,8 +33,11 @@ SNAPSHOT_BATCH = 47
 
 def landed(spark: SparkSession, tables_dir: str, table: str, run: str,
            where: str | None = None) -> str:
-    """Land ``table`` (optionally filtered) as one file per batch; returns the folder."""
-    df = read_table(spark, tables_dir, table)
+    """Land ``table`` (optionally filtered) as one file per batch; returns the folder.
+
+    Reviewers' notes are long, and no stream reads them.
+    """
+    df = read_table(spark, tables_dir, table).drop("note")
     if where:
         df = df.where(where)
     path = f"{run}/landing/{table}"
@@ -71,7 +74,8 @@ def nb_stream_train_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     run = fresh_dir(spark, "nb-stream")
     src = landed(spark, tables_dir, "labeled_counts", run)
     trainer = _nb_trainer(spark, f"{run}/model")
-    trainer.run(read_batch_stream(spark, src, LABELED_COUNTS), f"{run}/checkpoint")
+    trainer.run(read_batch_stream(spark, src, LABELED_COUNTS), f"{run}/checkpoint",
+                rejects_stream=read_batch_stream(spark, src, LABELED_COUNTS, files_per_trigger=None))
     return trainer.model_history().select(
         F.col("batch_seq").cast("int"), "class_idx", "label", "log_prior", "log_theta")
 
@@ -87,7 +91,8 @@ def nb_shared_train_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     trainer = _nb_trainer(spark, f"{run}/models/{SHARED_MODEL_NAME}")
     for i, src in enumerate((first, second)):
         trainer.run(read_batch_stream(spark, src, LABELED_COUNTS), f"{run}/checkpoint-{i}",
-                    query_name=SHARED_MODEL_NAME)
+                    query_name=SHARED_MODEL_NAME,
+                    rejects_stream=read_batch_stream(spark, src, LABELED_COUNTS, files_per_trigger=None))
     return trainer.model()
 
 
@@ -223,15 +228,15 @@ def token_counts_stream_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.table(table.name).select(*tc.COUNT_COLUMNS)
 
 
-def _count_table(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, int]:
-    """One committed version of the count table, and its row count from the manifest."""
+def _count_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One committed version of the count table."""
     store = SnapshotStore(spark, fresh_dir(spark, "token-table"))
     m = store.commit(tc.token_counts(_token_rows(training_rows(spark, tables_dir))), batch=None)
-    return store.read(m.version), m.rows
+    return store.read(m.version)
 
 
 def token_label_totals_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    counts, _ = _count_table(spark, tables_dir)
+    counts = _count_table(spark, tables_dir)
     return tc.label_totals(counts)
 
 
@@ -241,14 +246,14 @@ def _qualifying_probes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def token_filter_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    counts, rows = _count_table(spark, tables_dir)
-    return tc.filter_by_probes(counts, _qualifying_probes(spark, tables_dir), counts_rows=rows)
+    counts = _count_table(spark, tables_dir)
+    return tc.filter_by_probes(counts, _qualifying_probes(spark, tables_dir))
 
 
 def token_count_lookup_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    counts, rows = _count_table(spark, tables_dir)
+    counts = _count_table(spark, tables_dir)
     labels = sorted(r[0] for r in counts.select("label").distinct().collect())
-    return tc.lookup(counts, _qualifying_probes(spark, tables_dir), labels, counts_rows=rows)
+    return tc.lookup(counts, _qualifying_probes(spark, tables_dir), labels)
 
 
 

@@ -52,11 +52,12 @@ def land_by_batch(df: DataFrame, target: str, batch_col: str = "batch_seq", more
 
 
 def read_batch_stream(spark: SparkSession, source: str, schema: T.StructType,
-                      files_per_trigger: int = 1) -> DataFrame:
-    """Stream a landed folder with a declared schema, oldest file first."""
-    return (spark.readStream.schema(schema)
-            .option("maxFilesPerTrigger", files_per_trigger)
-            .parquet(source))
+                      files_per_trigger: int | None = 1) -> DataFrame:
+    """Stream a landed folder with a declared schema, oldest file first; None takes all files at once."""
+    reader = spark.readStream.schema(schema)
+    if files_per_trigger is not None:
+        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
+    return reader.parquet(source)
 
 
 def land_text_files(lines: DataFrame, target: str, order: Column, *,

@@ -96,12 +96,14 @@ class StreamTrainer:
         return m
 
     def start(self, stream: DataFrame, checkpoint: str, *, stream_id: str | None = None,
-              query_name: str | None = None, available_now: bool = True) -> list[StreamingQuery]:
+              query_name: str | None = None, available_now: bool = True,
+              rejects_stream: DataFrame | None = None) -> list[StreamingQuery]:
         """Start training from ``stream`` (and its quarantine query, if any).
 
         The stream's identity in the ledger defaults to its checkpoint.
         Rejected rows go to the quarantine folder through Spark's file sink,
-        which is exactly-once on its own checkpoint.
+        which is exactly-once on its own checkpoint.  They are taken from
+        ``rejects_stream`` if given: the same source, read in larger steps.
         """
         self.check_ready()
         sid = stream_id or checkpoint
@@ -117,7 +119,7 @@ class StreamTrainer:
                 writer = writer.trigger(availableNow=True)
             queries.append(writer.start())
             if self.rejects is not None:
-                qw = (self.rejects(stream).writeStream.format("parquet")
+                qw = (self.rejects(stream if rejects_stream is None else rejects_stream).writeStream.format("parquet")
                       .option("path", f"{self.quarantine_root}/stream={_safe(sid)}")
                       .option("checkpointLocation", f"{checkpoint.rstrip('/')}-quarantine"))
                 if available_now:

@@ -134,3 +134,12 @@ def test_approximate_jobs_are_near(spark, few):
     for row in word_jobs.batch_distinct_count_approx_job(spark, few).collect():
         assert row[1] == pytest.approx(exact[row[0]], rel=0.1)
     assert quantile_jobs.feature_quantiles_approx_job(spark, few).count()
+
+
+def test_bucketed_counts_are_exact_for_their_bounds(spark, few):
+    points = [r.features for r in qualifying_points(spark, few).collect()]
+    rows = quantile_jobs.token_counts_bucketed_job(spark, few).collect()
+    for row in rows:
+        inside = sum((row.lower is None or row.lower <= p[row.pos - 1]) and (row.upper is None or p[row.pos - 1] < row.upper) for p in points)
+        assert row["count"] == inside and (row.lower is None) == (row.bucket == 0) and (row.upper is None) == (row.bucket == 9)
+    assert sum(r["count"] for r in rows) == 8 * len(points)
