@@ -293,7 +293,7 @@ def kmeans_stream_train_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     trainer = _stream_trainer(spark, f"{run}/model")
     trainer.initialize(warm_start(spark, tables_dir))
     trainer.run(read_batch_stream(spark, src, POINTS), f"{run}/checkpoint",
-                rejects_stream=read_batch_stream(spark, src, POINTS, files_per_trigger=None))
+                rejects_stream=read_batch_stream(spark, src, POINTS, batches_per_trigger=None))
     hist = trainer.store.history(trainer.store.newest_per_batch())
     return hist.select(F.col("batch_seq").cast("int"), "cluster", "center", "weight")
 

@@ -33,7 +33,7 @@ SNAPSHOT_BATCH = 47
 
 def landed(spark: SparkSession, tables_dir: str, table: str, run: str,
            where: str | None = None) -> str:
-    """Land ``table`` (optionally filtered) as one file per batch; returns the folder.
+    """Land ``table`` (optionally filtered) batch by batch; returns the folder.
 
     Reviewers' notes are long, and no stream reads them.
     """
@@ -75,7 +75,7 @@ def nb_stream_train_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     src = landed(spark, tables_dir, "labeled_counts", run)
     trainer = _nb_trainer(spark, f"{run}/model")
     trainer.run(read_batch_stream(spark, src, LABELED_COUNTS), f"{run}/checkpoint",
-                rejects_stream=read_batch_stream(spark, src, LABELED_COUNTS, files_per_trigger=None))
+                rejects_stream=read_batch_stream(spark, src, LABELED_COUNTS, batches_per_trigger=None))
     return trainer.model_history().select(
         F.col("batch_seq").cast("int"), "class_idx", "label", "log_prior", "log_theta")
 
@@ -92,7 +92,7 @@ def nb_shared_train_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     for i, src in enumerate((first, second)):
         trainer.run(read_batch_stream(spark, src, LABELED_COUNTS), f"{run}/checkpoint-{i}",
                     query_name=SHARED_MODEL_NAME,
-                    rejects_stream=read_batch_stream(spark, src, LABELED_COUNTS, files_per_trigger=None))
+                    rejects_stream=read_batch_stream(spark, src, LABELED_COUNTS, batches_per_trigger=None))
     return trainer.model()
 
 
@@ -134,7 +134,7 @@ def nb_score_latest_job(spark: SparkSession, tables_dir: str) -> DataFrame:
         return score_with_newest(requests, trainer.store, NUM_FEATURES).select("request_id", "batch_seq", "prediction", "predicted_label")
 
     sink = EpochFolderSink(spark, f"{run}/out", transform=score)
-    run_to_end(foreach_batch_sink(read_batch_stream(spark, src, SCORE_REQUESTS, files_per_trigger=8),
+    run_to_end(foreach_batch_sink(read_batch_stream(spark, src, SCORE_REQUESTS, batches_per_trigger=8),
                                   sink, f"{run}/checkpoint"))
     return sink.read().select("request_id", F.col("batch_seq").cast("int"), "prediction",
                               "predicted_label")
@@ -158,7 +158,7 @@ def nb_fill_labels_job(spark: SparkSession, tables_dir: str) -> DataFrame:
         return scored.select(*keep, "predicted_label", F.col("max_probability").alias("probability"))
 
     sink = EpochFolderSink(spark, f"{run}/out", transform=score)
-    run_to_end(foreach_batch_sink(read_batch_stream(spark, src, LABELED_COUNTS, files_per_trigger=8),
+    run_to_end(foreach_batch_sink(read_batch_stream(spark, src, LABELED_COUNTS, batches_per_trigger=8),
                                   sink, f"{run}/checkpoint"))
     found = sink.read("row_id long, arrived_at timestamp, batch_seq int, predicted_label double, probability double")
     return found.dropDuplicates(["row_id", "arrived_at"])

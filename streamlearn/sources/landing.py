@@ -1,16 +1,18 @@
 """Landed files and the streams that read them.
 
-Producers land one file per micro-batch (one hour of data) in a folder, and
-the streaming jobs read that folder with Spark's file source.  To backfill a
+Producers land micro-batches (one hour of data each) in a folder, and the
+streaming jobs read that folder with Spark's file source.  To backfill a
 stream from a historical table (or to reprocess it from scratch), the table
-is landed again in the same layout: one file per batch, with modification
-times in batch order, so the file source delivers one micro-batch per batch
-in ascending order (``maxFilesPerTrigger=1``).  Landing is one Spark write
-job; only the modification times are set from the driver, one call per file.
+is landed again in the same layout: one folder per batch, with modification
+times in batch order, so the file source delivers the batches in ascending
+order.  Small batches are one file each.  Larger ones are spread evenly over
+as many files, and tasks, as they need, and a trigger takes all files of a
+batch.  Only the modification times are set from the driver.
 """
 
 from __future__ import annotations
 
+import math
 import time
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -19,6 +21,9 @@ from pyspark.sql import types as T
 
 from ..streaming.snapshots import HadoopFS
 
+# Rows that one landed file holds, about.
+ROWS_PER_FILE = 5_000_000
+
 _PART_SUFFIXES = (".parquet", ".txt")
 
 
@@ -35,15 +40,15 @@ def _order_files_by_mtime(spark: SparkSession, target: str, key_of_dir) -> int:
 
 
 def land_by_batch(df: DataFrame, target: str, batch_col: str = "batch_seq", more: bool = False) -> int:
-    """Write ``df`` as one Parquet file per batch under ``target/<batch_col>=<b>/``.
+    """Write ``df`` as Parquet under ``target/<batch_col>=<b>/``; returns the number of files.
 
-    Returns the number of files landed.  Each batch is written by one task
-    (all its rows hash to one shuffle partition), which is the layout the
-    producers use: one landed file per batch.  With ``more``, the folder may
-    have earlier batches already.
+    With ``more``, the folder may have earlier batches already.
     """
-    (df.repartition(batch_col)
-     .write.mode("append" if more else "error").partitionBy(batch_col).parquet(target))
+    largest = df.groupBy(batch_col).count().agg(F.max("count")).first()[0] or 0
+    files = max(1, math.ceil(largest / ROWS_PER_FILE))
+    # Rows are dealt evenly, so each of these tasks has its share of every batch.
+    dealt = df.repartition(batch_col) if files == 1 else df.repartition(files)
+    dealt.write.mode("append" if more else "error").partitionBy(batch_col).parquet(target)
 
     def batch_of(path: str) -> int:
         return int(path.split(f"{batch_col}=")[1].split("/")[0])
@@ -51,12 +56,19 @@ def land_by_batch(df: DataFrame, target: str, batch_col: str = "batch_seq", more
     return _order_files_by_mtime(df.sparkSession, target, batch_of)
 
 
+def files_per_batch(spark: SparkSession, source: str) -> int:
+    """How many files the batches of a landed folder have."""
+    fs = HadoopFS(spark, source)
+    batches = [name for name in fs.list_names(source) if "=" in name]
+    return max([1, *(sum(f.endswith(_PART_SUFFIXES) for f in fs.list_names(f"{source}/{b}")) for b in batches[:1])])
+
+
 def read_batch_stream(spark: SparkSession, source: str, schema: T.StructType,
-                      files_per_trigger: int | None = 1) -> DataFrame:
-    """Stream a landed folder with a declared schema, oldest file first; None takes all files at once."""
+                      batches_per_trigger: int | None = 1) -> DataFrame:
+    """Stream a landed folder with a declared schema, oldest batch first; None takes all at once."""
     reader = spark.readStream.schema(schema)
-    if files_per_trigger is not None:
-        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
+    if batches_per_trigger is not None:
+        reader = reader.option("maxFilesPerTrigger", batches_per_trigger * files_per_batch(spark, source))
     return reader.parquet(source)
 
 

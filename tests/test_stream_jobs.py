@@ -11,6 +11,8 @@ from streamlearn.operators import kmeans as km
 from streamlearn.operators import naive_bayes as nb
 from streamlearn.plans import csv_jobs, kmeans_jobs, naive_bayes_jobs, quantile_jobs, stream_jobs, word_jobs
 from streamlearn.plans.common import NUM_FEATURES, qualifying_points, training_rows, usable_points
+from streamlearn.session import fresh_dir
+from streamlearn.sources import landing
 
 FIRST, LAST = 45, 50
 
@@ -143,3 +145,11 @@ def test_bucketed_counts_are_exact_for_their_bounds(spark, few):
         inside = sum((row.lower is None or row.lower <= p[row.pos - 1]) and (row.upper is None or p[row.pos - 1] < row.upper) for p in points)
         assert row["count"] == inside and (row.lower is None) == (row.bucket == 0) and (row.upper is None) == (row.bucket == 9)
     assert sum(r["count"] for r in rows) == 8 * len(points)
+
+
+def test_large_batches_are_landed_in_several_files(spark, few, monkeypatch):
+    expected = sorted(map(tuple, word_jobs.batch_distinct_count_job(spark, few).collect()))
+    monkeypatch.setattr(landing, "ROWS_PER_FILE", 7)
+    source = stream_jobs.landed(spark, few, "word_events", fresh_dir(spark, "test-large"))
+    assert landing.files_per_batch(spark, source) > 1
+    assert sorted(map(tuple, word_jobs.batch_distinct_count_job(spark, few).collect())) == expected
