@@ -31,11 +31,11 @@ def feature_array(dataset: DataFrame, column: str) -> Column:
     return F.col(column).cast("array<double>")
 
 
-def checked_features(dataset: DataFrame, column: str, size: int | None, allow_negative: bool) -> tuple[DataFrame, int]:
+def checked_counts(dataset: DataFrame, column: str, size: int | None) -> tuple[DataFrame, int]:
     """(dataset with ``features_checked``, vector length); reading a row with an unusable vector fails.
 
     Usable vectors have ``size`` elements (by default as many as the first row's),
-    none NULL, NaN or infinite, nor negative unless allowed.
+    none NULL, NaN, infinite or negative.
     """
     rows = dataset.withColumn("features_checked", feature_array(dataset, column))
     if size is None:
@@ -43,9 +43,8 @@ def checked_features(dataset: DataFrame, column: str, size: int | None, allow_ne
         if first is None:
             raise ValueError("cannot fit: the input has no rows with features")
         size = int(first["d"])
-    usable = F.expr(finite_vector("features_checked", size, allow_negative))
-    kinds = "finite" if allow_negative else "finite, non-negative"
-    failure = F.raise_error(F.lit(f"every row needs {size} {kinds} features in column {column}"))
+    usable = F.expr(finite_vector("features_checked", size, allow_negative=False))
+    failure = F.raise_error(F.lit(f"every row needs {size} finite, non-negative features in column {column}"))
     return rows.withColumn("features_checked", F.when(usable, F.col("features_checked")).otherwise(failure)), size
 
 
@@ -86,7 +85,7 @@ class StreamingNaiveBayes(Estimator, _NaiveBayesParams):
 
     def _fit(self, dataset: DataFrame) -> "StreamingNaiveBayesModel":
         d = self.getOrDefault(self.numFeatures) if self.isDefined(self.numFeatures) else None
-        rows, d = checked_features(dataset, self.getFeaturesCol(), d, allow_negative=False)
+        rows, d = checked_counts(dataset, self.getFeaturesCol(), d)
         points = rows.select(F.col(self.getLabelCol()).cast("double").alias("label"),
                              F.col("features_checked").alias("features_dense"))
         stats = nb.class_stats(points, d)
@@ -184,8 +183,11 @@ class StreamingKMeans(Estimator, _KMeansParams):
 
     def _fit(self, dataset: DataFrame) -> "StreamingKMeansModel":
         start = self.initial_centers
-        rows, _ = checked_features(dataset, self.getFeaturesCol(), start.dim, allow_negative=True)
-        updated = km.step(start, rows.select(F.col("features_checked").alias("features")))
+        rows = dataset.select(feature_array(dataset, self.getFeaturesCol()).alias("features"))
+        # The step itself passes over unusable rows, so they are looked for first.
+        if not rows.where(~F.expr(finite_vector("features", start.dim))).isEmpty():
+            raise ValueError(f"every row needs {start.dim} finite features in column {self.getFeaturesCol()}")
+        updated = km.step(start, rows)
         return self._copyValues(StreamingKMeansModel(updated))
 
     def copy(self, extra=None) -> "StreamingKMeans":

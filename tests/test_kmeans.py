@@ -81,3 +81,14 @@ def test_vectorised_assignment_matches_literal(spark, tiny, monkeypatch):
     step_vectorised = km.step(start, pts)
     assert step_vectorised.weights == step_literal.weights
     assert np.allclose(np.array(step_vectorised.centers), np.array(step_literal.centers))
+
+
+def test_estimator_refuses_unusable_points(spark):
+    from streamlearn.operators.estimators import StreamingKMeans
+    estimator = StreamingKMeans().setInitialCenters([[0.0, 0.0], [9.0, 9.0]], [1.0, 1.0])
+    rows = [([1.0, 1.0], "x"), ([8.0, -8.0], "y")]
+    model = estimator.fit(spark.createDataFrame(rows, "features array<double>, sq_distance string"))
+    assert sum(model.centers.weights) == 4.0
+    for bad in (None, [1.0], [1.0, None], [1.0, float("nan")], [float("inf"), 1.0]):
+        with pytest.raises(ValueError, match="2 finite features"):
+            estimator.fit(spark.createDataFrame([*rows, (bad, "z")], "features array<double>, sq_distance string"))
