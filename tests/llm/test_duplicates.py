@@ -118,6 +118,16 @@ def test_passages_across_documents(spark):
     assert all(left[i] == rows[i][1] for i in (0, 1, 3, 5, 6, 8, 9))
 
 
+@pytest.mark.parametrize(("size", "changes"), [(52, [26]), (100, [36, 69]), (100, [30, 63])])
+def test_similar_parts_reach_over_changes(size, changes):
+    words = list(range(size))
+    changed = [-w if w in changes else w for w in words]
+    own, other = (np.array([hash(tuple(text[i:i + 5])) for i in range(size - 4)]) for text in (changed, words))
+    around = np.arange(200)
+    found = passages.similar_parts(np.concatenate((around, own, around + 200)), np.concatenate((around + 400, other)), 46, 80)
+    assert found == [(200, 200 + size - 5, 200, 200 + size - 5)]
+
+
 def test_cheapest_flow_spreads_repetition():
     assert mixing.cheapest_flow([100, 100, 50], [[0], [0, 1], [1]], [120, 130], 2) == [100, 100, 50]
     assert mixing.cheapest_flow([10, 100], [[0], [0]], [110], 2) == [10, 100]
