@@ -118,6 +118,25 @@ def test_passages_across_documents(spark):
     assert all(left[i] == rows[i][1] for i in (0, 1, 3, 5, 6, 8, 9))
 
 
+def test_equal_passages_behind_unlike_variants(spark):
+    draw = random.Random(8)
+
+    def fresh(size):
+        return [f"u{draw.randrange(10**9)}" for _ in range(size)]
+
+    shared, texts = [fresh(100) for _ in range(10)], []
+    for passage in shared:
+        for _ in range(8):
+            start = draw.randrange(9)
+            texts.append(fresh(30) + [f"x{draw.random()}" if i % 9 == start else w for i, w in enumerate(passage)] + fresh(30))
+    first = len(texts)
+    texts += [fresh(20) + passage + fresh(40) for passage in shared * 2]
+    rows = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    found = {(r["doc_id"], r["source_doc_id"], r["first_word"], r["last_word"], r["source_first_word"]) for r in passages.repeated_passages(rows).collect()}
+    assert found >= {(first + 10 + i, first + i, 20, 119, 20) for i in range(10)}
+    assert all(row[0] >= first + 10 for row in found)
+
+
 @pytest.mark.parametrize(("size", "changes"), [(52, [26]), (100, [36, 69]), (100, [30, 63])])
 def test_similar_parts_reach_over_changes(size, changes):
     words = list(range(size))
