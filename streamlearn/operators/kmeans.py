@@ -243,6 +243,24 @@ def step(centers: Centers, batch: DataFrame, features_col: str = "features") ->
     return step_many([centers], batch, features_col=features_col)[0]
 
 
+def settle(start: Centers, points: DataFrame, tolerance: float, features_col: str = "features") -> Centers:
+    """k-means over a whole table, repeated until a round moves no centre by more than ``tolerance``.
+
+    Each round moves every centre to the plain mean of its points; centres without points stay, and the weights
+    of ``start`` play no part.  The weights returned are the numbers of points.  A round is one distributed
+    aggregation, and there are as many as it takes, so ``points`` should be persisted if it fits.
+    """
+    if not tolerance > 0:
+        raise ValueError(f"the tolerance must be above 0, got {tolerance}")
+    current = start
+    while True:
+        moved = step(Centers(current.centers, (0.0,) * current.k), points, features_col)
+        farthest = max(math.dist(a, b) for a, b in zip(current.centers, moved.centers))
+        current = moved
+        if farthest <= tolerance:
+            return current
+
+
 def _step_global(models: Sequence[Centers], pts: DataFrame, dim: int) -> tuple[list[Centers], int | None]:
     """One step for models with few clusters in total: a single global aggregation.
 

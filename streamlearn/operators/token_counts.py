@@ -8,11 +8,13 @@ and batch lookups against one published version of it.
 
 from __future__ import annotations
 
+import math
 from typing import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from .keyed_scores import ClassScore, classify
 
 COUNT_COLUMNS = ("label", "pos", "value", "count")
 
@@ -63,3 +65,27 @@ def lookup(counts: DataFrame, probes: DataFrame, labels: Sequence[float], *,
                        F.explode(F.array(*[F.lit(float(v)) for v in labels])).alias("label"))
     joined = grid.join(counts, ["label", "pos", "value"], "left")
     return joined.select(id_col, "label", "pos", F.coalesce(F.col("count"), F.lit(0)).cast("long").alias("count"))
+
+
+def class_scores(counts: DataFrame) -> list[ClassScore]:
+    """Score of every label, ascending, for a vector whose values were never seen with it.
+
+    ``ln(n[c] + 1) - ln(N + C) - sum_j ln(n[c] + V[j])`` for n[c] training rows of a label, N in all, C labels
+    and V[j] distinct values at position j.  Every training row has one token per position.
+    """
+    rows = counts.where(F.col("pos") == 1).groupBy("label").agg(F.sum("count").alias("n")).sort("label").collect()
+    values = [r["v"] for r in counts.groupBy("pos").agg(F.count_distinct("value").alias("v")).collect()]
+    total = sum(r["n"] for r in rows) + len(rows)
+    return [ClassScore(r["label"], math.log(r["n"] + 1) - math.log(total) - sum(math.log(r["n"] + v) for v in values)) for r in rows]
+
+
+def predict(counts: DataFrame, requests: DataFrame, *, id_col: str = "request_id", features_col: str = "features") -> DataFrame:
+    """Classify vectors by how often their values came with each label: (id, ``predicted_label``, ``max_probability``).
+
+    Naive Bayes with add-one smoothing over categories.  ``counts`` is one version of the count table, so that
+    totals and counts agree.  Ids are unique, and vectors are as long as the trained ones; ties go to
+    the lowest label.
+    """
+    terms = counts.select("pos", "value", "label", F.ln(F.col("count") + 1).alias("gain"))
+    tokens = probe_tokens(requests, id_col=id_col, features_col=features_col).withColumn("amount", F.lit(1.0))
+    return classify(tokens, terms, class_scores(counts), id_cols=[id_col], key_cols=["pos", "value"])

@@ -268,6 +268,25 @@ def kmeans_order_sensitivity_job(spark: SparkSession, tables_dir: str) -> DataFr
                                        "center_descending array<double>, weight_descending double, sq_distance double")
 
 
+def kmeans_batch_agreement_job(spark: SparkSession, tables_dir: str, tolerance: float = 1e-4) -> DataFrame:
+    """Where a model trained batch by batch and one settled on the whole table put the same drifting points.
+
+    Both begin at the warm start.  One row per pair of clusters that share points; few large pairs mean
+    that the stream has found the groups that the whole table shows.
+    """
+    start = warm_start(spark, tables_dir)
+    points, persisted = persist_if_small(qualifying_points(spark, tables_dir, "drift_points").select("batch_seq", "features"))
+    try:
+        _, history = train_by_batch(points, [start])
+        settled = km.settle(start, points, tolerance)
+    finally:
+        if persisted:
+            points.unpersist()
+    streamed = km.assign(points, history[-1][0] if history else start, cluster_col="stream_cluster", distance_col="_from_stream")
+    both = km.assign(streamed, settled, cluster_col="batch_cluster", distance_col="_from_batch")
+    return both.groupBy("stream_cluster", "batch_cluster").agg(F.count(F.lit(1)).alias("n_points"))
+
+
 # ------------------------------------------------------------------ streams
 
 def _prepare_points(batch: DataFrame) -> DataFrame:

@@ -256,6 +256,12 @@ def token_count_lookup_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tc.lookup(counts, _qualifying_probes(spark, tables_dir), labels)
 
 
+def token_nb_predict_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Classify every scoring request from one version of the count table, each value taken as a category."""
+    requests = read_table(spark, tables_dir, "score_requests").where(vector_qualifies("features", NUM_FEATURES, allow_negative=True))
+    return tc.predict(_count_table(spark, tables_dir), requests)
+
+
 
 # ------------------------------------------------------ reference SQL (DuckDB)
 
@@ -332,3 +338,20 @@ SELECT p.probe_id, l.label, p.pos::INTEGER AS pos, coalesce(c.count, 0) AS count
 FROM p CROSS JOIN labels l
 LEFT JOIN counts c ON c.label = l.label AND c.pos = p.pos AND c.value = p.value
 """
+
+TOKEN_NB_PREDICT_SQL = _TOKENS_SQL + """,
+k AS (SELECT label, pos, value, count(*) AS n FROM tok GROUP BY ALL),
+n AS (SELECT label, count(*) AS n FROM chk WHERE reason IS NULL GROUP BY label),
+distinct_values AS (SELECT pos, count(DISTINCT value) AS v FROM tok GROUP BY pos),
+r AS (SELECT request_id, generate_subscripts(features, 1) AS pos, unnest(features) + 0.0 AS value
+      FROM score_requests WHERE features IS NOT NULL AND len(features) = 12
+        AND len(list_filter(features, lambda x: x IS NULL OR isnan(x) OR isinf(x))) = 0),
+s AS (SELECT r.request_id, n.label, ln(any_value(n.n) + 1) - ln((SELECT sum(n) + count(*) FROM n))
+             + sum(ln(coalesce(k.n, 0) + 1) - ln(n.n + v.v)) AS score
+      FROM r CROSS JOIN n JOIN distinct_values v ON v.pos = r.pos
+      LEFT JOIN k ON k.label = n.label AND k.pos = r.pos AND k.value = r.value GROUP BY r.request_id, n.label)
+SELECT request_id, label AS predicted_label, 1 / total AS max_probability
+FROM (SELECT *, row_number() OVER (PARTITION BY request_id ORDER BY score DESC, label) AS rn,
+             sum(exp(score - top)) OVER (PARTITION BY request_id) AS total
+      FROM (SELECT *, max(score) OVER (PARTITION BY request_id) AS top FROM s)) WHERE rn = 1
+"""

@@ -112,3 +112,37 @@ def test_history_assignment_without_broadcast_matches(spark, small_tables, monke
     looped = sorted(kmeans_jobs.assign_against_history(pts, batches, before).select(*cols).collect())
     assert [r[:3] for r in joined] == [r[:3] for r in looped]
     assert all(a[3] == pytest.approx(b[3]) for a, b in zip(joined, looped))
+
+
+def test_agreement_of_streamed_and_settled_clusters(spark, odd):
+    root = fresh_dir(spark, "test-drift")
+    spark.read.parquet(f"{odd}/drift_points.parquet").where(f"batch_seq < {BATCHES}").write.parquet(f"{root}/drift_points.parquet")
+    spark.read.parquet(f"{odd}/center_sets.parquet").write.parquet(f"{root}/center_sets.parquet")
+    spark.read.parquet(f"{root}/drift_points.parquet").write.parquet(f"{root}/points.parquet")
+    pts = _qualifying(spark, root)
+    c, w = _start(spark, root)
+    streamed, _, _ = _train(pts, c, w)
+    x = np.array([p[2] for p in pts])
+    while True:
+        nearest = ((x[:, None, :] - c[None]) ** 2).sum(axis=2).argmin(axis=1)
+        moved = np.array([x[nearest == k].mean(axis=0) if (nearest == k).any() else c[k] for k in range(len(c))])
+        still = np.linalg.norm(moved - c, axis=1).max() <= 1e-4
+        c = moved
+        if still:
+            break
+    want = {}
+    for p in x:
+        pair = (_nearest(p, streamed)[0], _nearest(p, c)[0])
+        want[pair] = want.get(pair, 0) + 1
+    got = kmeans_jobs.kmeans_batch_agreement_job(spark, root)
+    assert got.columns == ["stream_cluster", "batch_cluster", "n_points"]
+    assert {(r[0], r[1]): r[2] for r in got.collect()} == want
+
+
+def test_settling_needs_a_tolerance(spark):
+    from streamlearn.operators.kmeans import Centers, settle
+    points = spark.createDataFrame([([0.0],), ([1.0],), ([9.0],), ([11.0],)], "features array<double>")
+    settled = settle(Centers.from_lists([[0.0], [1.0], [99.0]], [5.0, 5.0, 5.0]), points, 1e-9)
+    assert settled.centers == ((0.5,), (10.0,), (99.0,)) and settled.weights == (2.0, 2.0, 0.0)
+    with pytest.raises(ValueError):
+        settle(settled, points, 0.0)
