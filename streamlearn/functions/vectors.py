@@ -8,8 +8,10 @@ rows (dense or sparse) are checked by the SQL text built in
 
 from __future__ import annotations
 
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from .sqlexpr import finite_vector
 
@@ -44,3 +46,19 @@ def assemble_features(*cols: Column | str) -> Column:
     """Pack numeric columns into one ``array<double>`` feature vector, in the given order."""
     return F.array(*[_col(c).cast("double") for c in cols])
 
+
+def sparse_parts(vector: Column | str, kind: T.DataType) -> tuple[Column, Column, Column]:
+    """(length, 1-based positions, values) of a vector, without writing out the zeros of a sparse one.
+
+    ``kind`` is the column's type: a Spark ML vector, a struct of size, indices and values, or an array, whose
+    elements all count.
+    """
+    v = _col(vector)
+    if isinstance(kind, T.ArrayType):
+        return F.size(v), F.sequence(F.lit(1), F.size(v)), v.cast("array<double>")
+    if isinstance(kind, VectorUDT):
+        v = F.unwrap_udt(v)
+        dense = F.when(v["type"] == 1, F.size(v["values"]))
+        every = F.sequence(F.lit(1), F.size(v["values"]))
+        return F.coalesce(dense, v["size"]), F.when(dense.isNotNull(), every).otherwise(F.transform(v["indices"], lambda i: i + 1)), v["values"]
+    return v["size"], F.transform(v["indices"], lambda i: i + 1), v["values"]

@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.sqlexpr import finite_vector
+from ..functions.vectors import bad_element, sparse_parts
 from . import kmeans as km
 from . import naive_bayes as nb
 
@@ -31,21 +32,23 @@ def feature_array(dataset: DataFrame, column: str) -> Column:
     return F.col(column).cast("array<double>")
 
 
-def checked_counts(dataset: DataFrame, column: str, size: int | None) -> tuple[DataFrame, int]:
-    """(dataset with ``features_checked``, vector length); reading a row with an unusable vector fails.
+def checked_counts(dataset: DataFrame, column: str, size: int) -> DataFrame:
+    """Add the vectors as arrays, ``features_checked``; reading a row with an unusable vector fails.
 
-    Usable vectors have ``size`` elements (by default as many as the first row's),
-    none NULL, NaN, infinite or negative.
+    Usable vectors have ``size`` elements, none NULL, NaN, infinite or negative.
     """
     rows = dataset.withColumn("features_checked", feature_array(dataset, column))
-    if size is None:
-        first = rows.select(F.size("features_checked").alias("d")).where("d > 0").first()
-        if first is None:
-            raise ValueError("cannot fit: the input has no rows with features")
-        size = int(first["d"])
     usable = F.expr(finite_vector("features_checked", size, allow_negative=False))
     failure = F.raise_error(F.lit(f"every row needs {size} finite, non-negative features in column {column}"))
-    return rows.withColumn("features_checked", F.when(usable, F.col("features_checked")).otherwise(failure)), size
+    return rows.withColumn("features_checked", F.when(usable, F.col("features_checked")).otherwise(failure))
+
+
+def checked_parts(dataset: DataFrame, column: str, size: int) -> DataFrame:
+    """Add ``positions`` and ``values`` of every vector; reading a row with one that :func:`checked_counts` refuses fails."""
+    length, positions, values = sparse_parts(column, dataset.schema[column].dataType)
+    usable = F.coalesce((length == size) & ~F.exists(values, lambda x: bad_element(x) | (x < 0)), F.lit(False))
+    failure = F.raise_error(F.lit(f"every row needs {size} finite, non-negative features in column {column}"))
+    return dataset.withColumns({"positions": F.when(usable, positions).otherwise(failure), "values": values})
 
 
 class _NaiveBayesParams(HasFeaturesCol, HasLabelCol, HasPredictionCol, HasProbabilityCol,
@@ -85,10 +88,18 @@ class StreamingNaiveBayes(Estimator, _NaiveBayesParams):
 
     def _fit(self, dataset: DataFrame) -> "StreamingNaiveBayesModel":
         d = self.getOrDefault(self.numFeatures) if self.isDefined(self.numFeatures) else None
-        rows, d = checked_counts(dataset, self.getFeaturesCol(), d)
-        points = rows.select(F.col(self.getLabelCol()).cast("double").alias("label"),
-                             F.col("features_checked").alias("features_dense"))
-        stats = nb.class_stats(points, d)
+        label, column = F.col(self.getLabelCol()).cast("double").alias("label"), self.getFeaturesCol()
+        if d is None:
+            length, _, _ = sparse_parts(column, dataset.schema[column].dataType)
+            first = dataset.select(length.alias("d")).where("d > 0").first()
+            if first is None:
+                raise ValueError("cannot fit: the input has no rows with features")
+            d = int(first["d"])
+        if d > nb.MAX_SUMMED_FEATURES:
+            stats = nb.class_stats_by_position(checked_parts(dataset.select(label, column), column, d), d)
+        else:
+            rows = checked_counts(dataset, column, d)
+            stats = nb.class_stats(rows.select(label, F.col("features_checked").alias("features_dense")), d)
         model = StreamingNaiveBayesModel(stats=stats, num_features=d)
         return self._copyValues(model)
 
@@ -136,8 +147,15 @@ class StreamingNaiveBayesModel(Model, _NaiveBayesParams):
             raise ValueError(f"input already has columns named {taken}")
         made |= {c: c for c in ("predicted_label", "max_probability") if c not in dataset.columns}
         # The input travels as one struct, so that its own columns can have any name.
-        rows = dataset.select(F.struct("*").alias("_row"), feature_array(dataset, self.getFeaturesCol()).alias("_features"))
-        out = nb.predict(rows, self.params(), features_col="_features", thresholds=thresholds, with_vectors=True)
+        params, column = self.params(), self.getFeaturesCol()
+        if params.fits_in_literals(params.num_classes, params.num_features):
+            rows = dataset.select(F.struct("*").alias("_row"), feature_array(dataset, column).alias("_features"))
+            raw = None
+        else:
+            _, positions, values = sparse_parts(column, dataset.schema[column].dataType)
+            rows = dataset.select(F.struct("*").alias("_row"), positions.alias("_at"), values.alias("_values"))
+            raw = params.raw_from_parts(F.col("_at"), F.col("_values"))
+        out = nb.predict(rows, params, features_col="_features", raw=raw, thresholds=thresholds, with_vectors=True)
         return out.select("_row.*", *[F.col(name).alias(chosen) for name, chosen in made.items()])
 
 

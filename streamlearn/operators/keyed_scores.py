@@ -8,7 +8,8 @@ a value that no class has seen needs no term at all.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import math
+from collections.abc import Mapping, Sequence
 from typing import Any, NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -52,3 +53,19 @@ def classify(entries: DataFrame, terms: DataFrame, classes: Sequence[ClassScore]
     shares = F.aggregate("_scores", F.lit(0.0), lambda total, s: total + F.exp(s - F.col("_best")))
     return scored.select(*id_cols, F.get(labels, (F.array_position("_scores", F.col("_best")) - 1).cast("int")).alias("predicted_label"),
                          (1 / shares).alias("max_probability"))
+
+
+def count_model(sums: DataFrame, rows: Mapping[Any, int], width: int, smoothing: float = 1.0) -> tuple[DataFrame, list[ClassScore]]:
+    """Terms and classes of a multinomial Naive Bayes model with ``width`` features, most of them never seen.
+
+    ``sums`` has one row per key and ``label`` with its ``feature_sum``, where that is above 0; ``rows`` is the number of
+    training rows of each label.  A key that a class never had counts by the smoothing alone, which has
+    to be above 0.
+    """
+    if not smoothing > 0:
+        raise ValueError(f"smoothing must be above 0 for features without a term, got {smoothing}")
+    totals = {r["label"]: r["total"] for r in sums.groupBy("label").agg(F.sum("feature_sum").alias("total")).collect()}
+    everything = math.log(sum(rows.values()) + smoothing * len(rows)) if rows else 0.0
+    classes = [ClassScore(label, math.log(n + smoothing) - everything, math.log(smoothing) - math.log(totals.get(label, 0.0) + width * smoothing))
+               for label, n in sorted(rows.items())]
+    return sums.withColumn("gain", F.ln(F.col("feature_sum") + smoothing) - math.log(smoothing)).drop("feature_sum"), classes

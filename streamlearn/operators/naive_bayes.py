@@ -25,6 +25,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.sqlexpr import dot_plus, quote_ident
+from ..functions.vectors import sparse_parts
 
 INF = float("inf")
 
@@ -32,6 +33,9 @@ INF = float("inf")
 # generated code grows past what Spark compiles well and batches are scored as matrices.
 MAX_LITERAL_CELLS = 4096
 
+# Vectors up to this length are summed with one aggregate per position, longer ones by position.
+MAX_SUMMED_FEATURES = 64
+
 STATS_COLUMNS = ("label", "pos", "n_rows", "feature_sum")
 MODEL_COLUMNS = ("class_idx", "label", "log_prior", "log_theta")
 
@@ -45,8 +49,14 @@ def class_stats(points: DataFrame, num_features: int, *, label_col: str = "label
 
     One hash aggregation keyed by label with one sum per position; the
     partial aggregate runs before the shuffle, so the shuffle carries one row
-    per label and task whatever the class skew.  ``pos`` is 1-based.
+    per label and task whatever the class skew.  ``pos`` is 1-based.  Vectors of more
+    than ``MAX_SUMMED_FEATURES`` elements go through :func:`class_stats_by_position`.
     """
+    if num_features > MAX_SUMMED_FEATURES:
+        kind = points.schema[features_col].dataType
+        _, positions, values = sparse_parts(features_col, kind)
+        return class_stats_by_position(points.select(*group_cols, F.col(label_col).alias("label"), positions.alias("positions"),
+                                                     values.alias("values")), num_features, group_cols=group_cols)
     x = F.col(features_col)
     sums = [F.sum(F.get(x, j)).alias(f"_s{j}") for j in range(num_features)]
     per_label = (points.groupBy(*group_cols, F.col(label_col).alias("label"))
@@ -60,6 +70,22 @@ def class_stats(points: DataFrame, num_features: int, *, label_col: str = "label
              "n_rows", "feature_sum")
 
 
+def class_stats_by_position(points: DataFrame, num_features: int, *, group_cols: Sequence[str] = ()) -> DataFrame:
+    """:func:`class_stats` for vectors of any length, given as ``positions`` (1-based) and ``values``.
+
+    Only the non-zero elements are aggregated, keyed by label and position, so neither the plan nor
+    the rows grow with the zeros.  Position 0 counts the rows.
+    """
+    key = [*group_cols, "label"]
+    elements = F.concat(F.array(F.struct(F.lit(0).alias("pos"), F.lit(1.0).alias("value"))),
+                        F.filter(F.arrays_zip(F.col("positions").alias("pos"), F.col("values").alias("value")), lambda e: e["value"] != 0))
+    sums = points.select(*key, F.inline(elements)).groupBy(*key, "pos").agg(F.sum("value").alias("feature_sum"))
+    every = (sums.where("pos = 0").select(*key, F.col("feature_sum").cast("long").alias("n_rows"),
+                                          F.explode(F.sequence(F.lit(1), F.lit(num_features))).alias("pos")))
+    return (every.join(sums.where("pos > 0"), [*key, "pos"], "left")
+            .select(*key, "pos", "n_rows", F.coalesce("feature_sum", F.lit(0.0)).alias("feature_sum")))
+
+
 def merge_stats(*stats: DataFrame, group_cols: Sequence[str] = ()) -> DataFrame:
     """Add class statistics together; a label present on one side keeps its own values."""
     if not stats:
@@ -156,9 +182,7 @@ class NaiveBayesParams:
         if self.fits_in_literals(self.num_classes, self.num_features):
             return F.expr("array(" + ", ".join(dot_plus(features_col, theta, prior)
                                                for prior, theta in zip(self.log_prior, self.log_theta)) + ")")
-        prior, theta = np.array(self.log_prior), np.array(self.log_theta).T
-        unseen = np.isneginf(theta)  # under zero smoothing; a zero count of such a feature adds nothing
-        known = np.where(unseen, 0.0, theta)
+        prior, known, unseen = self._matrices()
 
         @F.pandas_udf("array<double>")
         def score(vectors: pd.Series) -> pd.Series:
@@ -172,6 +196,33 @@ class NaiveBayesParams:
 
         return score(F.col(features_col))
 
+    def _matrices(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Log priors, features x classes log likelihoods, and where these are -inf (with 0 in their place).
+
+        They are -inf under zero smoothing; a zero count of such a feature adds nothing.
+        """
+        theta = np.array(self.log_theta).T
+        unseen = np.isneginf(theta)
+        return np.array(self.log_prior), np.where(unseen, 0.0, theta), unseen
+
+    def raw_from_parts(self, positions: Column, values: Column) -> Column:
+        """:meth:`raw_array` for vectors given by their non-zero elements, which are all that is read."""
+        prior, known, unseen = self._matrices()
+
+        @F.pandas_udf("array<double>")
+        def score(at: pd.Series, amounts: pd.Series) -> pd.Series:
+            if not len(at):
+                return pd.Series([], dtype=object)
+            row = np.repeat(np.arange(len(at)), at.map(len))
+            place, x = np.concatenate(at.to_numpy()).astype(np.int64) - 1, np.concatenate(amounts.to_numpy())
+            raw = np.stack([p + np.bincount(row, x * known[place, c], len(at)) for c, p in enumerate(prior)], 1)
+            if unseen.any():
+                never = unseen[place] & (x != 0)[:, None]
+                raw[np.stack([np.bincount(row, never[:, c], len(at)) for c in range(len(prior))], 1) > 0] = -INF
+            return pd.Series(list(raw))
+
+        return score(positions, values)
+
     def label_of(self, idx: Column) -> Column:
         return F.get(F.expr("array(" + ", ".join(f"{float(v)!r}D" for v in self.labels) + ")"), idx)
 
@@ -218,14 +269,14 @@ def probabilities(df: DataFrame, params: NaiveBayesParams, *, id_cols: Sequence[
             .withColumn("class_idx", F.col("class_idx").cast("int")))
 
 
-def predict(df: DataFrame, params: NaiveBayesParams, *, features_col: str = "features",
+def predict(df: DataFrame, params: NaiveBayesParams, *, features_col: str = "features", raw: Column | None = None,
             thresholds: Sequence[float] | None = None, with_vectors: bool = False) -> DataFrame:
     """Append ``prediction`` (class index), ``predicted_label`` and ``max_probability``.
 
     With ``with_vectors`` also ``rawPrediction`` and ``probability`` arrays,
-    as a Spark ML classifier does.
+    as a Spark ML classifier does.  ``raw`` gives the raw scores if they don't come from an array of features.
     """
-    out = (df.withColumn("_raw", params.raw_array(features_col))
+    out = (df.withColumn("_raw", params.raw_array(features_col) if raw is None else raw)
            .withColumn("_prob", softmax(F.col("_raw"))))
     out = (out.withColumn("prediction", params.prediction_from(F.col("_raw"), F.col("_prob"), thresholds))
            .withColumn("predicted_label", params.label_of(F.col("prediction")))

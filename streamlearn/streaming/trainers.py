@@ -180,10 +180,7 @@ class NaiveBayesTrainer(StreamTrainer):
                 for j, v in enumerate(sums)]
 
     def updates(self, usable: DataFrame, prev: Manifest | None, after: int | None) -> Iterator[tuple[dict, int]]:
-        x = quote_ident("features_dense")
-        sums = "array(" + ", ".join(f"sum(get({x}, {j}))" for j in range(self.num_features)) + ")"
-        rows = (usable.groupBy(self.batch_of.alias("b"), "label")
-                .agg(F.count(F.lit(1)).alias("n"), F.expr(sums).alias("s")).collect())
+        rows = self.batch_sums(usable).collect()
         model = self.model_at(prev)
         for batch_no in sorted({r["b"] for r in rows if after is None or r["b"] > after}):
             model = dict(model)
@@ -193,6 +190,16 @@ class NaiveBayesTrainer(StreamTrainer):
                     model[r["label"]] = (n0 + r["n"], [a + float(b) for a, b in zip(s0, r["s"])])
             yield model, batch_no
 
+    def batch_sums(self, usable: DataFrame) -> DataFrame:
+        """Per logical batch ``b`` and label: the number of rows ``n`` and the array ``s`` of feature sums."""
+        if self.num_features > nb.MAX_SUMMED_FEATURES:
+            by_position = nb.class_stats(usable.select(self.batch_of.alias("b"), "label", "features_dense"), self.num_features, group_cols=["b"])
+            in_order = F.sort_array(F.collect_list(F.struct("pos", "feature_sum")))
+            return by_position.groupBy("b", "label").agg(F.max("n_rows").alias("n"), in_order["feature_sum"].alias("s"))
+        x = quote_ident("features_dense")
+        sums = "array(" + ", ".join(f"sum(get({x}, {j}))" for j in range(self.num_features)) + ")"
+        return usable.groupBy(self.batch_of.alias("b"), "label").agg(F.count(F.lit(1)).alias("n"), F.expr(sums).alias("s"))
+
     def model(self, version: int | None = None) -> DataFrame:
         return nb.model_from_stats(self.store.read(version), self.smoothing)
 
