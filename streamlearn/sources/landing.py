@@ -5,14 +5,14 @@ streaming jobs read that folder with Spark's file source.  To backfill a
 stream from a historical table (or to reprocess it from scratch), the table
 is landed again in the same layout: one folder per batch, with modification
 times in batch order, so the file source delivers the batches in ascending
-order.  Small batches are one file each.  Larger ones are spread evenly over
-as many files, and tasks, as they need, and a trigger takes all files of a
-batch.  Only the modification times are set from the driver.
+order.  The table is written from the tasks that read it, without a shuffle, so a
+batch has a file from each task that held some of it.  Batches with fewer files than
+others get empty ones, so that a trigger takes the same number of files and always a whole batch.
+Only the empty files and the modification times are the driver's work.
 """
 
 from __future__ import annotations
 
-import math
 import time
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -21,9 +21,6 @@ from pyspark.sql import types as T
 
 from ..streaming.snapshots import HadoopFS
 
-# Rows that one landed file holds, about.
-ROWS_PER_FILE = 5_000_000
-
 _PART_SUFFIXES = (".parquet", ".txt")
 
 
@@ -39,28 +36,43 @@ def _order_files_by_mtime(spark: SparkSession, target: str, key_of_dir) -> int:
     return len(keyed)
 
 
+def _files_by_batch(fs: HadoopFS, source: str) -> dict[int, int]:
+    """How many files each batch of a landed folder has."""
+    folders = [name for name in fs.list_names(source) if "=" in name]
+    return {int(name.split("=")[1]): sum(f.endswith(_PART_SUFFIXES) for f in fs.list_names(f"{source}/{name}")) for name in folders}
+
+
 def land_by_batch(df: DataFrame, target: str, batch_col: str = "batch_seq", more: bool = False) -> int:
     """Write ``df`` as Parquet under ``target/<batch_col>=<b>/``; returns the number of files.
 
-    With ``more``, the folder may have earlier batches already.
+    Tables stored in the order of their batches give one or two files a batch.  With
+    ``more``, the folder may have earlier batches already.
     """
-    largest = df.groupBy(batch_col).count().agg(F.max("count")).first()[0] or 0
-    files = max(1, math.ceil(largest / ROWS_PER_FILE))
-    # Rows are dealt evenly, so each of these tasks has its share of every batch.
-    dealt = df.repartition(batch_col) if files == 1 else df.repartition(files)
-    dealt.write.mode("append" if more else "error").partitionBy(batch_col).parquet(target)
+    spark = df.sparkSession
+    fs = HadoopFS(spark, target)
+    before = _files_by_batch(fs, target) if more else {}
+    df.write.mode("append" if more else "error").partitionBy(batch_col).parquet(target)
+    files = _files_by_batch(fs, target)
+    most = max(files.values(), default=0)
+    short = {batch: most - n for batch, n in files.items() if n < most and batch not in before}
+    if short:
+        empty = f"{target.rstrip('/')}-empty"
+        spark.createDataFrame([], df.drop(batch_col).schema).coalesce(1).write.mode("overwrite").parquet(empty)
+        source = next(f for f in fs.list_files(empty) if f.endswith(_PART_SUFFIXES))
+        for batch, missing in short.items():
+            for i in range(missing):
+                fs.copy(source, f"{target}/{batch_col}={batch}/part-empty-{i:05d}.parquet")
 
     def batch_of(path: str) -> int:
         return int(path.split(f"{batch_col}=")[1].split("/")[0])
 
-    return _order_files_by_mtime(df.sparkSession, target, batch_of)
+    return _order_files_by_mtime(spark, target, batch_of)
 
 
 def files_per_batch(spark: SparkSession, source: str) -> int:
-    """How many files the batches of a landed folder have."""
-    fs = HadoopFS(spark, source)
-    batches = [name for name in fs.list_names(source) if "=" in name]
-    return max([1, *(sum(f.endswith(_PART_SUFFIXES) for f in fs.list_names(f"{source}/{b}")) for b in batches[:1])])
+    """How many files the newest batch of a landed folder has, and with it those that a stream has yet to read."""
+    files = _files_by_batch(HadoopFS(spark, source), source)
+    return max(1, files[max(files)]) if files else 1
 
 
 def read_batch_stream(spark: SparkSession, source: str, schema: T.StructType,

@@ -90,6 +90,9 @@ class HadoopFS:
     def delete(self, p: str, recursive: bool = False) -> None:
         self._fs.delete(self.path(p), recursive)
 
+    def copy(self, src: str, dst: str) -> None:
+        self._jvm.org.apache.hadoop.fs.FileUtil.copy(self._fs, self.path(src), self._fs, self.path(dst), False, self._conf)
+
     def set_mtime(self, p: str, millis: int) -> None:
         self._fs.setTimes(self.path(p), millis, -1)
 

@@ -147,9 +147,22 @@ def test_bucketed_counts_are_exact_for_their_bounds(spark, few):
     assert sum(r["count"] for r in rows) == 8 * len(points)
 
 
-def test_large_batches_are_landed_in_several_files(spark, few, monkeypatch):
-    expected = sorted(map(tuple, word_jobs.batch_distinct_count_job(spark, few).collect()))
-    monkeypatch.setattr(landing, "ROWS_PER_FILE", 7)
-    source = stream_jobs.landed(spark, few, "word_events", fresh_dir(spark, "test-large"))
-    assert landing.files_per_batch(spark, source) > 1
-    assert sorted(map(tuple, word_jobs.batch_distinct_count_job(spark, few).collect())) == expected
+def test_triggers_take_whole_batches_from_any_number_of_files(spark):
+    run = fresh_dir(spark, "test-landing")
+    rows = spark.range(0, 900, numPartitions=6).selectExpr("id", "cast(least(id div 100, 5) AS int) AS batch_seq")
+
+    def read(batches):
+        seen = []
+        query = (landing.read_batch_stream(spark, f"{run}/landed", rows.schema).writeStream
+                 .foreachBatch(lambda df, _: seen.append(sorted(map(tuple, df.groupBy("batch_seq").count().collect()))))
+                 .option("checkpointLocation", f"{run}/checkpoint").trigger(availableNow=True).start())
+        query.awaitTermination()
+        assert query.exception() is None
+        assert seen == [[(b, 400 if b == 5 else 100)] for b in batches]
+
+    landing.land_by_batch(rows.where("batch_seq < 3"), f"{run}/landed")
+    assert landing.files_per_batch(spark, f"{run}/landed") == 2
+    read(range(3))
+    landing.land_by_batch(rows.where("batch_seq >= 3"), f"{run}/landed", more=True)
+    assert landing.files_per_batch(spark, f"{run}/landed") == 3
+    read(range(3, 6))
