@@ -9,7 +9,9 @@ as a batch DataFrame.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import time
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.vectors import vector_qualifies
@@ -19,6 +21,8 @@ from ..operators.labeled import labeled_points
 from ..session import fresh_dir
 from ..sources.landing import land_by_batch, read_batch_stream
 from ..sources.tables import LABELED_COUNTS, SCORE_REQUESTS, read_table
+from ..streaming.changes import ChangeTable
+from ..streaming.joint import JointNaiveBayes
 from ..streaming.scoring import score_with_newest
 from ..streaming.sinks import (EpochFolderSink, LiveTable, SmallResultSink, foreach_batch_sink,
                                run_to_end)
@@ -96,6 +100,38 @@ def nb_shared_train_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return trainer.model()
 
 
+def nb_concurrent_train_job(spark: SparkSession, tables_dir: str, streams: int = 2, restart_after: int = 5) -> DataFrame:
+    """Train one model from several streams at once, each with the rows of its own gateways.
+
+    A gateway's rows go to the stream that its name's hash picks.  Once it has learned from ``restart_after`` batches, the
+    first stream is stopped and started again while the others go on, as when it is moved to another
+    machine; the model is the same as without that.
+    """
+    run = fresh_dir(spark, "nb-concurrent")
+    joint = JointNaiveBayes(spark, f"{run}/model", _prepare_training, NUM_FEATURES)
+    sources = [landed(spark, tables_dir, "labeled_counts", f"{run}/{i}", where=f"pmod(xxhash64(feed), {streams}) = {i}") for i in range(streams)]
+    trainers, queries = {}, {}
+
+    def start(i: int) -> None:
+        trainers[i] = joint.trainer(f"gateways-{i}")
+        queries[i], = trainers[i].start(read_batch_stream(spark, sources[i], LABELED_COUNTS), f"{run}/checkpoint-{i}")
+
+    try:
+        for i in range(streams):
+            start(i)
+        while queries[0].isActive and len(trainers[0].store.versions()) < restart_after:
+            time.sleep(0.2)
+        queries[0].stop()
+        start(0)
+        for query in queries.values():
+            run_to_end(query)
+    finally:
+        for i, query in queries.items():
+            query.stop()
+            trainers[i].store.release()
+    return joint.model().select("class_idx", "label", "n_rows", "log_prior", "log_theta")
+
+
 def nb_score_snapshot_stream_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Score the whole request stream with the one model committed after batch 47."""
     run = fresh_dir(spark, "nb-score-snapshot")
@@ -219,7 +255,7 @@ def token_counts_stream_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Live (label, pos, value) count table over the training stream."""
     run = fresh_dir(spark, "token-counts")
     src = landed(spark, tables_dir, "labeled_counts", run)
-    table = LiveTable(spark, f"{run}/table", "token_counts")
+    table = ChangeTable(spark, f"{run}/table", ["label", "pos", "value"], name="token_counts")
     counts = tc.token_counts(_token_rows(read_batch_stream(spark, src, LABELED_COUNTS)))
     # Keys are labels x positions x distinct count values; partial counts are
     # combined before the shuffle, so a few state partitions suffice.
@@ -228,6 +264,22 @@ def token_counts_stream_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.table(table.name).select(*tc.COUNT_COLUMNS)
 
 
+def token_count_changes_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The entries of the count table that each micro-batch changed, for copies of the table to follow.
+
+    ``added`` tokens of an entry came with the batch, which makes ``count`` so far.
+    """
+    run = fresh_dir(spark, "token-changes")
+    src = landed(spark, tables_dir, "labeled_counts", run)
+    table = ChangeTable(spark, f"{run}/table", ["label", "pos", "value"])
+    rows = labeled_points(read_batch_stream(spark, src, LABELED_COUNTS), NUM_FEATURES, keep=("batch_seq",), allow_negative=True)
+    counts = (tc.explode_tokens(rows, keep=("batch_seq",)).groupBy("label", "pos", "value")
+              .agg(F.count(F.lit(1)).alias("count"), F.max("batch_seq").alias("batch_seq")))
+    run_to_end(table.start(counts, f"{run}/checkpoint", state_partitions=max(1, spark.sparkContext.defaultParallelism // 4)))
+    before = F.lag("count", 1, 0).over(Window.partitionBy("label", "pos", "value").orderBy("epoch"))
+    return table.changes().select("batch_seq", "label", "pos", "value", (F.col("count") - before).alias("added"), "count")
+
+
 def _count_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One committed version of the count table."""
     store = SnapshotStore(spark, fresh_dir(spark, "token-table"))
@@ -286,10 +338,21 @@ TOKEN_COUNTS_SQL = _TOKENS_SQL + """
 SELECT label, pos::INTEGER AS pos, value, count(*) AS count FROM tok GROUP BY label, pos, value
 """
 
+TOKEN_COUNT_CHANGES_SQL = _TOKENS_SQL.replace("SELECT row_id, label, gen", "SELECT batch_seq, label, gen") + """
+SELECT batch_seq, label, pos::INTEGER AS pos, value, count(*) AS added,
+       (sum(count(*)) OVER (PARTITION BY label, pos, value ORDER BY batch_seq))::BIGINT AS count
+FROM tok GROUP BY batch_seq, label, pos, value
+"""
+
 TOKEN_LABEL_TOTALS_SQL = _TOKENS_SQL + """
 SELECT label, count(*) AS token_total FROM tok GROUP BY label
 """
 
+NB_CONCURRENT_TRAIN_SQL = _VALID_SQL + """,
+train AS (SELECT label, x FROM valid),""" + _model_ctes() + """
+SELECT class_idx, m.label, n AS n_rows, log_prior, log_theta FROM model m JOIN per ON per.label = m.label
+"""
+
 _PER_BATCH_MODEL_SQL = _VALID_SQL + """,
 batches AS (SELECT DISTINCT batch_seq AS b FROM labeled_counts),
 train AS (SELECT t.b, v.label, v.x FROM batches t JOIN valid v ON v.batch_seq <= t.b),""" \

@@ -120,6 +120,37 @@ class SmallResultSink(EpochFolderSink):
         return self.spark.read.schema(schema or self.schema).json(self.root)
 
 
+def _aggregate_query(aggregate: DataFrame, mode: str, publish: BatchFunction, checkpoint: str, name: str | None,
+                     available_now: bool, state_partitions: int | None) -> StreamingQuery:
+    """Start a streaming aggregate with its own number of state partitions."""
+    writer = (aggregate.writeStream.outputMode(mode)
+              .foreachBatch(lambda df, epoch: publish(df, epoch))
+              .option("checkpointLocation", checkpoint))
+    if name:
+        writer = writer.queryName(name)
+    if available_now:
+        writer = writer.trigger(availableNow=True)
+    spark = aggregate.sparkSession
+    n = state_partitions or spark.sparkContext.defaultParallelism
+    key = "spark.sql.shuffle.partitions"
+    previous = spark.conf.get(key)
+    spark.conf.set(key, str(n))
+    try:
+        return writer.start()
+    finally:
+        spark.conf.set(key, previous)
+
+
+def update_query(aggregate: DataFrame, publish: BatchFunction, checkpoint: str, *, available_now: bool = True,
+                 state_partitions: int | None = None) -> StreamingQuery:
+    """Call ``publish(rows, batch_id)`` with the rows of a streaming aggregate that each micro-batch has changed.
+
+    ``state_partitions`` is the number of partitions of the aggregate's state (default: the cluster's cores), which Spark
+    fixes when the checkpoint is first used.
+    """
+    return _aggregate_query(aggregate, "update", publish, checkpoint, None, available_now, state_partitions)
+
+
 class LiveTable:
     """A streaming aggregate published as a uniquely named view, replaced whole per trigger.
 
@@ -163,20 +194,7 @@ class LiveTable:
         rather than inherited from whatever the session's shuffle setting is.
         """
         self._show_latest()
-        writer = (aggregate.writeStream.outputMode("complete")
-                  .foreachBatch(lambda df, epoch: self.publish(df, epoch))
-                  .option("checkpointLocation", checkpoint)
-                  .queryName(self.name))
-        if available_now:
-            writer = writer.trigger(availableNow=True)
-        n = state_partitions or self.spark.sparkContext.defaultParallelism
-        key = "spark.sql.shuffle.partitions"
-        previous = self.spark.conf.get(key)
-        self.spark.conf.set(key, str(n))
-        try:
-            return writer.start()
-        finally:
-            self.spark.conf.set(key, previous)
+        return _aggregate_query(aggregate, "complete", self.publish, checkpoint, self.name, available_now, state_partitions)
 
     def read(self) -> DataFrame:
         """The newest whole table."""

@@ -90,6 +90,10 @@ class HadoopFS:
     def delete(self, p: str, recursive: bool = False) -> None:
         self._fs.delete(self.path(p), recursive)
 
+    def size(self, p: str) -> int:
+        """Bytes of all files under a folder."""
+        return int(self._fs.getContentSummary(self.path(p)).getLength())
+
     def copy(self, src: str, dst: str) -> None:
         self._jvm.org.apache.hadoop.fs.FileUtil.copy(self._fs, self.path(src), self._fs, self.path(dst), False, self._conf)
 

@@ -20,6 +20,8 @@ CASES = [
     (stream_jobs.stream_scan_job, stream_jobs.STREAM_SCAN_SQL),
     (stream_jobs.live_label_counts_job, stream_jobs.LIVE_LABEL_COUNTS_SQL),
     (stream_jobs.token_counts_stream_job, stream_jobs.TOKEN_COUNTS_SQL),
+    (stream_jobs.token_count_changes_job, stream_jobs.TOKEN_COUNT_CHANGES_SQL),
+    (stream_jobs.nb_concurrent_train_job, stream_jobs.NB_CONCURRENT_TRAIN_SQL),
     (stream_jobs.nb_shared_train_job, naive_bayes_jobs.MODEL_SQL),
     (stream_jobs.nb_score_latest_job, stream_jobs.NB_SCORE_LATEST_SQL),
     (stream_jobs.nb_score_snapshot_stream_job, stream_jobs.NB_SCORE_SNAPSHOT_SQL),
