@@ -82,7 +82,7 @@ def nb_model_shape_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _full_model(spark: SparkSession, tables_dir: str) -> nb.NaiveBayesParams:
     """The model fitted on all usable rows."""
-    return fit_model(usable_points(training_rows(spark, tables_dir))).params()
+    return fit_model(usable_points(training_rows(spark, tables_dir))).fitted()
 
 
 def nb_raw_scores_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -100,7 +100,7 @@ def nb_predict_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def nb_predict_thresholds_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Class of label 0.0 needs four times the probability of the others to win."""
-    params = fit_model(usable_points(training_rows(spark, tables_dir))).params()
+    params = fit_model(usable_points(training_rows(spark, tables_dir))).fitted()
     thresholds = [4.0 if lab == 0.0 else 1.0 for lab in params.labels]
     return nb.predict(scoring_rows(spark, tables_dir), params, thresholds=thresholds).select(
         "request_id", "prediction", "predicted_label")
@@ -115,7 +115,7 @@ def _split(points: DataFrame) -> tuple[DataFrame, DataFrame]:
 def nb_holdout_confusion_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Confusion matrix of true against predicted label on the held-out fifth."""
     train, test = _split(usable_points(training_rows(spark, tables_dir), keep=("row_id",)))
-    params = fit_model(train).params()
+    params = fit_model(train).fitted()
     scored = nb.predict(test, params, features_col="features_dense")
     return (scored.groupBy(F.col("label").alias("actual_label"), "predicted_label")
             .agg(F.count(F.lit(1)).alias("n_rows")))

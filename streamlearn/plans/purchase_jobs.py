@@ -1,10 +1,14 @@
-"""Jobs that learn from what customers bought: one feature per part of the catalogue."""
+"""Jobs that learn from what customers ordered."""
 
 from __future__ import annotations
 
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..functions.vectors import assemble_features
+from ..operators.estimators import Standardizer, StreamingKMeans
+from ..operators.kmeans import Centers
 from ..operators.keyed_scores import classify, count_model
 from ..session import fresh_dir
 from .common import write_then_read
@@ -40,6 +44,27 @@ def nb_purchase_segments_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return found.withColumnRenamed("predicted_label", "predicted_segment")
 
 
+def kmeans_customer_segments_job(spark: SparkSession, tables_dir: str, k: int = 4, tolerance: float = 1e-3, seed: int = 42) -> DataFrame:
+    """Group customers by how recently, how often and for how much they ordered.
+
+    Standardising and clustering are one pipeline, which is saved and loaded again before it is applied. It
+    starts from ``k`` seeded random centres and goes on until they stand still.
+    """
+    price = F.col("o_totalprice").cast("double")
+    orders = (spark.read.parquet(f"{tables_dir}/orders.parquet").select("o_custkey", F.col("o_orderdate").cast("date").alias("day"), price.alias("price"))
+              .where("o_custkey IS NOT NULL AND day IS NOT NULL AND price IS NOT NULL AND NOT isnan(price) AND abs(price) < double('Infinity')"))
+    customers = orders.groupBy("o_custkey").agg(F.max("day").alias("last"), F.count(F.lit(1)).alias("n_orders"), F.sum("price").alias("total_spent"))
+    run = fresh_dir(spark, "customer-segments")
+    stored = write_then_read(customers, f"{run}/customers")
+    recency = F.date_diff(F.lit(stored.agg(F.max("last")).first()[0]), "last").alias("recency_days")
+    rows = stored.select("o_custkey", recency, "n_orders", "total_spent").withColumn("features", assemble_features("recency_days", "n_orders", "total_spent"))
+    start = Centers.random(k, 3, 0.0, seed)
+    clusters = StreamingKMeans(tol=tolerance, featuresCol="standardized", predictionCol="segment")
+    clusters.setInitialCenters([list(c) for c in start.centers], list(start.weights))
+    Pipeline(stages=[Standardizer(), clusters]).fit(rows).write().save(f"{run}/pipeline")
+    return PipelineModel.load(f"{run}/pipeline").transform(rows).select("o_custkey", "recency_days", "n_orders", "total_spent", "segment")
+
+
 # Reference SQL (DuckDB).
 NB_PURCHASE_SEGMENTS_SQL = """
 WITH bought AS (

@@ -41,7 +41,7 @@ def test_estimator_takes_long_sparse_vectors(spark, sparse_rows):
     schema = T.StructType([T.StructField("id", T.LongType()), T.StructField("label", T.DoubleType()), T.StructField("features", VectorUDT())])
     table = spark.createDataFrame([(i, label, Vectors.sparse(d, at, x)) for i, label, d, at, x in sparse_rows], schema)
     model = StreamingNaiveBayes().fit(table)
-    params = model.params()
+    params = model.fitted()
     assert model.getNumFeatures() == WIDTH
     assert np.allclose(params.log_prior, prior) and np.allclose(params.log_theta, theta)
     for r in model.transform(table).collect():
