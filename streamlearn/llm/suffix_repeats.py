@@ -5,6 +5,9 @@ lowest hash. Documents meet where they have an anchor in common and bring the te
 meeting builds a suffix array with common-prefix lengths, scans it with a stack for the intervals of
 the common-prefix tree, and keeps those whose occurrences differ in the byte before: the maximal
 repeats, each with all its occurrences.
+
+An anchor can be so frequent that the text around it is too much for one suffix array. There, the strings
+around it are told apart by their hashes, and the first place of each is found by an aggregation.
 """
 
 from __future__ import annotations
@@ -19,7 +22,7 @@ from pyspark.sql import functions as F
 from streamlearn.llm.components import durable
 from streamlearn.llm.occurrences import later_copies, small_side, with_first
 from streamlearn.llm.spans import merged_spans
-from streamlearn.llm.textbytes import Block, byte_values, mix, text_blocks
+from streamlearn.llm.textbytes import Block, byte_values, mix, span_hashes, text_blocks
 
 LEAST_BYTES = 100
 ANCHOR_BYTES = 32
@@ -56,8 +59,11 @@ def anchors(block: Block, least: int) -> tuple[np.ndarray, np.ndarray, np.ndarra
     return text, at - block.bounds[text], hashes[at].view(np.int64)
 
 
-def suffix_order(symbols: np.ndarray) -> tuple[np.ndarray, list[np.ndarray]]:
-    """Suffix array of symbols from 1 to 511, and the ranks by the first 7, 14, 28, ... symbols."""
+def suffix_order(symbols: np.ndarray, longest: int) -> tuple[np.ndarray, list[np.ndarray]]:
+    """Suffix array of symbols from 1 to 511, and the ranks by the first 7, 14, 28, ... symbols.
+
+    Suffixes are told apart by their first ``longest`` symbols at least, and not always by later ones.
+    """
     size = len(symbols)
     padded = np.concatenate((symbols, np.zeros(_PACKED, np.int64)))
     keys = np.zeros(size, np.int64)
@@ -72,7 +78,7 @@ def suffix_order(symbols: np.ndarray) -> tuple[np.ndarray, list[np.ndarray]]:
     while True:
         single = heads & np.append(heads[1:], True)
         rows = np.flatnonzero(~single)  # only suffixes that share a rank are sorted on
-        if not len(rows):
+        if not len(rows) or reach >= longest:
             return order, levels
         suffixes = order[rows]
         ahead = np.where(suffixes + reach < size, rank[np.minimum(suffixes + reach, size - 1)] + 1, 0)
@@ -152,7 +158,7 @@ def repeats(fragments: list[np.ndarray], least: int) -> Iterator[tuple[np.ndarra
         symbols[end - 1 - len(fragment):end - 1] = fragment
         symbols[end - 1 - len(fragment):end - 1] += 2
     left = np.repeat(ends - 1, sizes) - np.arange(ends[-1])
-    order, levels = suffix_order(symbols)
+    order, levels = suffix_order(symbols, int(sizes.max()))
     prefixes = common_prefixes(symbols, order, levels, left)
     for low, high, length in repeat_intervals(prefixes, np.append(1, symbols)[order] - 1, least):
         yield order[low:high + 1], length
@@ -197,6 +203,59 @@ def _shared(found: DataFrame) -> DataFrame:
     return found.repartition("anchor").sortWithinPartitions("anchor", "id", "at").mapInArrow(keep, "host long, anchor long, id long, at long")
 
 
+def _crowded_spans(texts: DataFrame, places: DataFrame, least: int) -> DataFrame:
+    """(id, start, end) of what repeats an earlier string around the anchors at ``places``, however many there are.
+
+    Every ``least``-byte string with such an anchor inside counts. Tasks first reduce equal strings to one row.
+    """
+    visits = durable(places.groupBy("id").agg(F.sort_array(F.collect_list("at")).alias("visits")))
+    visited = texts.join(small_side(visits.select("id")), "id", "left_semi").join(visits, "id").select("id", "text", "visits")
+
+    def strings(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        for batch in batches:
+            ids, lists = batch.column(0).to_numpy(), batch.column(2)
+            at, edges = lists.flatten().to_numpy(), np.concatenate(([0], np.cumsum(lists.value_lengths().to_numpy())))
+            for block in text_blocks(batch.column(1)):
+                text = np.repeat(np.arange(block.last - block.first), np.diff(edges[block.first:block.last + 1]))
+                anchor = at[edges[block.first]:edges[block.last]]
+                first = block.bounds[text] + np.maximum(anchor - (least - ANCHOR_BYTES), 0)
+                last = np.minimum(block.bounds[text] + anchor, block.bounds[text + 1] - least)
+                open_ = np.zeros(len(block.data) + 1, np.int64)
+                np.add.at(open_, first, 1)
+                np.subtract.at(open_, last + 1, 1)
+                start = np.flatnonzero(np.cumsum(open_)[:-1] > 0)
+                owner = np.searchsorted(block.bounds, start, side="right") - 1
+                yield (span_hashes(block.data, start, start + least, byte_values()).view(np.int64), ids[block.first:block.last][owner],
+                       start - block.bounds[owner])
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for hashes, ids, starts in strings(batches):
+            order = np.lexsort((starts, ids, hashes))
+            heads = np.flatnonzero(np.append(True, hashes[order][1:] != hashes[order][:-1])) if len(order) else order
+            rows = order[heads]
+            yield pa.RecordBatch.from_arrays([pa.array(hashes[rows]), pa.array(ids[rows]), pa.array(starts[rows]), pa.array(np.diff(np.append(heads, len(order))))],
+                                             names=["hash", "id", "start", "n"])
+
+    def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for columns in strings(batches):
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["hash", "id", "start"])
+
+    firsts = durable(visited.mapInArrow(count, "hash long, id long, start long, n long").groupBy("hash")
+                     .agg(F.min(F.struct("id", "start")).alias("first"), F.sum("n").alias("n")).where("n > 1").drop("n"))
+    again = (visited.mapInArrow(each, "hash long, id long, start long").join(small_side(firsts), "hash")
+             .where(F.struct("id", "start") != F.col("first")).groupBy("id").agg(F.sort_array(F.collect_list("start")).alias("starts")))
+
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            lists = batch.column(1)
+            start, owner = lists.flatten().to_numpy(), np.repeat(batch.column(0).to_numpy(), lists.value_lengths().to_numpy())
+            heads = np.flatnonzero(np.append(True, (owner[1:] != owner[:-1]) | (start[1:] > start[:-1] + least))) if len(start) else start
+            tails = np.append(heads[1:], len(start))[:len(heads)] - 1
+            yield pa.RecordBatch.from_arrays([pa.array(owner[heads]), pa.array(start[heads]), pa.array(start[tails] + least)], names=["id", "start", "end"])
+
+    return again.mapInArrow(merge, "id long, start long, end long")
+
+
 def repeated_spans(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text", least: int = LEAST_BYTES) -> DataFrame:
     """(id, spans): the bytes of every document that lie in a string of ``least`` bytes that starts earlier, too.
 
@@ -211,6 +270,9 @@ def repeated_spans(documents: DataFrame, id_column: str = "doc_id", text_column:
 
     shared = durable(_shared(_anchor_rows(texts, least)))
     reach = 2 * (least - ANCHOR_BYTES)
+    frequent = small_side(durable(shared.groupBy("anchor").count().where(F.col("count") * (reach + ANCHOR_BYTES) > MEETING_BYTES).select("anchor")))
+    crowded = _crowded_spans(texts, shared.join(frequent, "anchor", "left_semi"), least)
+    shared = shared.join(frequent, "anchor", "left_anti")
     parts = shared.groupBy("host").agg(F.ceil(F.count("*") * reach / F.lit(MEETING_BYTES)).cast("int").alias("parts"))
     visits = (shared.join(parts, "host").withColumn("part", F.pmod(F.xxhash64("anchor"), F.col("parts")).cast("int"))
               .groupBy("id").agg(F.sort_array(F.collect_list(F.struct("host", "part", "at"))).alias("visits")))
@@ -257,7 +319,7 @@ def repeated_spans(documents: DataFrame, id_column: str = "doc_id", text_column:
 
     found = pieces.groupBy("host", "part").applyInArrow(compare, "id long, start long, end long")
     whole = copies.select("id", F.lit(0).cast("long").alias("start"), F.col("size").alias("end"))
-    return merged_spans(found.union(whole), "id").withColumnRenamed("id", id_column)
+    return merged_spans(found.union(crowded).union(whole), "id").withColumnRenamed("id", id_column)
 
 
 def _pieces(out: tuple[list, ...]) -> pa.RecordBatch:

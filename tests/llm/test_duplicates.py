@@ -79,10 +79,16 @@ def test_jaccard_groups(spark, monkeypatch, meeting):
     assert {i: (r["n_shingles"], r["component_id"]) for i, r in found.items()} == {i: (len(s), roots[i]) for i, s in enumerate(sets)}
 
 
-@pytest.mark.parametrize("meeting", [suffix_repeats.MEETING_BYTES, 400])
+@pytest.mark.parametrize("meeting", [suffix_repeats.MEETING_BYTES, 2000, 400])
 def test_repeated_strings(spark, monkeypatch, tmp_path, meeting):
     monkeypatch.setattr(suffix_repeats, "MEETING_BYTES", meeting)
-    texts = _corpus(random.Random(4), 80) + [None, "", "é" * 300, "ab" * 200, "ab" * 200]
+    draw = random.Random(4)
+    texts = _corpus(draw, 80) + [None, "", "é" * 300, "ab" * 200, "ab" * 200, "tail " * 40000]
+    # A notice that many unlike texts have, sometimes cut short or twice.
+    notice = "".join(draw.choices("abcdefgh ", k=260))
+    for i in range(60):
+        before, after = ("".join(draw.choices("xyz ", k=draw.randint(0, 150))) for _ in range(2))
+        texts.append(before + notice[draw.choice([0, 0, 30]):draw.choice([260, 200])] * (1 + i % 9 // 8) + after)
     rows = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "doc_id long, text string")
     rows.write.parquet(f"{tmp_path}/documents.parquet")
     found = {r["doc_id"]: r for r in suffix_repeats.document_repeats(spark, str(tmp_path)).collect()}
