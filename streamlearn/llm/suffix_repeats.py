@@ -13,6 +13,7 @@ around it are told apart by their hashes, and the first place of each is found b
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from streamlearn.llm.components import durable
-from streamlearn.llm.occurrences import later_copies, small_side, with_first
+from streamlearn.llm.occurrences import SENT_IDS, later_copies, small_side, with_first
 from streamlearn.llm.spans import merged_spans
 from streamlearn.llm.textbytes import Block, byte_values, mix, span_hashes, text_blocks
 
@@ -30,6 +31,8 @@ ANCHOR_BYTES = 32
 MEETING_BYTES = 2 << 20
 _PLACE = np.uint64((1 << 24) - 1)
 _PACKED = 7
+#: Part of the anchors that are too frequent to meet.
+_CROWDED = -1
 
 
 def anchors(block: Block, least: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -203,13 +206,14 @@ def _shared(found: DataFrame) -> DataFrame:
     return found.repartition("anchor").sortWithinPartitions("anchor", "id", "at").mapInArrow(keep, "host long, anchor long, id long, at long")
 
 
-def _crowded_spans(texts: DataFrame, places: DataFrame, least: int) -> DataFrame:
-    """(id, start, end) of what repeats an earlier string around the anchors at ``places``, however many there are.
+def _crowded_spans(visited: DataFrame, least: int) -> DataFrame:
+    """(id, start, end) of what repeats an earlier string around the anchors of part ``_CROWDED``, however many there are.
 
-    Every ``least``-byte string with such an anchor inside counts. Tasks first reduce equal strings to one row.
+    Every ``least``-byte string with such an anchor inside counts. Tasks reduce equal strings to one row, and
+    look up the first place of those that repeat, ``SENT_IDS`` of them at a time.
     """
-    visits = durable(places.groupBy("id").agg(F.sort_array(F.collect_list("at")).alias("visits")))
-    visited = texts.join(small_side(visits.select("id")), "id", "left_semi").join(visits, "id").select("id", "text", "visits")
+    here = F.transform(F.filter("visits", lambda v: v["part"] == _CROWDED), lambda v: v["at"])
+    visited = visited.where(F.exists("visits", lambda v: v["part"] == _CROWDED)).select("id", "text", F.array_sort(here).alias("visits"))
 
     def strings(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
         for batch in batches:
@@ -236,24 +240,28 @@ def _crowded_spans(texts: DataFrame, places: DataFrame, least: int) -> DataFrame
             yield pa.RecordBatch.from_arrays([pa.array(hashes[rows]), pa.array(ids[rows]), pa.array(starts[rows]), pa.array(np.diff(np.append(heads, len(order))))],
                                              names=["hash", "id", "start", "n"])
 
-    def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for columns in strings(batches):
-            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["hash", "id", "start"])
-
     firsts = durable(visited.mapInArrow(count, "hash long, id long, start long, n long").groupBy("hash")
-                     .agg(F.min(F.struct("id", "start")).alias("first"), F.sum("n").alias("n")).where("n > 1").drop("n"))
-    again = (visited.mapInArrow(each, "hash long, id long, start long").join(small_side(firsts), "hash")
-             .where(F.struct("id", "start") != F.col("first")).groupBy("id").agg(F.sort_array(F.collect_list("start")).alias("starts")))
+                     .agg(F.min(F.struct("id", "start")).alias("first"), F.sum("n").alias("n")).where("n > 1").select("hash", "first.*"))
 
-    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            lists = batch.column(1)
-            start, owner = lists.flatten().to_numpy(), np.repeat(batch.column(0).to_numpy(), lists.value_lengths().to_numpy())
-            heads = np.flatnonzero(np.append(True, (owner[1:] != owner[:-1]) | (start[1:] > start[:-1] + least))) if len(start) else start
-            tails = np.append(heads[1:], len(start))[:len(heads)] - 1
-            yield pa.RecordBatch.from_arrays([pa.array(owner[heads]), pa.array(start[heads]), pa.array(start[tails] + least)], names=["id", "start", "end"])
+    def later(part: int, parts: int) -> DataFrame:
+        known = firsts.where(F.pmod("hash", F.lit(parts)) == part).toArrow().sort_by("hash")
+        sent = visited.sparkSession.sparkContext.broadcast([known[c].to_numpy() for c in ("hash", "id", "start")])
+
+        def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            names, first_id, first_start = sent.value
+            for hashes, ids, starts in strings(batches):
+                place = np.minimum(np.searchsorted(names, hashes), max(len(names) - 1, 0))
+                hit = np.flatnonzero(names[place] == hashes) if len(names) else np.empty(0, np.int64)
+                hit = hit[(first_id[place[hit]] != ids[hit]) | (first_start[place[hit]] != starts[hit])]
+                owner, start = ids[hit], starts[hit]
+                heads = np.flatnonzero(np.append(True, (owner[1:] != owner[:-1]) | (start[1:] > start[:-1] + least))) if len(hit) else hit
+                tails = np.append(heads[1:], len(hit))[:len(heads)] - 1
+                yield pa.RecordBatch.from_arrays([pa.array(owner[heads]), pa.array(start[heads]), pa.array(start[tails] + least)], names=["id", "start", "end"])
+
+        return visited.mapInArrow(look_up, "id long, start long, end long")
 
-    return again.mapInArrow(merge, "id long, start long, end long")
+    parts = max(1, -(-firsts.count() // SENT_IDS))
+    return reduce(DataFrame.union, [later(part, parts) for part in range(parts)])
 
 
 def repeated_spans(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text", least: int = LEAST_BYTES) -> DataFrame:
@@ -270,11 +278,10 @@ def repeated_spans(documents: DataFrame, id_column: str = "doc_id", text_column:
 
     shared = durable(_shared(_anchor_rows(texts, least)))
     reach = 2 * (least - ANCHOR_BYTES)
-    frequent = small_side(durable(shared.groupBy("anchor").count().where(F.col("count") * (reach + ANCHOR_BYTES) > MEETING_BYTES).select("anchor")))
-    crowded = _crowded_spans(texts, shared.join(frequent, "anchor", "left_semi"), least)
-    shared = shared.join(frequent, "anchor", "left_anti")
+    frequent = shared.groupBy("anchor").count().where(F.col("count") * (reach + ANCHOR_BYTES) > MEETING_BYTES).select("anchor", F.lit(_CROWDED).alias("crowded"))
     parts = shared.groupBy("host").agg(F.ceil(F.count("*") * reach / F.lit(MEETING_BYTES)).cast("int").alias("parts"))
-    visits = (shared.join(parts, "host").withColumn("part", F.pmod(F.xxhash64("anchor"), F.col("parts")).cast("int"))
+    part = F.coalesce("crowded", F.pmod(F.xxhash64("anchor"), F.col("parts")).cast("int"))
+    visits = (shared.join(small_side(durable(frequent)), "anchor", "left").join(parts, "host").withColumn("part", part)
               .groupBy("id").agg(F.sort_array(F.collect_list(F.struct("host", "part", "at"))).alias("visits")))
     visits = durable(visits)
 
@@ -289,6 +296,10 @@ def repeated_spans(documents: DataFrame, id_column: str = "doc_id", text_column:
                 for row in range(block.first, block.last):
                     a, b = block.bounds[row - block.first:row - block.first + 2]
                     host, part, at = (f[edges[row]:edges[row + 1]] for f in fields)
+                    met = part != _CROWDED
+                    if not met.any():
+                        continue
+                    host, part, at = host[met], part[met], at[met]
                     start = np.maximum(at - (least - ANCHOR_BYTES), 0)
                     end = np.minimum(at + least, b - a)
                     new = np.concatenate(([True], (host[1:] != host[:-1]) | (part[1:] != part[:-1]) | (start[1:] > end[:-1])))
@@ -319,7 +330,7 @@ def repeated_spans(documents: DataFrame, id_column: str = "doc_id", text_column:
 
     found = pieces.groupBy("host", "part").applyInArrow(compare, "id long, start long, end long")
     whole = copies.select("id", F.lit(0).cast("long").alias("start"), F.col("size").alias("end"))
-    return merged_spans(found.union(crowded).union(whole), "id").withColumnRenamed("id", id_column)
+    return merged_spans(found.union(_crowded_spans(wanted, least)).union(whole), "id").withColumnRenamed("id", id_column)
 
 
 def _pieces(out: tuple[list, ...]) -> pa.RecordBatch:

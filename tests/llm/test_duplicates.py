@@ -82,6 +82,7 @@ def test_jaccard_groups(spark, monkeypatch, meeting):
 @pytest.mark.parametrize("meeting", [suffix_repeats.MEETING_BYTES, 2000, 400])
 def test_repeated_strings(spark, monkeypatch, tmp_path, meeting):
     monkeypatch.setattr(suffix_repeats, "MEETING_BYTES", meeting)
+    monkeypatch.setattr(suffix_repeats, "SENT_IDS", meeting)
     draw = random.Random(4)
     texts = _corpus(draw, 80) + [None, "", "é" * 300, "ab" * 200, "ab" * 200, "tail " * 40000]
     # A notice that many unlike texts have, sometimes cut short or twice.
