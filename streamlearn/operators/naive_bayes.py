@@ -33,6 +33,8 @@ INF = float("inf")
 # generated code grows past what Spark compiles well and batches are scored as matrices.
 MAX_LITERAL_CELLS = 4096
 
+# Models for many groups travel to the rows they score up to this many log likelihoods in all.
+MAX_SENT_CELLS = 5_000_000
 # Vectors up to this length are summed with one aggregate per position, longer ones by position.
 MAX_SUMMED_FEATURES = 64
 
@@ -351,3 +353,13 @@ def models_as_arrays(models: DataFrame, group_cols: Sequence[str]) -> DataFrame:
                          F.col("_m.log_prior").alias("priors"),
                          F.col("_m.log_theta").alias("thetas"))
 
+
+def models_to_join(models: DataFrame) -> tuple[DataFrame, int]:
+    """The models of :func:`models_as_arrays`, ready to be joined with the rows they score, and their largest number of classes.
+
+    They are marked for broadcast only if they are few and small enough.  Otherwise Spark shuffles both sides and splits
+    the groups with the most rows.
+    """
+    classes = F.size("labels")
+    most, cells = models.agg(F.max(classes), F.sum(classes.cast("long") * F.size(F.get("thetas", F.lit(0))))).first()
+    return (F.broadcast(models) if (cells or 0) <= MAX_SENT_CELLS else models), most or 1

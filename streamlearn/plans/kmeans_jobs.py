@@ -247,15 +247,6 @@ def kmeans_multi_start_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return out.withColumn("rank", F.row_number().over(rank).cast("int"))
 
 
-def kmeans_random_start_job(spark: SparkSession, tables_dir: str, k: int = 6, weight: float = 0.01, seed: int = 42) -> DataFrame:
-    """Train from ``k`` seeded standard-normal centres; the start depends on nothing but the seed."""
-    start = km.Centers.random(k, POINT_DIM, weight, seed)
-    _, history = train_by_batch(qualifying_points(spark, tables_dir), [start])
-    final = history[-1][0] if history else start
-    rows = [(i, list(a), list(b), w) for i, (a, b, w) in enumerate(zip(start.centers, final.centers, final.weights))]
-    return spark.createDataFrame(rows, "cluster int, start_center array<double>, center array<double>, weight double")
-
-
 def kmeans_order_sensitivity_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Train on drifting points by ascending and by descending batch, and measure how far the centres differ."""
     start = warm_start(spark, tables_dir)
@@ -317,6 +308,22 @@ def kmeans_stream_train_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return hist.select(F.col("batch_seq").cast("int"), "cluster", "center", "weight")
 
 
+def kmeans_random_start_job(spark: SparkSession, tables_dir: str, k: int = 6, weight: float = 0.01, seed: int = 42) -> DataFrame:
+    """Train on the point stream from ``k`` seeded standard-normal centres; the start depends on nothing but the seed."""
+    from ..sources.landing import read_batch_stream
+    from ..sources.tables import POINTS
+    from .stream_jobs import landed
+    run = fresh_dir(spark, "kmeans-random")
+    start = km.Centers.random(k, POINT_DIM, weight, seed)
+    trainer = _stream_trainer(spark, f"{run}/model")
+    trainer.initialize(start)
+    source = landed(spark, tables_dir, "points", run)
+    trainer.run(read_batch_stream(spark, source, POINTS), f"{run}/checkpoint", rejects_stream=read_batch_stream(spark, source, POINTS, batches_per_trigger=None))
+    final = trainer.centers()
+    rows = [(i, list(a), list(b), w) for i, (a, b, w) in enumerate(zip(start.centers, final.centers, final.weights))]
+    return spark.createDataFrame(rows, "cluster int, start_center array<double>, center array<double>, weight double")
+
+
 def kmeans_predict_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Assign the point stream to the clusters of the model committed after batch 47."""
     from ..sources.tables import POINTS

@@ -159,15 +159,14 @@ def nb_cross_feed_accuracy_job(spark: SparkSession, tables_dir: str) -> DataFram
     points = usable_points(training_rows(spark, tables_dir), keep=("feed",))
     own = write_then_read(nb.class_stats(points, NUM_FEATURES, group_cols=["feed"]), fresh_dir(spark, "feed-stats"))
     total = own.groupBy("label", "pos").agg(F.sum("n_rows").alias("all_rows"), F.sum("feature_sum").alias("all_sum"))
-    # Feeds are few: each gets all cells of the model, also those it has no rows for.
-    feeds = F.array(*[F.lit(r["feed"]) for r in own.select("feed").distinct().collect()])
-    every = total.withColumn("feed", F.explode(feeds)).join(own, ["feed", "label", "pos"], "left")
+    # Each feed gets all cells of the model, also those it has no rows for.
+    every = own.select("feed").distinct().crossJoin(total).join(own, ["feed", "label", "pos"], "left")
     others = every.select("feed", "label", "pos", (F.col("all_rows") - F.coalesce("n_rows", F.lit(0))).alias("n_rows"),
                           (F.col("all_sum") - F.coalesce("feature_sum", F.lit(0.0))).alias("feature_sum")).where("n_rows > 0")
     models = write_then_read(nb.models_as_arrays(nb.model_from_stats(others, group_cols=["feed"]), ["feed"]), fresh_dir(spark, "feed-models"))
-    n_classes = models.agg(F.max(F.size("labels"))).first()[0] or 1
+    models, n_classes = nb.models_to_join(models)
     raw = nb.raw_scores_unrolled("features_dense", "priors", "thetas", n_classes, NUM_FEATURES)
-    scored = points.join(F.broadcast(models), "feed").withColumn("prediction", nb.first_argmax_array(raw))
+    scored = points.join(models, "feed").withColumn("prediction", nb.first_argmax_array(raw))
     right = F.coalesce(F.get("labels", F.col("prediction")) == F.col("label"), F.lit(False))
     return (scored.groupBy("feed").agg(F.count(F.lit(1)).alias("n_rows"), F.count_if(right).alias("n_correct"))
             .withColumn("accuracy", F.col("n_correct") / F.col("n_rows")))

@@ -26,9 +26,8 @@ def score_with_newest(rows: DataFrame, store: SnapshotStore, num_features: int,
     stats = store.history(versions=[v for _, v in picked])
     models = nb.models_as_arrays(nb.model_from_stats(stats, smoothing, group_cols=["version"]), ["version"])
     chosen = spark.createDataFrame(picked, f"{batch_col} int, version int")
-    per_batch = chosen.join(models, "version").drop("version")
-    n_classes = per_batch.agg(F.max(F.size("labels"))).first()[0]
-    joined = rows.join(F.broadcast(per_batch), batch_col, "left")
+    per_batch, n_classes = nb.models_to_join(chosen.join(models, "version").drop("version"))
+    joined = rows.join(per_batch, batch_col, "left")
     scored = joined.withColumn("_raw", nb.raw_scores_unrolled(features_col, "priors", "thetas", n_classes, num_features))
     # Places past a model's number of classes are NULL and count for nothing.
     shares = F.aggregate("_raw", F.lit(0.0), lambda total, r: total + F.coalesce(F.exp(r - F.array_max("_raw")), F.lit(0.0)))
