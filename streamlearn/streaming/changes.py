@@ -14,6 +14,8 @@ from .snapshots import SnapshotStore
 
 # Changes are merged into the table once they outgrow it, and this many bytes.
 MERGE_BYTES = 64 << 20
+# A table smaller than that is merged after so many triggers, which spares its readers many small files.
+MERGE_TRIGGERS = 20
 
 
 class ChangeTable:
@@ -33,19 +35,24 @@ class ChangeTable:
         self.merge_bytes = merge_bytes
         self.log = EpochFolderSink(spark, f"{root.rstrip('/')}/changes")
         self.merged = SnapshotStore(spark, f"{root.rstrip('/')}/merged")
+        self._sizes: dict[int, int] = {}  # bytes of the triggers known to be complete
 
     def publish(self, changed: DataFrame, epoch: int) -> None:
         self.log(changed, epoch)
         base = self.merged.latest()
-        added = sum(self.log.fs.size(self.log.path(e)) for e in self._epochs(base.batch if base else -1))
-        if added > max(self.merge_bytes, self.merged.fs.size(self.merged.data_path(base.version)) if base else 0):
+        size = self.merged.fs.size(self.merged.data_path(base.version)) if base else 0
+        waiting = self._epochs(base.batch if base else -1)
+        if sum(self._sizes[e] for e in waiting) > max(self.merge_bytes, size) or size < self.merge_bytes and len(waiting) >= MERGE_TRIGGERS:
             self.merged.commit(self.read(), batch=epoch, rows=-1)
         self.read().createOrReplaceTempView(self.name)
 
     def _epochs(self, after: int) -> list[int]:
         """Complete triggers after one."""
-        found = (int(name.split("=")[1]) for name in self.log.fs.list_names(self.log.root) if name.startswith("epoch="))
-        return sorted(e for e in found if e > after and self.log.fs.exists(f"{self.log.path(e)}/_SUCCESS"))
+        found = [int(name.split("=")[1]) for name in self.log.fs.list_names(self.log.root) if name.startswith("epoch=")]
+        for e in found:
+            if e > after and e not in self._sizes and self.log.fs.exists(f"{self.log.path(e)}/_SUCCESS"):
+                self._sizes[e] = self.log.fs.size(self.log.path(e))
+        return sorted(e for e in found if e > after and e in self._sizes)
 
     def start(self, aggregate: DataFrame, checkpoint: str, *, available_now: bool = True, state_partitions: int | None = None) -> StreamingQuery:
         """Run a streaming aggregate, whose keys are those of the table, into it."""

@@ -4,6 +4,7 @@ import pytest
 
 from streamlearn.operators import naive_bayes as nb
 from streamlearn.session import fresh_dir
+from streamlearn.streaming import changes
 from streamlearn.streaming.changes import ChangeTable
 from streamlearn.streaming.joint import JointNaiveBayes
 
@@ -13,8 +14,9 @@ def _trigger(spark, numbers, epoch):
     return spark.createDataFrame([(i, i * i + epoch) for i in numbers], "k int, v int")
 
 
-@pytest.mark.parametrize("merge_bytes", [1 << 40, 0])
-def test_table_is_the_newest_row_of_every_key(spark, merge_bytes):
+@pytest.mark.parametrize("merge_bytes, triggers", [(1 << 40, 20), (1 << 40, 2), (0, 20)])
+def test_table_is_the_newest_row_of_every_key(spark, monkeypatch, merge_bytes, triggers):
+    monkeypatch.setattr(changes, "MERGE_TRIGGERS", triggers)
     root = fresh_dir(spark, "test-changes")
     table = ChangeTable(spark, root, ["k"], merge_bytes=merge_bytes)
     want = {}
@@ -23,7 +25,7 @@ def test_table_is_the_newest_row_of_every_key(spark, merge_bytes):
         table.publish(_trigger(spark, numbers, 99), epoch)  # a replay changes nothing
         want |= {i: i * i + epoch for i in numbers}
         assert {r.k: r.v for r in spark.table(table.name).collect()} == want
-    assert bool(table.merged.versions()) == (merge_bytes == 0)
+    assert bool(table.merged.versions()) == (merge_bytes == 0 or triggers == 2)
     # One changed key of a thousand takes a small part of what the whole table took.
     assert table.log.fs.size(table.log.path(1)) < table.log.fs.size(table.log.path(0)) / 5
     assert {r.k for r in table.changes(after=4).collect()} == {1}
