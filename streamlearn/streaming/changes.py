@@ -7,6 +7,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from .sinks import EpochFolderSink, update_query
@@ -36,9 +37,11 @@ class ChangeTable:
         self.log = EpochFolderSink(spark, f"{root.rstrip('/')}/changes")
         self.merged = SnapshotStore(spark, f"{root.rstrip('/')}/merged")
         self._sizes: dict[int, int] = {}  # bytes of the triggers known to be complete
+        self._schema: T.StructType | None = None  # of the changes, once a trigger has shown it
 
     def publish(self, changed: DataFrame, epoch: int) -> None:
         self.log(changed, epoch)
+        self._schema = changed.schema
         base = self.merged.latest()
         size = self.merged.fs.size(self.merged.data_path(base.version)) if base else 0
         waiting = self._epochs(base.batch if base else -1)
@@ -65,7 +68,10 @@ class ChangeTable:
         epochs = self._epochs(after)
         if not epochs:
             raise RuntimeError(f"no trigger after {after} is complete under {self.log.root}")
-        return self.spark.read.option("basePath", self.log.root).parquet(*map(self.log.path, epochs))
+        reader = self.spark.read.option("basePath", self.log.root)
+        if self._schema is not None:
+            reader = reader.schema(T.StructType([*self._schema, T.StructField("epoch", T.IntegerType())]))
+        return reader.parquet(*map(self.log.path, epochs))
 
     def read(self) -> DataFrame:
         """The table as of the last complete trigger."""
