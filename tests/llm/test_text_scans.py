@@ -131,21 +131,55 @@ def test_toxic_texts_are_told_apart(spark):
     assert {r["score"] for r in unlearned.collect()} == {0.0}
 
 
+def _plain(notice):
+    return notice.replace("[", "").replace("]", "")
+
+
 def test_license_notices(spark):
     filler = " ".join(f"w{i}" for i in range(120))
-    long = licenses.NOTICES["MIT-permission"]
-    changed = long.replace("merge", "join")
-    rows = [(0, f"{filler} {licenses.NOTICES['MIT']} {filler}"), (1, f"{filler}\n{licenses.NOTICES['GPL-3.0'].upper()}"), (2, long), (3, f"{filler} {changed} {filler}"),
-            (4, filler), (5, None), (6, ""), (7, "the MIT"), (8, licenses.NOTICES["CC-BY-NC-4.0"]), (8, licenses.NOTICES["CC-BY-NC-4.0"])]
-    found = licenses.scan_licenses(spark.createDataFrame([(i, t, "x") for i, t in rows], "doc_id long, text string, license string")).collect()
-    assert sorted((r["doc_id"], r["license"]) for r in found) == [
-        (0, "MIT"), (1, "GPL-3.0"), (2, "MIT-permission"), (3, "MIT-permission"), (8, "CC-BY-NC-4.0"), (8, "CC-BY-NC-4.0")]
-    first = next(r for r in found if r["doc_id"] == 0)
-    assert (first["first_word"], first["last_word"], first["contained"]) == (120, 124, 1.0)
-
-
-def test_bands_rarely_miss():
-    for size in range(1, 200):
-        window, step, bands = licenses.window_plan(size)
-        least = -(-8 * size // 10)
-        assert (1 - least / (size + window - least)) ** bands <= licenses.MISSED and window >= size + step - 1
+    notices = licenses.common_notices()
+    rows = [(f"{license} {n}", f"{filler}\n{_plain(text).upper() if n % 2 else _plain(text)}. {filler}", license)
+            for license, texts in notices.items() for n, text in enumerate(texts)]
+    odd = [("filler", filler), ("null", None), ("empty", ""), ("short", "the MIT"), ("twice", "Licensed under CC BY-NC 4.0."), ("twice", "Licensed under CC BY-NC 4.0."),
+           ("long", f"{filler} " * 2000 + "Released under the MIT License.")]
+    documents = spark.createDataFrame(rows + [(i, t, None) for i, t in odd], "doc_id string, text string, license string")
+    found = licenses.scan_licenses(documents).collect()
+    assert sorted((r["doc_id"], r["license"]) for r in found) == sorted(
+        [(i, license) for i, _, license in rows] + [("twice", "CC-BY-NC-4.0")] * 2 + [("long", "MIT")])
+    assert next((r["first_word"], r["last_word"], r["contained"]) for r in found if r["doc_id"] == "long") == (240000, 240004, 1.0)
+    assert licenses.scan_licenses(documents.limit(0)).count() == licenses.scan_licenses(documents, {}).count() == 0
+
+
+def test_versions_and_relatives_of_a_license_are_told_apart(spark):
+    header = ("This program is free software; you can redistribute it and/or modify it under the terms of the GNU {} Public License as published by "
+              "the Free Software Foundation; either version {} of the License, or (at your option) any later version.")
+    rows = [("GPL-2.0", header.format("General", "2")), ("GPL-3.0", header.format("General", "3")), ("LGPL-2.1", header.format("Lesser General", "2.1")),
+            ("AGPL-3.0", header.format("Affero General", "3")), (None, header.format("General", "9")), ("GPL-2.0", "Licensed under the GNU General Public License, version 2."),
+            (None, "Licensed under the GNU General Public License, version 1."), ("Apache-2.0", "licensed under the Apache License, version 2.0"),
+            (None, "licensed under the Apache License, version 1.1")]
+    found = licenses.scan_licenses(spark.createDataFrame([(i, t) for i, (_, t) in enumerate(rows)], "doc_id long, text string")).collect()
+    assert sorted((r["doc_id"], r["license"]) for r in found) == [(i, license) for i, (license, _) in enumerate(rows) if license]
+
+
+def test_license_containment_equals_a_plain_count(spark):
+    draw = random.Random(7)
+    notices = {f"n{size}": [" ".join(f"{size}x{i}" for i in range(size))] for size in (5, 6, 9, 13, 14, 20, 33, 60, 150)}  # made-up words
+
+    def shingles(words):
+        return {tuple(words[i:i + 5]) for i in range(len(words) - 4)}
+
+    rows, expected = [], {}
+    for n in range(400):
+        license = draw.choice(sorted(notices))
+        own = notices[license][0].split()
+        words = list(own)
+        for _ in range(draw.randint(0, 1 + len(own) // 20)):
+            place = draw.randrange(len(words))
+            words[place:place + draw.randint(0, 1)] = ["new"] * draw.randint(0, 1)
+        share = len(shingles(own) & shingles(words)) / len(shingles(own))
+        before = draw.randint(0, 30)
+        rows.append((n, " ".join([f"a{i}" for i in range(before)] + words + [f"b{i}" for i in range(draw.randint(0, 30))])))
+        if share >= 0.8:
+            expected[n] = (license, share)
+    found = licenses.scan_licenses(spark.createDataFrame(rows, "doc_id long, text string"), notices).collect()
+    assert {r["doc_id"]: (r["license"], r["contained"]) for r in found} == expected and 50 < len(expected) < 400
