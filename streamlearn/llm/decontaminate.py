@@ -44,7 +44,8 @@ class Phrases(NamedTuple):
     vocabulary: np.ndarray  # sorted word hashes; symbol = place + _FIRST
     symbols: np.ndarray
     bounds: np.ndarray
-    item_ids: np.ndarray    # in string order
+    items: np.ndarray       # place of each item's id in ``item_ids``
+    item_ids: np.ndarray    # distinct, in string order
 
 
 def _symbols(vocabulary: np.ndarray, hashes: np.ndarray) -> np.ndarray:
@@ -65,8 +66,11 @@ def make_phrases(items: pa.Table) -> Phrases:
         hashes.append(span_hashes(block.data, starts, ends, byte_values(fold_case=True)))
         counts.append(np.diff(bounds))
     vocabulary = np.unique(np.concatenate(hashes))
-    ids = np.array(items.column(0).to_pylist(), dtype=object)
-    return Phrases(vocabulary, _symbols(vocabulary, np.concatenate(hashes)), np.cumsum(np.concatenate(counts)), ids)
+    ids = items.column(0).to_pylist()
+    distinct = list(dict.fromkeys(ids))  # rows may repeat an id
+    number = {item: i for i, item in enumerate(distinct)}
+    return Phrases(vocabulary, _symbols(vocabulary, np.concatenate(hashes)), np.cumsum(np.concatenate(counts)),
+                   np.array([number[x] for x in ids], np.int64), np.array(distinct, dtype=object))
 
 
 def suffix_array(symbols: np.ndarray) -> np.ndarray:
@@ -198,7 +202,7 @@ def _scan(phrases: Phrases, block: Block, width: int, earlier: pa.Array | None)
     np.add.at(depth, found[:, 0], 1)
     np.add.at(depth, found[:, 0] + found[:, 1], -1)
     hit = np.cumsum(depth)[:-1] > 0
-    pairs = np.unique(np.column_stack((np.searchsorted(bounds, found[:, 0], side="right") - 1, found[:, 2])), axis=0)
+    pairs = np.unique(np.column_stack((np.searchsorted(bounds, found[:, 0], side="right") - 1, phrases.items[found[:, 2]])), axis=0)
     owners, items = pairs[:, 0], phrases.item_ids[pairs[:, 1]]
     if earlier is not None:
         more = [(i, item) for i, row in enumerate(earlier) if row["n_hit"].as_py() for item in row["items"].as_py()]

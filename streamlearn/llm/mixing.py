@@ -32,7 +32,7 @@ class Mix(NamedTuple):
     sizes: dict[str | None, int]
     targets: dict[str | None, float]
     groups: DataFrame   # group, uses, step, rest
-    edge: DataFrame     # id, extra: documents of the last step taken
+    edge: DataFrame     # group, id, size, extra: documents of the last step taken
     seed: int
 
 
@@ -148,9 +148,12 @@ def plan_mix(documents: DataFrame, weights: Mapping[str | None, float] | Sequenc
     last = (steps.withColumn("before", before).join(F.broadcast(given), "group").where("before <= rest AND rest < before + words")
             .select("group", "uses", "step", (F.col("rest") - F.col("before")).alias("rest")))
     last = durable(last)
-    ahead = F.sum("size").over(Window.partitionBy("group").orderBy("order", "id")) - F.col("size")
-    edge = (rows.join(F.broadcast(last), ["group", "step"]).withColumn("ahead", ahead)
-            .select("id", F.greatest(F.lit(0), F.least("size", F.col("rest") - F.col("ahead"))).cast("long").alias("extra")).where("extra > 0"))
+    alike = ["group", "order", "id", "size"]
+    part = rows.join(F.broadcast(last), ["group", "step"]).groupBy(*alike).agg(F.count("*").alias("copies"), F.first("rest").alias("rest"))
+    words = F.col("size") * F.col("copies")
+    ahead = F.sum(words).over(Window.partitionBy("group").orderBy("order", "id", "size")) - words
+    taken = F.least(words, F.col("rest") - ahead)
+    edge = part.select("group", "id", "size", F.floor(taken / F.col("copies")).alias("extra")).where("extra > 0")
     return Mix(sizes, targets, last, durable(edge), seed)
 
 
@@ -158,8 +161,8 @@ def take_mix(documents: DataFrame, mix: Mix, id_column: str = "doc_id", text_col
     """Add how much of each document the mix takes as one struct column; returns its name, too.
 
     The struct has ``size`` (words of the whole text, 0 for NULL) and ``taken`` (words that the mix
-    takes, each use counted). At most one document of a group is used in part, to meet the quota.
-    Every input row gives one row.
+    takes, each use counted). At most one document of a group is used in part, to meet the quota;
+    rows that repeat its id and size share that part. Every input row gives one row.
     """
     name = "mix"
     while name in documents.columns:
@@ -167,10 +170,11 @@ def take_mix(documents: DataFrame, mix: Mix, id_column: str = "doc_id", text_col
     parts = _measured(documents, text_column, source_column, mix.seed, id_column)
     rows = documents.withColumn(name, F.struct(*[c.alias(n) for n, c in parts.items() if n != "order"]))
     own = mix.groups.toDF("group_", "uses_", "step_", "rest_")
-    edge = mix.edge.toDF("id_", "extra_")
+    edge = mix.edge.toDF("edge_group_", "id_", "size_", "extra_")
     of = F.col(name)
     rows = (rows.join(F.broadcast(own), of["group"] == F.col("group_"), "left")
-            .join(small_side(edge), F.col(f"`{id_column}`") == F.col("id_"), "left"))
+            .join(small_side(edge), F.col(f"`{id_column}`").eqNullSafe(F.col("id_")) & (of["group"] == F.col("edge_group_"))
+                  & (of["size"] == F.col("size_")), "left"))
     extra = F.when(of["step"] < F.col("step_"), of["size"]).otherwise(F.coalesce("extra_", F.lit(0)))
     taken = F.coalesce("uses_", F.lit(0)) * of["size"] + extra
     return rows.withColumn(name, F.struct(of["size"].alias("size"), taken.cast("long").alias("taken"))).select(

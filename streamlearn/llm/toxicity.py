@@ -155,6 +155,12 @@ def rising_steps(votes: np.ndarray, labels: np.ndarray, weights: np.ndarray) ->
     return np.array([p[0] for p in pools]), np.array([(p[1] + 0.5) / (p[2] + 1) for p in pools])
 
 
+def _one_label(toxic: bool) -> ToxicityModel:
+    """What can be learned where all labelled documents are alike, or there are none."""
+    none = np.empty(0)
+    return ToxicityModel(none.astype(np.uint64), none, None, none, none, none, none, none, float(toxic))
+
+
 def learn_toxicity(documents: DataFrame, labels: DataFrame, id_column: str = "doc_id", text_column: str = "text",
                    label_column: str = "toxic", examples: int = EXAMPLES) -> ToxicityModel:
     """Choose examples and terms from labelled documents (label 1 or 0) and index them.
@@ -168,8 +174,7 @@ def learn_toxicity(documents: DataFrame, labels: DataFrame, id_column: str = "do
               .where("label IN (0, 1)").groupBy("id").agg(F.max("label").alias("label")))
     sizes = dict(marked.groupBy("label").count().collect())
     if len(sizes) < 2:
-        none = np.empty(0)
-        return ToxicityModel(none.astype(np.uint64), none, None, none, none, none, none, none, float(1 in sizes))
+        return _one_label(1 in sizes)
     draw = F.pmod(F.xxhash64("id", F.lit("example")), F.lit(1_000_000))
     rate = {label: min(1_000_000, -(-1_000_000 * examples // n)) for label, n in sizes.items()}
     chosen = marked.where(draw < F.when(F.col("label") == 1, rate[1]).otherwise(rate[0]))
@@ -186,6 +191,8 @@ def learn_toxicity(documents: DataFrame, labels: DataFrame, id_column: str = "do
                                                  names=["term", "toxic", "clean"])
 
     drawn = dict(sample.groupBy("label").count().collect())
+    if len(drawn) < 2:  # labels may be of documents that aren't there
+        return _one_label(1 in drawn)
     a, b = F.col("toxic"), F.col("clean")
     all_toxic, all_clean = F.lit(float(drawn.get(1, 0))), F.lit(float(drawn.get(0, 0)))
     chi_square = ((all_toxic + all_clean) * F.pow(a * all_clean - b * all_toxic, 2)

@@ -176,6 +176,19 @@ def test_mix_of_overlapping_sources(spark):
     assert alone == pytest.approx(mix.targets[None], abs=1)
 
 
+def test_mix_keeps_repeated_rows(spark):
+    rows = [(7, "w " * 10, "a")] * 4 + [(7, "w " * 3, "a"), (7, "w " * 10, "b"), (None, "w " * 10, "a"), (None, "w " * 10, "a")]
+    documents = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    for share in (0.3, 0.5, 0.9, 1.5):
+        mix = mixing.plan_mix(documents, {"a": 1, "b": 1}, share=share)
+        taken, name = mixing.take_mix(documents, mix)
+        found = taken.collect()
+        assert sorted(map(str, [r[:3] for r in found])) == sorted(map(str, rows))
+        assert all(0 <= r[name]["taken"] <= 2 * r[name]["size"] for r in found)
+        for source in "ab":
+            assert sum(r[name]["taken"] for r in found if r["source"] == source) == pytest.approx(mix.targets[source], abs=4)
+
+
 def test_pipeline(spark, tiny):
     documents = spark.read.parquet(f"{tiny}/documents.parquet")
     rows = {r["doc_id"]: r for r in documents.collect()}

@@ -66,6 +66,12 @@ def test_phrases_equal_brute_force(spark, monkeypatch, part_bytes):
     assert unchanged.where(f"{name}.n_hit > 0").count() == 0
 
 
+def test_items_with_a_repeated_id_are_named_once(spark):
+    benchmark = spark.createDataFrame([("q", "one two three"), ("q", "one two three"), ("q", "four five"), ("p", "five six"), (None, "six one")], "item_id string, text string")
+    found, name = decontaminate.find_phrases(spark.createDataFrame([("one two three four five six one",)], "text string"), benchmark)
+    assert found.first()[name]["items"] == ["p", "q"] and found.first()[name]["n_hit"] == 7
+
+
 #: Made-up languages: each has its own syllables.
 SYLLABLES = {"aa": ["ka", "to", "mi", "ran"], "bb": ["schu", "wer", "ble", "ist"], None: ["ka", "wer"]}
 
@@ -129,6 +135,7 @@ def test_toxic_texts_are_told_apart(spark):
     assert found[900]["score"] == found[901]["score"] < 0.5 and found[900]["neighbours"] == []
     unlearned = toxicity.score_toxicity(documents, toxicity.learn_toxicity(documents, labels.limit(0)))
     assert {r["score"] for r in unlearned.collect()} == {0.0}
+    assert toxicity.score_toxicity(documents.limit(0), toxicity.learn_toxicity(documents.limit(0), labels)).count() == 0
 
 
 def _plain(notice):
