@@ -15,7 +15,7 @@ from typing import NamedTuple
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from streamlearn.llm.textbytes import Block, mix, text_blocks
@@ -195,7 +195,8 @@ def learn_languages(texts: DataFrame, id_column: str = "doc_id", text_column: st
     """Learn one model per language from labelled texts; rows with a NULL text or language are left out.
 
     At most about ``sample_texts`` per language, chosen by a hash of the id, give the counts, so the
-    models stay small enough to send to every task. Half as many others calibrate the rejection.
+    models stay small enough to send to every task. Half as many others calibrate the rejection: every
+    third text of a language. One with fewer than three texts never rejects.
     """
     spark = texts.sparkSession
     labelled = texts.select(F.col(id_column).cast("string").alias("id"), F.col(text_column).cast("string").alias("text"),
@@ -208,7 +209,8 @@ def learn_languages(texts: DataFrame, id_column: str = "doc_id", text_column: st
     draw = F.pmod(F.xxhash64("id", F.lit("sample")), F.lit(1_000_000))
     share: Column = F.element_at(F.create_map(*[F.lit(x) for name in languages for x in (
         name, min(1_000_000, -(-1_500_000 * sample_texts // sizes[name])))]), F.col("lang"))
-    sample = labelled.where(draw < share).withColumn("counted", F.pmod(F.xxhash64("id", F.lit("part")), F.lit(3)) < 2)
+    turn = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("id", "text"), "id", "text"))
+    sample = labelled.where(draw < share).withColumn("counted", turn % 3 != 0)
     table = spark.sparkContext.broadcast(folds)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -222,9 +224,7 @@ def learn_languages(texts: DataFrame, id_column: str = "doc_id", text_column: st
                     yield pa.RecordBatch.from_arrays([pa.array([name] * len(distinct), pa.string()), pa.array(distinct.view(np.int64)),
                                                       pa.array(number)], names=["lang", "code", "n"])
 
-    few = min(sizes.values()) < 30  # too few texts to keep some aside
-    counted = sample if few else sample.where("counted")
-    counts = (counted.select("text", "lang").mapInArrow(count, "lang string, code long, n long")
+    counts = (sample.where("counted").select("text", "lang").mapInArrow(count, "lang string, code long, n long")
               .groupBy("lang", "code").agg(F.sum("n").alias("n")).toPandas())
     codes, place = np.unique(counts["code"].to_numpy().view(np.uint64), return_inverse=True)
     matrix = np.zeros((len(codes), len(languages)))
@@ -242,8 +242,7 @@ def learn_languages(texts: DataFrame, id_column: str = "doc_id", text_column: st
                 [pa.array(np.repeat(own[rows], size)), pa.array(np.tile(np.arange(size), len(rows))),
                  pa.array(means[rows].ravel()), pa.array(squares[rows].ravel())], names=["own", "model", "mean", "variance"])
 
-    kept_aside = sample if few else sample.where("NOT counted")
-    seen = (kept_aside.select("text", "lang").mapInArrow(measure, "own long, model long, mean double, variance double")
+    seen = (sample.where("NOT counted").select("text", "lang").mapInArrow(measure, "own long, model long, mean double, variance double")
             .groupBy("model", (F.col("own") == F.col("model")).alias("same"))
             .agg(F.percentile("mean", 0.5).alias("mean"), F.percentile("variance", 0.5).alias("variance")).collect())
     limits = np.full((len(languages), 3), np.nan)

@@ -100,6 +100,17 @@ def test_languages_of_unseen_texts(spark):
     assert {r[name]["language"] for r in nothing.collect()} == {"und"}
 
 
+def test_a_rare_language_leaves_the_others_as_they_are(spark):
+    draw = random.Random(8)
+    rows = [(i, _text(draw, lang, 40), lang) for i, lang in enumerate(["aa", "bb"] * 30)]
+    rare = [(1000, "zyx vuzy xyv zuxy " * 5, "cc")]
+    alone, beside = (language.learn_languages(spark.createDataFrame(x, "doc_id long, text string, lang string")) for x in (rows, rows + rare))
+    assert beside.languages == ["aa", "bb", "cc"]
+    assert np.allclose(alone.limits[:, 0], beside.limits[:2, 0], rtol=0.05)
+    found, name = language.identify_languages(spark.createDataFrame([(rare[0][1],), (rows[0][1],)], "text string"), beside)
+    assert [(r[name]["language"], r[name]["rejected"]) for r in found.collect()] == [("cc", False), ("aa", False)]
+
+
 def test_nearest_examples_are_exact():
     draw = np.random.default_rng(5)
     size, terms = 700, 40
