@@ -22,6 +22,8 @@ from dataclasses import dataclass
 from typing import Iterable, Sequence
 
 import numpy as np
+import pyarrow as pa
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -243,22 +245,73 @@ def step(centers: Centers, batch: DataFrame, features_col: str = "features") ->
     return step_many([centers], batch, features_col=features_col)[0]
 
 
+def packed_points(points: DataFrame, dim: int, features_col: str = "features") -> DataFrame:
+    """The vectors of all qualifying points in blocks: one binary ``block`` of doubles, position by position.
+
+    Passes that read the points again and again take them from blocks without looking at single rows.
+    """
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterable[pa.RecordBatch]:
+        for batch in batches:
+            if batch.num_rows:
+                x = batch.column(0).flatten().to_numpy().reshape(-1, dim)
+                yield pa.RecordBatch.from_arrays([pa.array([x.T.tobytes()], pa.binary())], names=["block"])
+
+    return (points.select(F.col(features_col).alias("_x")).where(F.expr(finite_vector("_x", dim)))
+            .mapInArrow(run, "block binary"))
+
+
+def nearest_sums(blocks: DataFrame, centers: Centers) -> tuple[dict[int, int], dict[int, list[float]]]:
+    """How many of the :func:`packed_points` are nearest to each centre, and the sums of their coordinates.
+
+    Every task returns one row per cluster.  The centres are data of the tasks, not part of the
+    generated code, so that all rounds over the same points share that code.
+    """
+    k, dim, places = centers.k, centers.dim, np.asarray(centers.centers, dtype=np.float64)
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterable[pa.RecordBatch]:
+        counts, sums = np.zeros(k, np.int64), np.zeros((k, dim))
+        for block in (value for batch in batches for value in batch.column(0)):
+            x = np.frombuffer(block.as_buffer(), np.float64).reshape(dim, -1)
+            best, cluster = np.full(x.shape[1], np.inf), np.zeros(x.shape[1], np.int64)
+            for i, place in enumerate(places):
+                far = np.zeros(x.shape[1])
+                for own, at in zip(x, place):
+                    far += (own - at) ** 2
+                cluster[far < best] = i
+                np.minimum(best, far, out=best)
+            counts += np.bincount(cluster, minlength=k)
+            for j, own in enumerate(x):
+                sums[:, j] += np.bincount(cluster, weights=own, minlength=k)
+        used = np.flatnonzero(counts)
+        yield pa.RecordBatch.from_arrays([pa.array(used.astype(np.int32)), pa.array(counts[used]), pa.array(list(sums[used]), pa.list_(pa.float64()))],
+                                         names=["cluster", "n", "sums"])
+
+    total = "array(" + ", ".join(f"sum(get(sums, {j}))" for j in range(dim)) + ") AS sums"
+    rows = (blocks.mapInArrow(run, "cluster int, n long, sums array<double>")
+            .groupBy("cluster").agg(F.sum("n").alias("n"), F.expr(total)).collect())
+    return {r["cluster"]: r["n"] for r in rows}, {r["cluster"]: list(r["sums"]) for r in rows}
+
+
 def settle(start: Centers, points: DataFrame, tolerance: float, features_col: str = "features") -> Centers:
     """k-means over a whole table, repeated until a round moves no centre by more than ``tolerance``.
 
     Each round moves every centre to the plain mean of its points; centres without points stay, and the weights
     of ``start`` play no part.  The weights returned are the numbers of points.  A round is one distributed
-    aggregation, and there are as many as it takes, so ``points`` should be persisted if it fits.
+    aggregation, and there are as many as it takes, so the vectors are packed once and kept in memory, or on disk.
     """
     if not tolerance > 0:
         raise ValueError(f"the tolerance must be above 0, got {tolerance}")
+    blocks = packed_points(points, start.dim, features_col).persist(StorageLevel.MEMORY_AND_DISK)
     current = start
-    while True:
-        moved = step(Centers(current.centers, (0.0,) * current.k), points, features_col)
-        farthest = max(math.dist(a, b) for a, b in zip(current.centers, moved.centers))
-        current = moved
-        if farthest <= tolerance:
-            return current
+    try:
+        while True:
+            moved = Centers(current.centers, (0.0,) * current.k).updated(*nearest_sums(blocks, current))
+            farthest = max(math.dist(a, b) for a, b in zip(current.centers, moved.centers))
+            current = moved
+            if farthest <= tolerance:
+                return current
+    finally:
+        blocks.unpersist()
 
 
 def _step_global(models: Sequence[Centers], pts: DataFrame, dim: int) -> tuple[list[Centers], int | None]:

@@ -92,3 +92,22 @@ def test_estimator_refuses_unusable_points(spark):
     for bad in (None, [1.0], [1.0, None], [1.0, float("nan")], [float("inf"), 1.0]):
         with pytest.raises(ValueError, match="2 finite features"):
             estimator.fit(spark.createDataFrame([*rows, (bad, "z")], "features array<double>, sq_distance string"))
+
+
+def test_settling_reads_the_points_once(spark):
+    from streamlearn.operators.kmeans import Centers, nearest_sums, packed_points, settle
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    vectors = [([float(x), float(x % 7)],) for x in range(400)] + [(None,), ([1.0],), ([float("nan"), 0.0],)]
+    points = spark.createDataFrame(vectors, "features array<double>").mapInArrow(counted, "features array<double>")
+    start = Centers.from_lists([[0.0, 0.0], [1.0, 0.0], [2.0, 0.0]], [1.0, 1.0, 1.0])
+    settled = settle(start, points, 1e-9)
+    assert read.value == len(vectors)
+    counts, sums = nearest_sums(packed_points(points, 2), settled)
+    assert tuple(map(float, (counts[i] for i in range(3)))) == settled.weights and sum(counts.values()) == 400
+    assert all(abs(s / counts[i] - c) < 1e-9 for i in range(3) for s, c in zip(sums[i], settled.centers[i]))
