@@ -165,6 +165,25 @@ def test_changed_passages_behind_unlike_variants(spark):
     assert all(row[0] >= first + 20 for row in found)
 
 
+def test_corpus_keeps_changed_passages_once_behind_unlike_variants(spark):
+    draw = random.Random(21)
+
+    def fresh(size):
+        return [f"u{draw.randrange(10**9)}" for _ in range(size)]
+
+    shared, texts = [fresh(100) for _ in range(10)], []
+    for passage in shared:
+        texts += [fresh(30) + [f"x{draw.random()}" if i % 9 == start else w for i, w in enumerate(passage)] + fresh(30) for start in range(8)]
+    first = len(texts)
+    texts += [fresh(20) + passage + fresh(40) for passage in shared]
+    texts += [fresh(20) + [f"y{i}" if i in (33, 66) else w for i, w in enumerate(passage)] + fresh(40) for passage in shared]
+    rows = [(i, " ".join(t), len(" ".join(t))) for i, t in enumerate(texts)]
+    kept = corpus_pipeline.keep_passages_once(spark, spark.createDataFrame(rows, "doc_id long, text string, n_chars long"), "")
+    left = {r["doc_id"]: r["text"].split() for r in kept.collect()}
+    assert all(left[i] == texts[i] for i in range(first + 10))
+    assert sum(left[i] == texts[i][:20] + texts[i][120:] for i in range(first + 10, first + 20)) >= 9
+
+
 @pytest.mark.parametrize(("size", "changes"), [(52, [26]), (100, [36, 69]), (100, [30, 63])])
 def test_similar_parts_reach_over_changes(size, changes):
     words = list(range(size))
