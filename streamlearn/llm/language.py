@@ -175,7 +175,7 @@ def text_entropies(models: LanguageModels, column: pa.Array) -> tuple[np.ndarray
     """By text: cross-entropy per character in every language, characters, variance between characters."""
     size = len(models.languages)
     means, counts, squares = [np.empty((0, size))], [np.empty(0, np.int64)], [np.empty((0, size))]
-    for block in text_blocks(column, max(1 << 16, (4 << 20) // max(size, 4))):
+    for block in text_blocks(column, max(1 << 16, (1 << 20) // max(size, 4))):
         codes, bounds = gram_codes(models.folds, block)
         bits = -log_chances(models, codes)
         length = np.diff(bounds)
